@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -29,12 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def latest_time(df: DataFrame, column: str):
-    """The latest value of a timestamp column (one small aggregate; None when empty).
+    """The latest value of a timestamp column as a UTC datetime (None when empty).
 
-    Jobs use it as the default 'now' of a report so that a replayed archive is
-    reported as of its last ingest.
+    One small aggregate. Jobs use it as the default 'now' of a report so that a
+    replayed archive is reported as of its last ingest.
     """
-    return df.agg(F.max(column)).first()[0]
+    micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def work_dir(spark: SparkSession) -> str:
