@@ -41,7 +41,7 @@ def read_csv_folder(spark: SparkSession, path: str, streaming: bool = False,
     picked up once, and the query's checkpoint remembers which were read.
     """
     reader = spark.readStream if streaming else spark.read
-    df = reader.option("wholetext", "true").option("pathGlobFilter", glob).text(path)
+    df = reader.option("pathGlobFilter", glob).text(path, wholetext=True)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
