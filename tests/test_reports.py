@@ -99,8 +99,8 @@ def test_rolling_matches_direct_windows(spark, sf001):
     from triagekit.plans.common import read_table
     archive = read_table(spark, sf001, "er_archive").where(F.col("stored_at") < F.lit("2026-02-03").cast("timestamp"))
     fast = K.rolling_hour_report(archive)
-    parts = K.kpi_parts("window")
-    direct = (archive.where(F.col("stored_at").isNotNull())
+    parts = K.kpi_parts()
+    direct = (C.with_clean_fields(archive.where(F.col("stored_at").isNotNull()), "window")
               .groupBy(F.window("stored_at", "1 hour", "1 minute"))
               .agg(*[c.alias(k) for k, c in parts.items()])
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -10,7 +10,7 @@ the finiteness test rejects overflow such as '1e400'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII controls and space, which are trimmed around a number.
@@ -19,11 +19,31 @@ _DECIMAL = "([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)[dDfF]?"
 NUMBER_PATTERN = "^" + _EDGE + _DECIMAL + _EDGE + "$"
 
 
+def _finite(d: Column) -> Column:
+    """d when it is finite, else null (inf * 0 and NaN * 0 are NaN)."""
+    return F.when(d * F.lit(0.0) == F.lit(0.0), d)
+
+
 def parse_number(c: Column) -> Column:
-    """The double value of a number, or null when the text is not a number."""
-    digits = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    d = F.when(digits != F.lit(""), digits.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """The double value of a number, or null when the text is not a number.
+
+    For a few values this is fine as is. On large inputs prefer
+    ``with_numbers``, which reads each text once per row.
+    """
+    return _finite(F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
+
+
+def with_numbers(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add one parsed-number column per ``{new_column: text_column}`` pair.
+
+    The regular expression and the cast run once per value in their own
+    projection; the finiteness test reads that result twice, so Catalyst keeps
+    the projection instead of inlining (and repeating) it downstream.
+    """
+    raw = {f"__num_{new}": F.regexp_extract(F.col(src), NUMBER_PATTERN, 1).try_cast("double")
+           for new, src in columns.items()}
+    out = df.withColumns(raw).withColumns({new: _finite(F.col(f"__num_{new}")) for new in columns})
+    return out.drop(*raw)
 
 
 def is_number(c: Column) -> Column:

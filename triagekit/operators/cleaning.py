@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions import (
-    flag_status, live_department, live_flag, live_measure, live_numeric_ok, strip_ws,
-    window_department, window_flag, window_measure,
+    flag_status, live_department, live_flag, strip_ws, window_department,
+    window_flag, with_numbers,
 )
 from triagekit.schema import RECORD_COLUMNS, TARGET_DEPARTMENTS
 from triagekit.timeutil import epoch_micros, format_utc, parse_interval, ts_lit, utc_date
@@ -54,6 +54,41 @@ def trailing_window(df: DataFrame, as_of, length="1 hour", until=None,
     return df.where(cond)
 
 
+def with_clean_fields(df: DataFrame, rules: str = WINDOW, prefix: str = "_k_") -> DataFrame:
+    """Add the cleaned fields the KPIs read under one rule set.
+
+    Adds ``{prefix}flag``, ``{prefix}dept``, ``{prefix}age`` and
+    ``{prefix}wait`` (and ``{prefix}ok`` under the live rules). Each measure's
+    text is parsed once per row (see ``with_numbers``).
+    """
+    _check_rules(rules)
+    p = prefix
+    if rules == WINDOW:
+        df = with_numbers(df, {f"{p}age": "age_raw", f"{p}wait": "wait_raw"})
+        return df.withColumns({
+            f"{p}age": F.coalesce(F.col(f"{p}age"), F.lit(0.0)),
+            f"{p}wait": F.coalesce(F.col(f"{p}wait"), F.lit(0.0)),
+            f"{p}flag": window_flag(F.col("flag_raw")),
+            f"{p}dept": window_department(F.col("dept_raw")),
+        })
+    df = with_numbers(df, {f"{p}age_n": "age_raw", f"{p}wait_n": "wait_raw"})
+
+    def as_live(raw: str, parsed: str):
+        # A null or '' measure stands for 0; otherwise its number or null.
+        return F.when(F.col(raw).isNull() | (F.col(raw) == F.lit("")), F.lit(0.0)).otherwise(F.col(parsed))
+
+    df = df.withColumns({f"{p}age_lv": as_live("age_raw", f"{p}age_n"),
+                         f"{p}wait_lv": as_live("wait_raw", f"{p}wait_n")})
+    df = df.withColumn(f"{p}ok", F.col(f"{p}age_lv").isNotNull() & F.col(f"{p}wait_lv").isNotNull())
+    df = df.withColumns({
+        f"{p}age": F.when(F.col(f"{p}ok"), F.col(f"{p}age_lv")).otherwise(F.lit(0.0)),
+        f"{p}wait": F.when(F.col(f"{p}ok"), F.col(f"{p}wait_lv")).otherwise(F.lit(0.0)),
+        f"{p}flag": live_flag(F.col("flag_raw")),
+        f"{p}dept": live_department(F.col("dept_raw")),
+    })
+    return df.drop(f"{p}age_n", f"{p}wait_n", f"{p}age_lv", f"{p}wait_lv")
+
+
 def with_measures(df: DataFrame, rules: str = WINDOW) -> DataFrame:
     """Add ``age`` and ``wait_time`` (and ``numeric_ok`` under the live rules).
 
@@ -62,22 +97,18 @@ def with_measures(df: DataFrame, rules: str = WINDOW) -> DataFrame:
     record when either is otherwise not a number.
     """
     _check_rules(rules)
-    if rules == WINDOW:
-        return df.withColumns({
-            "age": window_measure(F.col("age_raw")),
-            "wait_time": window_measure(F.col("wait_raw")),
-        })
-    ok = live_numeric_ok(F.col("age_raw"), F.col("wait_raw"))
-    return df.withColumns({
-        "numeric_ok": ok,
-        "age": live_measure(F.col("age_raw"), ok),
-        "wait_time": live_measure(F.col("wait_raw"), ok),
-    })
+    out = with_clean_fields(df, rules, "_m_")
+    renames = {"_m_age": "age", "_m_wait": "wait_time"}
+    if rules == LIVE:
+        renames["_m_ok"] = "numeric_ok"
+    out = out.withColumnsRenamed(renames)
+    return out.drop("_m_flag", "_m_dept")
 
 
 def invalid_numeric_rows(df: DataFrame) -> DataFrame:
     """Records whose age or wait time the live rule rejects (the consumer's warning)."""
-    return df.where(~live_numeric_ok(F.col("age_raw"), F.col("wait_raw")))
+    cols = df.columns
+    return with_clean_fields(df, LIVE, "_v_").where(~F.col("_v_ok")).select(*cols)
 
 
 def with_flag(df: DataFrame, rules: str = WINDOW) -> DataFrame:
@@ -144,7 +175,7 @@ def with_stored_date(df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "WINDOW", "LIVE", "trailing_window", "with_measures", "invalid_numeric_rows",
+    "WINDOW", "LIVE", "trailing_window", "with_clean_fields", "with_measures", "invalid_numeric_rows",
     "with_flag", "with_department", "filter_departments", "trim_values",
     "restamp_event_time", "stamp_ingest_time", "with_stored_date",
 ]

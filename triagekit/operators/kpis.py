@@ -12,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions import (
-    ADMITTED, DISCHARGED, live_department, live_flag, live_measure, live_numeric_ok,
-    window_department, window_flag, window_measure,
-)
-from triagekit.operators.cleaning import LIVE, WINDOW, trailing_window
+from triagekit.functions import ADMITTED, DISCHARGED, live_department
+from triagekit.operators.cleaning import LIVE, WINDOW, trailing_window, with_clean_fields
 from triagekit.schema import TARGET_DEPARTMENTS
 from triagekit.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_start, minute_start, utc_date, utc_hour_of_day
 
@@ -38,28 +35,17 @@ def _mean(total: Column, n: Column) -> Column:
     return F.coalesce(F.try_divide(total, n.cast("double")), F.lit(0.0))
 
 
-def kpi_parts(rules: str = WINDOW, targets=None) -> dict[str, Column]:
-    """Additive aggregate columns (counts and sums) under one rule set."""
+def kpi_parts(targets=None, prefix: str = "_k_") -> dict[str, Column]:
+    """Additive aggregate columns (counts and sums) over the cleaned fields
+    that ``with_clean_fields`` added under ``prefix``."""
     targets = list(targets or TARGET_DEPARTMENTS)
-    if rules == WINDOW:
-        flag = window_flag(F.col("flag_raw"))
-        dept = window_department(F.col("dept_raw"))
-        wait = window_measure(F.col("wait_raw"))
-        age = window_measure(F.col("age_raw"))
-    elif rules == LIVE:
-        flag = live_flag(F.col("flag_raw"))
-        dept = live_department(F.col("dept_raw"))
-        ok = live_numeric_ok(F.col("age_raw"), F.col("wait_raw"))
-        wait = live_measure(F.col("wait_raw"), ok)
-        age = live_measure(F.col("age_raw"), ok)
-    else:
-        raise ValueError(rules)
+    flag, dept = F.col(f"{prefix}flag"), F.col(f"{prefix}dept")
     parts = {
         "total_arrivals": F.count(F.lit(1)),
         "admitted": _count_if(flag == F.lit(ADMITTED)),
         "discharged": _count_if(flag == F.lit(DISCHARGED)),
-        "wait_sum": F.coalesce(F.sum(wait), F.lit(0.0)),
-        "age_sum": F.coalesce(F.sum(age), F.lit(0.0)),
+        "wait_sum": F.coalesce(F.sum(f"{prefix}wait"), F.lit(0.0)),
+        "age_sum": F.coalesce(F.sum(f"{prefix}age"), F.lit(0.0)),
     }
     for t in targets:
         parts[_target_alias(t)] = _count_if(dept == F.lit(t))
@@ -81,7 +67,8 @@ def kpi_from_parts(targets=None) -> list[Column]:
 
 def kpi_aggregate(df: DataFrame, group_cols=(), rules: str = WINDOW, targets=None) -> DataFrame:
     """The report KPIs per group (one row overall when no group is given)."""
-    parts = kpi_parts(rules, targets)
+    parts = kpi_parts(targets)
+    df = with_clean_fields(df, rules)
     grouped = df.groupBy(*group_cols) if group_cols else df
     agg = grouped.agg(*[c.alias(k) for k, c in parts.items()])
     keys = [F.col(c) for c in group_cols]
@@ -107,26 +94,24 @@ def total_arrivals(window: DataFrame) -> DataFrame:
 
 def admission_counts(window: DataFrame, rules: str = WINDOW) -> DataFrame:
     """Admitted and discharged rows; unclassified flags count in neither."""
-    flag = window_flag(F.col("flag_raw")) if rules == WINDOW else live_flag(F.col("flag_raw"))
-    return window.agg(
-        _count_if(flag == F.lit(ADMITTED)).cast("bigint").alias("admitted"),
-        _count_if(flag == F.lit(DISCHARGED)).cast("bigint").alias("discharged"),
-    )
+    parts = kpi_parts()
+    return with_clean_fields(window, rules).agg(
+        parts["admitted"].cast("bigint").alias("admitted"),
+        parts["discharged"].cast("bigint").alias("discharged"))
 
 
 def mean_wait_and_age(window: DataFrame) -> DataFrame:
     """Means over all rows with unusable measures as 0.0 (imputed zeros lower the mean)."""
-    return window.agg(
-        F.coalesce(F.avg(window_measure(F.col("wait_raw"))), F.lit(0.0)).alias("avg_wait"),
-        F.coalesce(F.avg(window_measure(F.col("age_raw"))), F.lit(0.0)).alias("avg_age"),
+    return with_clean_fields(window, WINDOW).agg(
+        F.coalesce(F.avg("_k_wait"), F.lit(0.0)).alias("avg_wait"),
+        F.coalesce(F.avg("_k_age"), F.lit(0.0)).alias("avg_age"),
     )
 
 
 def department_counts(window: DataFrame, targets=None) -> DataFrame:
     """Rows per target department (window rule); absent targets give no row."""
     targets = list(targets or TARGET_DEPARTMENTS)
-    dept = window_department(F.col("dept_raw"))
-    return (window.select(dept.alias("department"))
+    return (with_clean_fields(window, WINDOW).select(F.col("_k_dept").alias("department"))
             .where(F.col("department").isin(targets))
             .groupBy("department").agg(F.count(F.lit(1)).alias("patients")))
 
@@ -149,18 +134,19 @@ def zero_fill_departments(df: DataFrame, department: Column, targets=None) -> Da
 
 def discharge_rate(window: DataFrame) -> DataFrame:
     """Discharged over all arrivals of the window (0.0 when empty)."""
-    flag = window_flag(F.col("flag_raw"))
-    agg = window.agg(F.count(F.lit(1)).alias("total_arrivals"),
-                     _count_if(flag == F.lit(DISCHARGED)).cast("bigint").alias("discharged"))
+    parts = kpi_parts()
+    agg = with_clean_fields(window, WINDOW).agg(
+        F.count(F.lit(1)).alias("total_arrivals"), parts["discharged"].cast("bigint").alias("discharged"))
     return agg.withColumn("discharge_rate", _mean(F.col("discharged"), F.col("total_arrivals")))
 
 
 def rule_set_comparison(window: DataFrame, targets=None) -> DataFrame:
     """The nine KPIs under the window rules and the live rules, as two rows."""
     targets = list(targets or TARGET_DEPARTMENTS)
-    w = {f"w_{k}": c for k, c in kpi_parts(WINDOW, targets).items()}
-    lv = {f"l_{k}": c for k, c in kpi_parts(LIVE, targets).items()}
-    agg = window.agg(*[c.alias(k) for k, c in {**w, **lv}.items()])
+    w = {f"w_{k}": c for k, c in kpi_parts(targets, "_w_").items()}
+    lv = {f"l_{k}": c for k, c in kpi_parts(targets, "_l_").items()}
+    both = with_clean_fields(with_clean_fields(window, WINDOW, "_w_"), LIVE, "_l_")
+    agg = both.agg(*[c.alias(k) for k, c in {**w, **lv}.items()])
 
     def side(prefix: str, label: str) -> Column:
         n = F.col(f"{prefix}total_arrivals")
@@ -179,8 +165,8 @@ def rule_set_comparison(window: DataFrame, targets=None) -> DataFrame:
 
 def live_kpis_from_archive(archive: DataFrame) -> DataFrame:
     """The live path's all-time KPIs recomputed in batch from the archive."""
-    parts = kpi_parts(LIVE)
-    agg = archive.agg(*[parts[k].alias(k) for k in ("total_arrivals", "admitted", "discharged", "wait_sum", "age_sum")])
+    parts = kpi_parts()
+    agg = with_clean_fields(archive, LIVE).agg(*[parts[k].alias(k) for k in ("total_arrivals", "admitted", "discharged", "wait_sum", "age_sum")])
     n = F.col("total_arrivals")
     return agg.select(
         n.cast("bigint").alias("total_patients"),
@@ -253,7 +239,8 @@ def minute_partials(archive: DataFrame, rules: str = WINDOW, targets=None) -> Da
     """Additive KPI parts per UTC minute of stored_at (the input of rolling windows)."""
     keyed = archive.where(F.col("stored_at").isNotNull()).withColumn(
         "minute", minute_start(F.col("stored_at")))
-    parts = kpi_parts(rules, targets)
+    parts = kpi_parts(targets)
+    keyed = with_clean_fields(keyed, rules)
     return keyed.groupBy("minute").agg(*[c.alias(k) for k, c in parts.items()])
 
 

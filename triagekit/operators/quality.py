@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions import ADMITTED, DISCHARGED, is_number, live_flag, strip_ws
+from triagekit.functions import ADMITTED, DISCHARGED, live_flag, strip_ws, with_numbers
 
 PROFILED_FIELDS = ["patient_id", "admin_date", "age_raw", "wait_raw", "flag_raw", "dept_raw"]
 NUMERIC_FIELDS = {"age_raw", "wait_raw"}
@@ -32,11 +32,12 @@ def data_quality_profile(archive: DataFrame, fields=None) -> DataFrame:
         aggs.append(_count_if(blank).alias(f"{f}__blank"))
         nonblank = c.isNotNull() & (strip_ws(c) != F.lit(""))
         if f in NUMERIC_FIELDS:
-            aggs.append(_count_if(nonblank & ~is_number(c)).alias(f"{f}__bad"))
+            aggs.append(_count_if(nonblank & F.col(f"__num_{f}").isNull()).alias(f"{f}__bad"))
         elif f == "flag_raw":
             flag = live_flag(c)
             aggs.append(_count_if(nonblank & ~flag.isin(ADMITTED, DISCHARGED)).alias(f"{f}__bad"))
-    totals = archive.agg(*aggs)
+    parsed = with_numbers(archive, {f"__num_{f}": f for f in fields if f in NUMERIC_FIELDS})
+    totals = parsed.agg(*aggs)
     rows = []
     for f in fields:
         bad = F.col(f"{f}__bad").cast("bigint") if f in NUMERIC_FIELDS or f == "flag_raw" else F.lit(None).cast("bigint")

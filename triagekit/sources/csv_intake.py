@@ -80,23 +80,29 @@ def csv_scan(records: DataFrame) -> DataFrame:
         F.when(cell != F.lit(""), cell).alias("cell"))
 
 
-def _kept_positions(header: Column) -> tuple[Column, Column]:
-    """Stripped names and the 0-based positions that supply them (the last
-    column wins when names collide after stripping), as two arrays."""
-    names = F.transform(header, lambda h: strip_ws(h))
-    n = F.size(names)
-    idx = F.sequence(F.lit(0), n - 1)
-    last = F.filter(idx, lambda i: (n - F.array_position(F.reverse(names), F.get(names, i))) == i)
-    return names, last
+def _with_kept_positions(df: DataFrame) -> DataFrame:
+    """Add ``names`` (header names stripped of white space) and ``kept`` (the
+    0-based positions that supply each distinct name: the last column wins when
+    names collide after stripping).
+
+    Both are computed once per row in their own projections, so the lambdas
+    that use them do not re-evaluate the stripping.
+    """
+    named = df.withColumn("names", F.transform(F.col("header"), lambda h: strip_ws(h)))
+    n = F.size(F.col("names"))
+    later = lambda i: F.slice(F.col("names"), i + 2, F.greatest(n - i - 1, F.lit(0)))
+    kept = F.filter(F.sequence(F.lit(0), n - 1),
+                    lambda i: ~F.array_contains(later(i), F.get(F.col("names"), i)))
+    return named.withColumn("kept", F.when(n > 0, kept).otherwise(F.array().cast("array<int>")))
 
 
 def normalize_headers(headers: DataFrame) -> DataFrame:
     """One row per file and distinct stripped header name, with the 1-based
     position of the column that supplies it (the last of equal names)."""
-    names, last = _kept_positions(F.col("header"))
-    pairs = F.transform(last, lambda i: F.struct(
-        F.get(names, i).alias("column_name"), (i + 1).cast("int").alias("position")))
-    return headers.select("file_name", F.inline(pairs))
+    kept = _with_kept_positions(headers)
+    pairs = F.transform(F.col("kept"), lambda i: F.struct(
+        F.get(F.col("names"), i).alias("column_name"), (i + 1).cast("int").alias("position")))
+    return kept.select("file_name", F.inline(pairs))
 
 
 def record_map(records: DataFrame, now=None) -> DataFrame:
@@ -106,18 +112,18 @@ def record_map(records: DataFrame, now=None) -> DataFrame:
     an existing 'Patient Admin Date' member becomes now as
     'yyyy-MM-dd HH:mm:ss' (UTC).
     """
-    names, last = _kept_positions(F.col("header"))
-    keys = F.transform(last, lambda i: F.get(names, i))
+    kept = _with_kept_positions(records)
+    keys = F.transform(F.col("kept"), lambda i: F.get(F.col("names"), i))
     stamp = F.lit(format_utc(now)) if now is not None and not isinstance(now, Column) else now
 
     def value(i):
         cell = strip_ws(F.coalesce(F.get(F.col("cells"), i), F.lit("")))
         if stamp is None:
             return cell
-        return F.when(F.get(names, i) == F.lit(ADMIN_DATE_FIELD), stamp).otherwise(cell)
+        return F.when(F.get(F.col("names"), i) == F.lit(ADMIN_DATE_FIELD), stamp).otherwise(cell)
 
-    vals = F.transform(last, value)
-    return records.select("file_name", "record_no", F.map_from_arrays(keys, vals).alias("record"))
+    vals = F.transform(F.col("kept"), value)
+    return kept.select("file_name", "record_no", F.map_from_arrays(keys, vals).alias("record"))
 
 
 def intake_messages(records: DataFrame, now=None) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagekit.functions import ADMITTED, DISCHARGED, live_department, live_flag, live_measure, live_numeric_ok
+from triagekit.functions import ADMITTED, DISCHARGED
+from triagekit.operators.cleaning import LIVE, with_clean_fields
 from triagekit.sources.counter_store import write_snapshot
 from triagekit.schema import DEPARTMENT_COUNTER
 
@@ -34,21 +35,20 @@ def live_counter_aggregate(records: DataFrame) -> DataFrame:
     Works on a stream (complete or update mode) and in batch. Partial
     aggregation before the shuffle keeps a hot department cheap.
     """
-    ok = live_numeric_ok(F.col("age_raw"), F.col("wait_raw"))
-    flag = live_flag(F.col("flag_raw"))
-    return (records.withColumn("department", live_department(F.col("dept_raw")))
-            .groupBy("department").agg(
+    flag = F.col("_k_flag")
+    return (with_clean_fields(records, LIVE)
+            .groupBy(F.col("_k_dept").alias("department")).agg(
                 F.count(F.lit(1)).alias("patients"),
                 _count_if(flag == F.lit(ADMITTED)).alias("admitted"),
                 _count_if(flag == F.lit(DISCHARGED)).alias("discharged"),
-                F.sum(live_measure(F.col("age_raw"), ok)).alias("total_age"),
-                F.sum(live_measure(F.col("wait_raw"), ok)).alias("total_wait")))
+                F.sum("_k_age").alias("total_age"),
+                F.sum("_k_wait").alias("total_wait")))
 
 
 def running_counts(records: DataFrame) -> DataFrame:
     """Streaming all-time counts: total_patients, admitted_count, discharged_count."""
-    flag = live_flag(F.col("flag_raw"))
-    return records.agg(
+    flag = F.col("_k_flag")
+    return with_clean_fields(records, LIVE).agg(
         F.count(F.lit(1)).alias("total_patients"),
         _count_if(flag == F.lit(ADMITTED)).alias("admitted_count"),
         _count_if(flag == F.lit(DISCHARGED)).alias("discharged_count"))
@@ -56,16 +56,15 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 def running_department_counts(records: DataFrame) -> DataFrame:
     """Streaming all-time count per department (every department, 'Unknown' for blanks)."""
-    return (records.withColumn("department", live_department(F.col("dept_raw")))
-            .groupBy("department").agg(F.count(F.lit(1)).alias("patients")))
+    return (with_clean_fields(records, LIVE).groupBy(F.col("_k_dept").alias("department"))
+            .agg(F.count(F.lit(1)).alias("patients")))
 
 
 def running_sums(records: DataFrame) -> DataFrame:
     """Streaming all-time sums of age and wait time under the live rule."""
-    ok = live_numeric_ok(F.col("age_raw"), F.col("wait_raw"))
-    return records.agg(
-        F.coalesce(F.sum(live_measure(F.col("age_raw"), ok)), F.lit(0.0)).alias("total_age"),
-        F.coalesce(F.sum(live_measure(F.col("wait_raw"), ok)), F.lit(0.0)).alias("total_wait"))
+    return with_clean_fields(records, LIVE).agg(
+        F.coalesce(F.sum("_k_age"), F.lit(0.0)).alias("total_age"),
+        F.coalesce(F.sum("_k_wait"), F.lit(0.0)).alias("total_wait"))
 
 
 def snapshot_rows(per_department: DataFrame) -> DataFrame:
@@ -98,7 +97,13 @@ def counter_publish(records: DataFrame, store: str, checkpoint: str, trigger: di
     agg = live_counter_aggregate(records)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(snapshot_rows(batch), batch_id, store)
+        # The complete result has one row per department; keep it so that the
+        # two uses below do not run the micro-batch twice.
+        batch.persist()
+        try:
+            write_snapshot(snapshot_rows(batch), batch_id, store)
+        finally:
+            batch.unpersist()
 
     return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())

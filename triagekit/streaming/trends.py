@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.operators.cleaning import WINDOW
+from triagekit.operators.cleaning import WINDOW, with_clean_fields
 from triagekit.operators.kpis import kpi_parts, rolling_from_partials
 from triagekit.timeutil import MICROS_PER_HOUR, hour_start, parse_interval
 
@@ -41,8 +41,8 @@ def run_hourly_arrival_stream(records: DataFrame, out: str, checkpoint: str, del
 
 def minute_partial_stream(records: DataFrame, delay: str = "10 minutes", targets=None) -> DataFrame:
     """Additive KPI parts per UTC minute, with state bounded by a watermark."""
-    parts = kpi_parts(WINDOW, targets)
-    return (records.where(F.col("stored_at").isNotNull())
+    parts = kpi_parts(targets)
+    return (with_clean_fields(records.where(F.col("stored_at").isNotNull()), WINDOW)
             .withWatermark("stored_at", delay)
             .groupBy(F.window("stored_at", "1 minute"))
             .agg(*[c.alias(k) for k, c in parts.items()])
