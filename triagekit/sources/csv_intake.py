@@ -90,7 +90,10 @@ def _with_kept_positions(df: DataFrame) -> DataFrame:
     """
     named = df.withColumn("names", F.transform(F.col("header"), lambda h: strip_ws(h)))
     n = F.size(F.col("names"))
-    later = lambda i: F.slice(F.col("names"), i + 2, F.greatest(n - i - 1, F.lit(0)))
+
+    def later(i: Column) -> Column:
+        return F.slice(F.col("names"), i + 2, F.greatest(n - i - 1, F.lit(0)))
+
     kept = F.filter(F.sequence(F.lit(0), n - 1),
                     lambda i: ~F.array_contains(later(i), F.get(F.col("names"), i)))
     return named.withColumn("kept", F.when(n > 0, kept).otherwise(F.array().cast("array<int>")))
