@@ -151,3 +151,18 @@ def test_department_sum_law(spark, sf001):
     assert bad.count() == 0
     zero = K.zero_fill_departments(archive, live_department(F.col("dept_raw"))).collect()
     assert len(zero) == 4
+
+
+def test_arrival_trend_buckets(spark):
+    quarter = {r.window_start.strftime("%H:%M"): r.arrivals
+               for r in K.arrival_trend(edge_archive(spark), "15 minutes").collect()}
+    assert quarter == {"10:45": 1, "11:00": 2, "11:15": 1, "11:30": 2, "11:45": 3, "12:00": 1}
+    day = K.arrival_trend(edge_archive(spark), "1 day").collect()
+    assert [(r.window_start, r.arrivals) for r in day] == [(dt.datetime(2024, 1, 1), 10)]
+
+
+def test_normalize_column_names(spark):
+    df = spark.createDataFrame([("1", "2", "3", "4")], ["  id ", "b", "id", "\tc"])
+    out = C.normalize_column_names(df)
+    assert out.columns == ["id", "b", "c"]
+    assert tuple(out.first()) == ("3", "2", "4")

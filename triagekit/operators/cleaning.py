@@ -141,6 +141,21 @@ def filter_departments(df: DataFrame, targets=None) -> DataFrame:
     return df.where(F.col("department").isin(targets))
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Strip white space around column names; when two names collide after
+    stripping, the later column wins and the earlier one is dropped.
+
+    One positional rename (so duplicate names are never ambiguous) and one
+    select; no data moves.
+    """
+    from triagekit.schema import WHITESPACE
+
+    names = [c.strip(WHITESPACE) for c in df.columns]
+    last = {name: i for i, name in enumerate(names)}
+    positional = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    return positional.select(*[F.col(f"_c{i}").alias(name) for name, i in last.items()])
+
+
 def trim_values(df: DataFrame, columns=None) -> DataFrame:
     """Make each field text, strip white space around it and turn null into ''."""
     columns = [c for c in (columns or RECORD_COLUMNS) if c in df.columns]
@@ -176,6 +191,6 @@ def with_stored_date(df: DataFrame) -> DataFrame:
 
 __all__ = [
     "WINDOW", "LIVE", "trailing_window", "with_clean_fields", "with_measures", "invalid_numeric_rows",
-    "with_flag", "with_department", "filter_departments", "trim_values",
+    "with_flag", "with_department", "filter_departments", "normalize_column_names", "trim_values",
     "restamp_event_time", "stamp_ingest_time", "with_stored_date",
 ]

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from triagekit.functions import ADMITTED, DISCHARGED, live_department
 from triagekit.operators.cleaning import LIVE, WINDOW, trailing_window, with_clean_fields
 from triagekit.schema import TARGET_DEPARTMENTS
-from triagekit.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_start, minute_start, utc_date, utc_hour_of_day
+from triagekit.timeutil import (
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_ts, hour_start, minute_start, parse_interval, utc_date,
+    utc_hour_of_day,
+)
 
 KPI_COLUMNS = [
     "total_arrivals", "admitted", "discharged", "avg_wait", "avg_age",
@@ -190,10 +193,19 @@ def _with_end(df: DataFrame, micros: int) -> DataFrame:
     return df.select(*cols[:i], end.alias("window_end"), *cols[i:])
 
 
+def arrival_trend(archive: DataFrame, bucket="1 hour") -> DataFrame:
+    """Arrivals per epoch-aligned UTC bucket of stored_at (window_start,
+    window_end, arrivals); empty buckets give no row."""
+    width = int(parse_interval(bucket).total_seconds() * 1_000_000)
+    keyed = archive.where(F.col("stored_at").isNotNull()).withColumn(
+        "window_start", floor_ts(F.col("stored_at"), width))
+    counts = keyed.groupBy("window_start").agg(F.count(F.lit(1)).alias("arrivals"))
+    return _with_end(counts, width)
+
+
 def hourly_arrival_trend(archive: DataFrame) -> DataFrame:
     """Arrivals per UTC clock hour of stored_at; empty hours give no row."""
-    counts = _hour_keys(archive).groupBy("window_start").agg(F.count(F.lit(1)).alias("arrivals"))
-    return _with_end(counts, MICROS_PER_HOUR)
+    return arrival_trend(archive, "1 hour")
 
 
 def hourly_kpi_trend(archive: DataFrame, targets=None) -> DataFrame:
@@ -275,7 +287,7 @@ __all__ = [
     "KPI_COLUMNS", "kpi_parts", "kpi_from_parts", "kpi_aggregate", "last_hour_report",
     "total_arrivals", "admission_counts", "mean_wait_and_age", "department_counts",
     "zero_fill_departments", "discharge_rate", "rule_set_comparison", "live_kpis_from_archive",
-    "hourly_arrival_trend", "hourly_kpi_trend", "daily_kpi_summary", "department_hourly_trend",
+    "arrival_trend", "hourly_arrival_trend", "hourly_kpi_trend", "daily_kpi_summary", "department_hourly_trend",
     "arrival_frequency_by_hour_of_day", "minute_partials", "rolling_from_partials",
     "rolling_hour_report",
 ]
