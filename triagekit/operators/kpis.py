@@ -180,6 +180,25 @@ def live_kpis_from_archive(archive: DataFrame) -> DataFrame:
     )
 
 
+def department_wait_profile(archive: DataFrame) -> DataFrame:
+    """Per referral department (live rules, every department): arrivals, rows
+    with usable measures, mean wait and mean age over all the department's
+    arrivals, and the longest usable wait (null when none)."""
+    clean = with_clean_fields(archive, LIVE)
+    agg = clean.groupBy(F.col("_k_dept").alias("department")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        _count_if(F.col("_k_ok")).alias("usable_rows"),
+        F.sum("_k_wait").alias("wait_sum"),
+        F.sum("_k_age").alias("age_sum"),
+        F.max(F.when(F.col("_k_ok"), F.col("_k_wait"))).alias("max_wait"),
+    )
+    n = F.col("arrivals")
+    return agg.select("department", n.cast("bigint").alias("arrivals"),
+                      F.col("usable_rows").cast("bigint").alias("usable_rows"),
+                      _mean(F.col("wait_sum"), n).alias("avg_wait"), _mean(F.col("age_sum"), n).alias("avg_age"),
+                      "max_wait")
+
+
 # ---- time series ------------------------------------------------------------
 
 def _hour_keys(df: DataFrame) -> DataFrame:
@@ -287,6 +306,7 @@ __all__ = [
     "KPI_COLUMNS", "kpi_parts", "kpi_from_parts", "kpi_aggregate", "last_hour_report",
     "total_arrivals", "admission_counts", "mean_wait_and_age", "department_counts",
     "zero_fill_departments", "discharge_rate", "rule_set_comparison", "live_kpis_from_archive",
+    "department_wait_profile",
     "arrival_trend", "hourly_arrival_trend", "hourly_kpi_trend", "daily_kpi_summary", "department_hourly_trend",
     "arrival_frequency_by_hour_of_day", "minute_partials", "rolling_from_partials",
     "rolling_hour_report",

@@ -48,4 +48,52 @@ def data_quality_profile(archive: DataFrame, fields=None) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
-__all__ = ["PROFILED_FIELDS", "data_quality_profile"]
+
+
+def replayed_records(archive: DataFrame, fields=None) -> DataFrame:
+    """Groups of archived rows with identical record content (all record
+    fields equal, nulls equal), stored more than once: the replays a consumer
+    restart produces.
+
+    One row per such group: patient_id, first_doc_id and first_stored_at (the
+    earliest stored copy; ties and missing times broken by doc_id),
+    last_stored_at and copies. Built from partial aggregates, so a group holding
+    a large share of the rows is combined on each partition before the shuffle.
+    """
+    from triagekit.schema import RECORD_COLUMNS
+
+    fields = list(fields or RECORD_COLUMNS)
+    order = F.struct(F.col("stored_at").isNull(), F.col("stored_at"), F.col("doc_id"))
+    groups = archive.groupBy(*fields).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by(F.struct("doc_id", "stored_at"), order).alias("first"),
+        F.max("stored_at").alias("last_stored_at"),
+    )
+    return groups.where(F.col("copies") > 1).select(
+        "patient_id", F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.stored_at").alias("first_stored_at"), "last_stored_at",
+        F.col("copies").cast("bigint").alias("copies"))
+
+
+def producer_retries(messages: DataFrame) -> DataFrame:
+    """Messages whose value repeats the message just before them in the same
+    topic partition (a producer retry), with that earlier offset.
+
+    The earlier message is the one at offset - 1, as offsets of a plain topic
+    are consecutive. It is found with an equi-join on (partition, offset), which
+    spreads the work over all tasks instead of sorting each topic partition in
+    one task.
+    """
+    # Rows with the same (partition, offset) are copies of one message.
+    messages = messages.dropDuplicates(["kafka_partition", "kafka_offset"])
+    cur = messages.select("kafka_partition", "kafka_offset", "kafka_ts", "value")
+    prev = messages.select(F.col("kafka_partition").alias("p_partition"),
+                           (F.col("kafka_offset") + F.lit(1)).alias("p_next"),
+                           F.col("value").alias("p_value"))
+    joined = cur.join(prev, (cur.kafka_partition == prev.p_partition) & (cur.kafka_offset == prev.p_next))
+    return joined.where(F.col("value").eqNullSafe(F.col("p_value"))).select(
+        "kafka_partition", "kafka_offset", "kafka_ts",
+        (F.col("kafka_offset") - F.lit(1)).alias("previous_offset"), "value")
+
+
+__all__ = ["PROFILED_FIELDS", "data_quality_profile", "replayed_records", "producer_retries"]

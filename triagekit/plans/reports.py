@@ -179,3 +179,22 @@ def rolling_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality(_archive(spark, data_dir))
+
+
+# ---- audits -----------------------------------------------------------------------
+
+def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record contents archived more than once (consumer-restart replays)."""
+    from triagekit.operators.quality import replayed_records as _replays
+    return _replays(_archive(spark, data_dir))
+
+
+def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages repeating the message just before them (producer retries)."""
+    from triagekit.operators.quality import producer_retries as _retries
+    return _retries(read_table(spark, data_dir, "er_messages"))
+
+
+def department_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, mean wait and age, and longest wait per referral department."""
+    return K.department_wait_profile(_archive(spark, data_dir))
