@@ -84,10 +84,10 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     spreads the work over all tasks instead of sorting each topic partition in
     one task.
     """
-    # Rows with the same (partition, offset) are copies of one message.
-    messages = messages.dropDuplicates(["kafka_partition", "kafka_offset"])
-    cur = messages.select("kafka_partition", "kafka_offset", "kafka_ts", "value")
-    prev = messages.select(F.col("kafka_partition").alias("p_partition"),
+    # Rows with the same (partition, offset) are identical copies of one
+    # message; dropping equal rows keeps one (a hash aggregate on the keys only).
+    cur = messages.select("kafka_partition", "kafka_offset", "kafka_ts", "value").dropDuplicates()
+    prev = cur.select(F.col("kafka_partition").alias("p_partition"),
                            (F.col("kafka_offset") + F.lit(1)).alias("p_next"),
                            F.col("value").alias("p_value"))
     joined = cur.join(prev, (cur.kafka_partition == prev.p_partition) & (cur.kafka_offset == prev.p_next))

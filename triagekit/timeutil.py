@@ -46,8 +46,10 @@ def parse_interval(length: str | dt.timedelta) -> dt.timedelta:
 
 
 def floor_ts(ts: Column, micros: int) -> Column:
-    """Start of the epoch-aligned bucket of the given width holding ts."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros)).cast("bigint") * F.lit(micros))
+    """Start of the epoch-aligned bucket of the given width holding ts (exact
+    integer arithmetic on microseconds)."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(micros)))
 
 
 def hour_start(ts: Column) -> Column:
@@ -60,11 +62,15 @@ def minute_start(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    us = F.unix_micros(ts)
+    days = ((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_hour_of_day(ts: Column) -> Column:
-    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    """The UTC hour of day (0-23) of a timestamp."""
+    in_day = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    return ((in_day - F.pmod(in_day, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
 def format_utc(value: dt.datetime | str, fmt: str = "%Y-%m-%d %H:%M:%S") -> str:
