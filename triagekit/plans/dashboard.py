@@ -22,39 +22,48 @@ def _at(dump: DataFrame, at):
 
 
 def counter_snapshot(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """The five scalar live counters of the latest dump at ``at`` (missing or malformed as zero)."""
     dump = _dump(spark, data_dir)
     return CT.counter_snapshot(dump, _at(dump, at))
 
 
 def live_kpis(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """All-time live KPIs from the counter store: counts and means over all arrivals."""
     return CT.live_kpis(counter_snapshot(spark, data_dir, at))
 
 
 def live_kpi_tiles(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """The dashboard's four headline tiles as labelled text."""
     return TB.kpi_tiles(live_kpis(spark, data_dir, at))
 
 
 def live_department_table(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """All-time arrivals of the target departments from the counter store, zero-filled."""
     dump = _dump(spark, data_dir)
     return CT.live_department_table(dump, _at(dump, at))
 
 
 def status_breakdown(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """Admitted and discharged all-time counts as two rows."""
     return TB.status_breakdown(counter_snapshot(spark, data_dir, at))
 
 
 def status_share(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """Each admission status as a share of admitted plus discharged."""
     return TB.status_share(counter_snapshot(spark, data_dir, at))
 
 
 def summary_table(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """The dashboard's five-row summary: counts and the two means rounded to two decimals."""
     return TB.summary_table(live_kpis(spark, data_dir, at))
 
 
 def counter_department_rows(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """Every department counter of the latest dump at ``at``, as stored, with its count."""
     dump = _dump(spark, data_dir)
     return CT.counter_department_rows(dump, _at(dump, at))
 
 
 def counter_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live KPIs as the dashboard showed them at each counter dump."""
     return CT.counter_kpi_history(_dump(spark, data_dir))

@@ -114,62 +114,76 @@ def last_hour_report_lines(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def total_arrivals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Arrivals of the trailing hour, repeats of a patient included."""
     return K.total_arrivals(_window(spark, data_dir, as_of))
 
 
 def admission_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Admitted and discharged arrivals of the trailing hour (window flag rule)."""
     return K.admission_counts(_window(spark, data_dir, as_of))
 
 
 def mean_wait_and_age(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Mean wait and age of the trailing hour, unusable values counted as zero."""
     return K.mean_wait_and_age(_window(spark, data_dir, as_of))
 
 
 def department_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Trailing-hour arrivals per target department; targets without rows give no row."""
     return K.department_counts(_window(spark, data_dir, as_of))
 
 
 def last_hour_department_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Trailing-hour arrivals for the four target departments, zero-filled in order."""
     from triagekit.functions import window_department
     return K.zero_fill_departments(_window(spark, data_dir, as_of), window_department(F.col("dept_raw")))
 
 
 def last_hour_status_share(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Admitted and discharged shares of the trailing hour's classified arrivals."""
     counts = K.admission_counts(_window(spark, data_dir, as_of))
     return TB.status_share(counts, "admitted", "discharged")
 
 
 def discharge_rate(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Share of the trailing hour's arrivals that were discharged."""
     return K.discharge_rate(_window(spark, data_dir, as_of))
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The trailing hour's KPIs under the window rules and the live rules, as two rows."""
     return K.rule_set_comparison(_window(spark, data_dir, as_of))
 
 
 def live_kpis_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path's all-time KPIs recomputed in batch from the archive."""
     return K.live_kpis_from_archive(_archive(spark, data_dir))
 
 
 # ---- trends and profiles ----------------------------------------------------------
 
 def hourly_arrival_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per UTC clock hour of ingest time."""
     return K.hourly_arrival_trend(_archive(spark, data_dir))
 
 
 def hourly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report KPIs for every UTC clock hour of ingest time."""
     return K.hourly_kpi_trend(_archive(spark, data_dir))
 
 
 def daily_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report KPIs per UTC day of ingest over the whole archive."""
     return K.daily_kpi_summary(_archive(spark, data_dir))
 
 
 def department_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per UTC hour and referral department (live department rule)."""
     return K.department_hourly_trend(_archive(spark, data_dir))
 
 
 def arrival_frequency_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per hour of day over the whole archive, with days covered and the mean per day."""
     return K.arrival_frequency_by_hour_of_day(_archive(spark, data_dir))
 
 
@@ -178,6 +192,7 @@ def rolling_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank and unusable values per record field."""
     return _quality(_archive(spark, data_dir))
 
 

@@ -161,15 +161,18 @@ def _run_complete(spark: SparkSession, agg: DataFrame, job: str) -> DataFrame:
 
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming all-time arrivals, admitted and discharged (live flag rule)."""
     return _run_complete(spark, SC.running_counts(_archive_stream(spark, data_dir)), "running_counts")
 
 
 def running_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming all-time arrivals per referral department, 'Unknown' for blanks."""
     return _run_complete(spark, SC.running_department_counts(_archive_stream(spark, data_dir)),
                          "running_department_counts")
 
 
 def running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming all-time sums of age and wait time under the live all-or-nothing rule."""
     return _run_complete(spark, SC.running_sums(_archive_stream(spark, data_dir)), "running_sums")
 
 
