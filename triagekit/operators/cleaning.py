@@ -7,8 +7,6 @@ the raw fields are left untouched.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,29 +26,29 @@ def _check_rules(rules: str) -> None:
         raise ValueError(f"rules must be {WINDOW!r} or {LIVE!r}, not {rules!r}")
 
 
-def trailing_window(df: DataFrame, as_of, length="1 hour", until=None,
+def trailing_window(df: DataFrame, as_of=None, length="1 hour", until=None,
                     time_col: str = "stored_at") -> DataFrame:
     """Rows with time_col >= as_of - length.
 
-    The lower bound is inclusive and, as in the report, there is no upper bound
-    unless ``until`` is given; rows with a null time are out. When the input
-    carries the archive's ``stored_date`` partition column, the matching date
-    bound is added so that Spark prunes whole partitions.
+    ``as_of`` is a datetime, an ISO string (UTC) or a Column; by default the
+    current time. The lower bound is inclusive and, as in the report, there is
+    no upper bound unless ``until`` is given; rows with a null time are out.
+    When the input carries the archive's ``stored_date`` partition column, the
+    matching date bound is added so that Spark prunes whole partitions (the
+    bound folds to a literal, as does the current time).
     """
-    span = parse_interval(length)
+    span_us = int(parse_interval(length).total_seconds() * 1_000_000)
+    if as_of is None:
+        as_of = F.current_timestamp()
     if isinstance(as_of, Column):
-        lower = as_of - F.make_dt_interval(secs=F.lit(span.total_seconds()))
-        cond = F.col(time_col) >= lower
-        date_cond = None
+        lower = F.timestamp_micros(F.unix_micros(as_of) - F.lit(span_us))
     else:
-        start = epoch_micros(as_of) - int(span.total_seconds() * 1_000_000)
-        cond = F.col(time_col) >= F.timestamp_micros(F.lit(start))
-        day = dt.date(1970, 1, 1) + dt.timedelta(days=start // 86_400_000_000)
-        date_cond = F.col("stored_date") >= F.lit(day)
+        lower = F.timestamp_micros(F.lit(epoch_micros(as_of) - span_us))
+    cond = F.col(time_col) >= lower
     if until is not None:
         cond = cond & (F.col(time_col) < ts_lit(until))
-    if date_cond is not None and time_col == "stored_at" and "stored_date" in df.columns:
-        cond = cond & date_cond
+    if time_col == "stored_at" and "stored_date" in df.columns:
+        cond = cond & (F.col("stored_date") >= utc_date(lower))
     return df.where(cond)
 
 

@@ -80,10 +80,11 @@ def kpi_aggregate(df: DataFrame, group_cols=(), rules: str = WINDOW, targets=Non
 
 # ---- trailing-hour report ---------------------------------------------------
 
-def last_hour_report(archive: DataFrame, as_of, length="1 hour", targets=None) -> DataFrame:
+def last_hour_report(archive: DataFrame, as_of=None, length="1 hour", targets=None) -> DataFrame:
     """The flagship report: one row of nine KPIs over the trailing window plus has_data.
 
-    Window rules apply. An empty window gives one row of zeros with has_data false.
+    ``as_of`` defaults to the current time. Window rules apply. An empty window
+    gives one row of zeros with has_data false.
     """
     window = trailing_window(archive, as_of, length)
     return kpi_aggregate(window, rules=WINDOW, targets=targets).withColumn(

@@ -35,6 +35,12 @@ def latest_time(df: DataFrame, column: str):
     One small aggregate. Jobs use it as the default 'now' of a report so that a
     replayed archive is reported as of its last ingest.
     """
+    if column == "stored_at" and "stored_date" in df.columns:
+        # A partitioned archive: find the latest day from the partition
+        # column, then read stored_at of that day only.
+        day = df.agg(F.max("stored_date")).first()[0]
+        if day is not None:
+            df = df.where(F.col("stored_date") >= F.lit(day))
     micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
     if micros is None:
         return None
