@@ -109,3 +109,38 @@ def test_intake_table_against_python(spark, sf001):
     got = {(r.file_name, r.record_no): (list(r.header), list(r.cells))
            for r in CSV.csv_records(read_table(spark, sf001, "intake_files")).collect()}
     assert got == want
+
+
+def _python_messages(content, now_text):
+    header, records = _brute(content)
+    names = [h.strip(WHITESPACE) for h in header]
+    keep = {}
+    for i, n in enumerate(names):
+        keep[n] = i  # the later column wins
+    out = []
+    for cells in records:
+        obj = {}
+        for n, i in keep.items():
+            obj[n] = cells[i].strip(WHITESPACE) if i < len(cells) else ""
+        if "Patient Admin Date" in obj:
+            obj["Patient Admin Date"] = now_text
+        out.append(obj)
+    return out
+
+
+def test_intake_messages_match_python_on_tables(spark, sf001, odd_dir):
+    import duckdb
+    from triagekit.plans import streams
+
+    for folder in (sf001, odd_dir):
+        path = os.path.join(folder, "intake_files.parquet")
+        files = duckdb.connect().execute(
+            f"SELECT file_name, content, strftime(max(landed_at) OVER (), '%Y-%m-%d %H:%M:%S') "
+            f"FROM read_parquet('{path}')").fetchall()
+        want = {}
+        for name, content, now_text in files:
+            for no, obj in enumerate(_python_messages(content, now_text), start=1):
+                want[(name, no)] = obj
+        got = {(r.file_name, r.record_no): json.loads(r.value)
+               for r in streams.csv_intake_publish(spark, folder).collect()}
+        assert got == want

@@ -118,3 +118,19 @@ def test_streaming_archive_append(spark, tmp_path):
     q.awaitTermination()
     back = spark.read.parquet(str(tmp_path / "arch"))
     assert back.count() == 1 and "stored_date" in back.columns
+
+
+def test_intake_to_report_equals_batch_report(spark, sf001):
+    from triagekit.operators.cleaning import WINDOW
+    from triagekit.plans import streams
+    from triagekit.sources import csv_intake as CSV
+
+    end_to_end = streams.intake_to_report(spark, sf001).first().asDict()
+    records = CSV.record_map(CSV.csv_records(read_table(spark, sf001, "intake_files")))
+    fields = records.select(*[F.col("record")[src].alias(col) for src, col in
+                              [("Patient Age", "age_raw"), ("Patient Waittime", "wait_raw"),
+                               ("Patient Admission Flag", "flag_raw"), ("Department Referral", "dept_raw")]])
+    direct = K.kpi_aggregate(fields, rules=WINDOW).first().asDict()
+    assert end_to_end.pop("has_data") is True
+    for k, v in direct.items():
+        assert abs(end_to_end[k] - v) < 1e-9, k
