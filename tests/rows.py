@@ -11,7 +11,7 @@ def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
 
 
-# Archive rows of 2024-01-01 exercising both rule sets; the report is taken as
+# Archive rows made up for the tests, dated 2024-01-01, exercising both rule sets; the report is taken as
 # of 12:00:00. Columns: stored_at, age_raw, wait_raw, flag_raw, dept_raw.
 EDGE_ROWS = [
     ("11:00:00", "40", "30", "True", "Orthopedics"),          # inclusive lower bound

@@ -16,6 +16,7 @@ def naive(m):
 
 
 def test_replays_grouped_with_first_copy(spark):
+    # Records and messages below are made up for the test.
     rec = ("P1", "2026-02-01 10:00:00", "F", "40", "30", "True", "Cardiology", "")
     other = ("P2", None, None, None, None, None, None, None)
     rows = [("b", *rec, t(5)), ("a", *rec, t(9)), ("c", *rec, None), ("z", *rec, t(5)),

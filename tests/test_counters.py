@@ -12,6 +12,7 @@ def t(h):
 
 
 def dump(spark, rows):
+    """A counter dump from rows made up for the test."""
     return spark.createDataFrame(rows, COUNTER_DUMP_SCHEMA)
 
 

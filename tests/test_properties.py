@@ -34,6 +34,7 @@ BASE = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
 
 def frame(spark, rows):
+    """Archive rows generated for the test."""
     data = [(f"d{i}", "P", None, None, a, w, f, d, None, BASE + dt.timedelta(seconds=s))
             for i, (a, w, f, d, s) in enumerate(rows)]
     return spark.createDataFrame(data, ARCHIVE_SCHEMA)

@@ -11,6 +11,7 @@ from triagekit.functions import (
 )
 from triagekit.schema import WHITESPACE
 
+# Measure texts made up for the test, with the number each should read as.
 NUMBER_CASES = [
     ("1e2", 100.0), (" 37 ", 37.0), ("12d", 12.0), ("12F", 12.0), ("42.5", 42.5), ("-3", -3.0),
     ("+.5e-1", 0.05), ("1.", 1.0), (".5", 0.5), ("\t5\t", 5.0), ("\x01 7\x1f", 7.0),

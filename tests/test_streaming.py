@@ -22,6 +22,7 @@ def _ts(hm):
 
 
 def _land(spark, folder, n, times):
+    """Append archive rows made up for the test, one file per call."""
     rows = [(f"r{n}_{i}", "P", None, None, "40", "30", "True", "Orthopedics", None, _ts(x))
             for i, x in enumerate(times)]
     spark.createDataFrame(rows, ARCHIVE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
