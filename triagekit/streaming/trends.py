@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from triagekit.operators.cleaning import WINDOW, with_clean_fields
 from triagekit.operators.kpis import kpi_parts, rolling_from_partials
-from triagekit.timeutil import MICROS_PER_HOUR, hour_start, parse_interval
+from triagekit.timeutil import MICROS_PER_HOUR, hour_start, minute_start, parse_interval
 
 
 def hourly_arrival_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -40,13 +40,18 @@ def run_hourly_arrival_stream(records: DataFrame, out: str, checkpoint: str, del
 
 
 def minute_partial_stream(records: DataFrame, delay: str = "10 minutes", targets=None) -> DataFrame:
-    """Additive KPI parts per UTC minute, with state bounded by a watermark."""
+    """Additive KPI parts per UTC minute, with state bounded by a watermark.
+
+    The grouping key is the minute itself and carries the watermark, so a
+    minute's state is dropped once the newest minute is ``delay`` ahead of it;
+    rows for such a minute that come later are dropped as late.
+    """
     parts = kpi_parts(targets)
-    return (with_clean_fields(records.where(F.col("stored_at").isNotNull()), WINDOW)
-            .withWatermark("stored_at", delay)
-            .groupBy(F.window("stored_at", "1 minute"))
-            .agg(*[c.alias(k) for k, c in parts.items()])
-            .withColumn("minute", F.col("window.start")).drop("window"))
+    keyed = records.where(F.col("stored_at").isNotNull()).withColumn("minute", minute_start(F.col("stored_at")))
+    return (with_clean_fields(keyed, WINDOW)
+            .withWatermark("minute", delay)
+            .groupBy("minute")
+            .agg(*[c.alias(k) for k, c in parts.items()]))
 
 
 def run_minute_partials(records: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
