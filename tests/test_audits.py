@@ -48,3 +48,16 @@ def test_department_wait_profile(spark):
     c = got["Cardiology"]
     assert (c.arrivals, c.usable_rows, c.avg_wait, c.avg_age, c.max_wait) == (2, 1, 15.0, 20.0, 30.0)
     assert got["Unknown"].max_wait == 0.0
+
+
+def test_admission_lag_profile(spark):
+    from triagekit.operators.quality import admission_lag_profile
+
+    # Admission dates made up for the test, in each known form and some broken ones.
+    rows = [("2026-02-01 10:00:00", t(0)), ("2026-02-01T09:58:00", t(0)), ("01/02/2026 09:30", t(0)),
+            ("2026-01-31 10:00:00", t(0)), ("2026-02-01 10:05:00", t(0)), ("2026-02-01 09:00:00", t(0)),
+            ("2026-13-01 10:00:00", t(0)), ("yesterday", t(0)), (None, t(0)), ("2026-02-01 10:00:00", None)]
+    data = [(f"d{i}", "P", a, None, None, None, None, None, None, s) for i, (a, s) in enumerate(rows)]
+    got = {r.bucket: r.rows for r in admission_lag_profile(spark.createDataFrame(data, ARCHIVE_SCHEMA)).collect()}
+    assert got == {"ahead of ingest": 1, "under 1 minute": 1, "1 to 10 minutes": 1, "10 to 60 minutes": 1,
+                   "1 to 24 hours": 1, "1 day or more": 1, "unreadable": 4}

@@ -96,4 +96,74 @@ def producer_retries(messages: DataFrame) -> DataFrame:
         (F.col("kafka_offset") - F.lit(1)).alias("previous_offset"), "value")
 
 
-__all__ = ["PROFILED_FIELDS", "data_quality_profile", "replayed_records", "producer_retries"]
+
+
+# Admission-date text forms seen from senders, as regular expressions with the
+# parts year, month, day, hour, minute and (optionally) second:
+# 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss' and 'dd/MM/yyyy HH:mm'.
+ISO_DATE_TIME = "^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DAY_FIRST_DATE_TIME = "^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+
+# Lag buckets of the lag profile: (label, lower bound in seconds, upper bound).
+LAG_BUCKETS = [
+    ("ahead of ingest", None, 0),
+    ("under 1 minute", 0, 60),
+    ("1 to 10 minutes", 60, 600),
+    ("10 to 60 minutes", 600, 3600),
+    ("1 to 24 hours", 3600, 86400),
+    ("1 day or more", 86400, None),
+]
+
+
+def parse_admin_date(c: Column) -> Column:
+    """The admission date as a UTC timestamp, from any of the known text forms
+    (null when the text has none of them or is not a valid date)."""
+    def part(pattern: str, i: int) -> Column:
+        return F.regexp_extract(c, pattern, i).try_cast("int")
+
+    iso = F.try_make_timestamp(part(ISO_DATE_TIME, 1), part(ISO_DATE_TIME, 2), part(ISO_DATE_TIME, 3),
+                               part(ISO_DATE_TIME, 4), part(ISO_DATE_TIME, 5),
+                               part(ISO_DATE_TIME, 6).cast("decimal(16,6)"), F.lit("UTC"))
+    dmy = F.try_make_timestamp(part(DAY_FIRST_DATE_TIME, 3), part(DAY_FIRST_DATE_TIME, 2),
+                               part(DAY_FIRST_DATE_TIME, 1), part(DAY_FIRST_DATE_TIME, 4),
+                               part(DAY_FIRST_DATE_TIME, 5), F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.coalesce(F.when(c.rlike(ISO_DATE_TIME), iso), F.when(c.rlike(DAY_FIRST_DATE_TIME), dmy))
+
+
+def admission_lag_profile(archive: DataFrame) -> DataFrame:
+    """How long after the sent admission date records were stored.
+
+    The lag is stored_at minus the admission date read as UTC. Rows fall in
+    the buckets of LAG_BUCKETS, or 'unreadable' when either time is missing or
+    the date text has no known form. Always one row per bucket: position,
+    bucket, rows and share of all rows. One pass; it sizes the lateness a
+    streaming watermark must tolerate.
+    """
+    lag_us = F.unix_micros(F.col("stored_at")) - F.unix_micros(F.col("_admin_ts"))
+    staged = archive.select(parse_admin_date(F.col("admin_date")).alias("_admin_ts"), "stored_at") \
+        .select(lag_us.alias("lag_us"))
+    conds = []
+    for label, lo, hi in LAG_BUCKETS:
+        cond = F.col("lag_us").isNotNull()
+        if lo is not None:
+            cond = cond & (F.col("lag_us") >= F.lit(lo * 1_000_000))
+        if hi is not None:
+            cond = cond & (F.col("lag_us") < F.lit(hi * 1_000_000))
+        conds.append((label, cond))
+    conds.append(("unreadable", F.col("lag_us").isNull()))
+    totals = staged.agg(F.count(F.lit(1)).alias("n"),
+                        *[_count_if(cond).alias(f"b{i}") for i, (_, cond) in enumerate(conds)])
+    n = F.col("n").cast("double")
+    rows = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(label).alias("bucket"),
+                 F.col(f"b{i}").cast("bigint").alias("rows"),
+                 F.when(n > 0, F.col(f"b{i}") / n).otherwise(F.lit(0.0)).alias("share"))
+        for i, (label, _) in enumerate(conds)
+    ])
+    return totals.select(F.inline(rows))
+
+
+__all__ = [
+    "PROFILED_FIELDS", "data_quality_profile", "replayed_records", "producer_retries",
+    "parse_admin_date", "admission_lag_profile",
+]

@@ -213,3 +213,9 @@ def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals, mean wait and age, and longest wait per referral department."""
     return K.department_wait_profile(_archive(spark, data_dir))
+
+
+def admission_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the sent admission date records were stored, in lag buckets."""
+    from triagekit.operators.quality import admission_lag_profile as _lag
+    return _lag(_archive(spark, data_dir))
