@@ -61,3 +61,14 @@ def test_admission_lag_profile(spark):
     got = {r.bucket: r.rows for r in admission_lag_profile(spark.createDataFrame(data, ARCHIVE_SCHEMA)).collect()}
     assert got == {"ahead of ingest": 1, "under 1 minute": 1, "1 to 10 minutes": 1, "10 to 60 minutes": 1,
                    "1 to 24 hours": 1, "1 day or more": 1, "unreadable": 4}
+
+
+def test_replay_free_hourly_trend(spark):
+    # Records made up for the test: one record replayed two hours later, one stored once.
+    rec = ("P1", "2026-02-01 10:00:00", "F", "40", "30", "True", "Cardiology", "")
+    rows = [("a", *rec, t(0)), ("b", *rec, t(0) + dt.timedelta(hours=2)),
+            ("c", "P2", *rec[1:], t(0) + dt.timedelta(hours=2))]
+    df = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+    raw = {r.window_start.hour: r.total_arrivals for r in K.hourly_kpi_trend(df).collect()}
+    once = {r.window_start.hour: r.total_arrivals for r in K.replay_free_hourly_trend(df).collect()}
+    assert raw == {10: 1, 12: 2} and once == {10: 1, 12: 1}

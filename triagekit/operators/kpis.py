@@ -234,6 +234,27 @@ def hourly_kpi_trend(archive: DataFrame, targets=None) -> DataFrame:
     return _with_end(agg, MICROS_PER_HOUR)
 
 
+def first_copies(archive: DataFrame, fields=None) -> DataFrame:
+    """One row per distinct record content, stored at its first stored time.
+
+    Replays (the same content stored again after a consumer restart) collapse
+    into their first copy. A hash aggregate on the content with a fixed-width
+    buffer, so a content group holding many copies is combined on each
+    partition before the shuffle.
+    """
+    from triagekit.schema import RECORD_COLUMNS
+
+    fields = list(fields or RECORD_COLUMNS)
+    return archive.where(F.col("stored_at").isNotNull()).groupBy(*fields).agg(
+        F.min("stored_at").alias("stored_at"))
+
+
+def replay_free_hourly_trend(archive: DataFrame, targets=None) -> DataFrame:
+    """The report's KPIs per UTC hour with each record content counted once,
+    in the hour of its first stored copy."""
+    return hourly_kpi_trend(first_copies(archive), targets)
+
+
 def daily_kpi_summary(archive: DataFrame, targets=None) -> DataFrame:
     """The report's KPIs per UTC calendar day of stored_at (window rules)."""
     days = archive.where(F.col("stored_at").isNotNull()).withColumn("stored_date", utc_date(F.col("stored_at")))
@@ -308,7 +329,7 @@ __all__ = [
     "total_arrivals", "admission_counts", "mean_wait_and_age", "department_counts",
     "zero_fill_departments", "discharge_rate", "rule_set_comparison", "live_kpis_from_archive",
     "department_wait_profile",
-    "arrival_trend", "hourly_arrival_trend", "hourly_kpi_trend", "daily_kpi_summary", "department_hourly_trend",
+    "arrival_trend", "hourly_arrival_trend", "hourly_kpi_trend", "first_copies", "replay_free_hourly_trend", "daily_kpi_summary", "department_hourly_trend",
     "arrival_frequency_by_hour_of_day", "minute_partials", "rolling_from_partials",
     "rolling_hour_report",
 ]

@@ -219,3 +219,8 @@ def admission_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the sent admission date records were stored, in lag buckets."""
     from triagekit.operators.quality import admission_lag_profile as _lag
     return _lag(_archive(spark, data_dir))
+
+
+def replay_free_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly report KPIs with consumer-restart replays counted once."""
+    return K.replay_free_hourly_trend(_archive(spark, data_dir))
