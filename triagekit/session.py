@@ -16,13 +16,21 @@ RECOMMENDED_CONF = {
 
 
 def get_session(app_name: str = "triagekit", master: str | None = None,
-                checkpoint_dir: str | None = None, conf: dict | None = None) -> SparkSession:
+                checkpoint_dir: str | None = None, conf: dict | None = None,
+                shuffle_partitions: int | None = None) -> SparkSession:
     """Build (or get) a session with the recommended settings.
 
     ``checkpoint_dir`` should name a folder every executor can reach (HDFS, S3,
     a shared mount): streaming checkpoints and job outputs are written there.
+    ``shuffle_partitions`` sets ``spark.sql.shuffle.partitions``: for batch
+    jobs over a large archive set it high (adaptive execution merges small
+    partitions); a streaming query fixes its state partitions to this value at
+    its first run, and the streaming state here is small (departments, open
+    minutes or hours), so streaming sessions want a few hundred at most.
     """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
