@@ -14,7 +14,7 @@ from triagekit.functions import (
     flag_status, live_department, live_flag, strip_ws, window_department,
     window_flag, with_numbers,
 )
-from triagekit.schema import RECORD_COLUMNS, TARGET_DEPARTMENTS
+from triagekit.schema import RECORD_COLUMNS, TARGET_DEPARTMENTS, WHITESPACE
 from triagekit.timeutil import epoch_micros, format_utc, parse_interval, ts_lit, utc_date
 
 WINDOW = "window"
@@ -146,8 +146,6 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     One positional rename (so duplicate names are never ambiguous) and one
     select; no data moves.
     """
-    from triagekit.schema import WHITESPACE
-
     names = [c.strip(WHITESPACE) for c in df.columns]
     last = {name: i for i, name in enumerate(names)}
     positional = df.toDF(*[f"_c{i}" for i in range(len(names))])

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.functions import live_department, window_department
 from triagekit.operators import cleaning as C
 from triagekit.operators import kpis as K
+from triagekit.operators import quality as Q
 from triagekit.operators import tables as TB
-from triagekit.operators.quality import data_quality_profile as _quality
 from triagekit.plans.common import latest_time, read_table
+from triagekit.schema import RECORD_COLUMNS
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,6 @@ def filter_departments(spark: SparkSession, data_dir: str, targets=None) -> Data
 
 def trim_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record field as stripped text, nulls as ''."""
-    from triagekit.schema import RECORD_COLUMNS
     return C.trim_values(_archive(spark, data_dir)).select("doc_id", *RECORD_COLUMNS)
 
 
@@ -96,7 +97,6 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str, now="2026-03-01T00:00:
 
 def zero_fill_departments(spark: SparkSession, data_dir: str, targets=None) -> DataFrame:
     """All-time patients per target department (live rule), zero-filled in order."""
-    from triagekit.functions import live_department
     return K.zero_fill_departments(_archive(spark, data_dir), live_department(F.col("dept_raw")), targets)
 
 
@@ -135,7 +135,6 @@ def department_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def last_hour_department_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Trailing-hour arrivals for the four target departments, zero-filled in order."""
-    from triagekit.functions import window_department
     return K.zero_fill_departments(_window(spark, data_dir, as_of), window_department(F.col("dept_raw")))
 
 
@@ -193,21 +192,19 @@ def rolling_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank and unusable values per record field."""
-    return _quality(_archive(spark, data_dir))
+    return Q.data_quality_profile(_archive(spark, data_dir))
 
 
 # ---- audits -----------------------------------------------------------------------
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record contents archived more than once (consumer-restart replays)."""
-    from triagekit.operators.quality import replayed_records as _replays
-    return _replays(_archive(spark, data_dir))
+    return Q.replayed_records(_archive(spark, data_dir))
 
 
 def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages repeating the message just before them (producer retries)."""
-    from triagekit.operators.quality import producer_retries as _retries
-    return _retries(read_table(spark, data_dir, "er_messages"))
+    return Q.producer_retries(read_table(spark, data_dir, "er_messages"))
 
 
 def department_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +214,7 @@ def department_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admission_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the sent admission date records were stored, in lag buckets."""
-    from triagekit.operators.quality import admission_lag_profile as _lag
-    return _lag(_archive(spark, data_dir))
+    return Q.admission_lag_profile(_archive(spark, data_dir))
 
 
 def replay_free_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
