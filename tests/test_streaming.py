@@ -135,3 +135,30 @@ def test_intake_to_report_equals_batch_report(spark, sf001):
     assert end_to_end.pop("has_data") is True
     for k, v in direct.items():
         assert abs(end_to_end[k] - v) < 1e-9, k
+
+
+def test_running_aggregates_resume(spark, sf001, tmp_path):
+    archive = read_table(spark, sf001, "er_archive")
+    parts = archive.randomSplit([0.3, 0.7], seed=11)
+    src = str(tmp_path / "src")
+    parts[0].write.parquet(os.path.join(src, "p0"))
+    stores = {name: (str(tmp_path / name), str(tmp_path / f"{name}_ck"))
+              for name in ("counts", "departments", "sums")}
+    builders = {"counts": SC.running_counts, "departments": SC.running_department_counts, "sums": SC.running_sums}
+
+    def run():
+        for name, (store, ckpt) in stores.items():
+            stream = A.archive_stream(spark, os.path.join(src, "*"))
+            SC.publish_complete(builders[name](stream), store, ckpt).awaitTermination()
+
+    run()
+    parts[1].write.parquet(os.path.join(src, "p1"))
+    run()
+    run()
+    counts = read_latest_snapshot(spark, stores["counts"][0]).first()
+    assert counts.total_patients == archive.count()
+    depts = read_latest_snapshot(spark, stores["departments"][0]).agg(F.sum("patients")).first()[0]
+    assert depts == archive.count()
+    sums = read_latest_snapshot(spark, stores["sums"][0]).first()
+    batch = K.live_kpis_from_archive(archive).first()
+    assert abs(sums.total_wait / counts.total_patients - batch.avg_wait) < 1e-9
