@@ -144,3 +144,38 @@ def test_intake_messages_match_python_on_tables(spark, sf001, odd_dir):
         got = {(r.file_name, r.record_no): json.loads(r.value)
                for r in streams.csv_intake_publish(spark, folder).collect()}
         assert got == want
+
+
+def test_intake_stream_publishes_new_files_once(spark, tmp_path):
+    from triagekit.sources.topic import json_decode, read_topic
+    from triagekit.streaming.intake import intake_stream
+
+    drop, topic, ckpt = tmp_path / "drop", str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    drop.mkdir()
+    for name, content in [("a.csv", FILE_A), ("b.csv", FILE_B)]:
+        with open(drop / name, "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    intake_stream(spark, str(drop), topic, ckpt, now="2026-03-01T08:00:00").awaitTermination()
+    assert read_topic(spark, topic).count() == 7
+    intake_stream(spark, str(drop), topic, ckpt, now="2026-03-01T08:00:00").awaitTermination()
+    assert read_topic(spark, topic).count() == 7  # nothing published twice
+    with open(drop / "c.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(FILE_C)
+    intake_stream(spark, str(drop), topic, ckpt).awaitTermination()
+    decoded = json_decode(read_topic(spark, topic))
+    assert decoded.count() == 8 and decoded.where(F.col("malformed")).count() == 0
+    dates = {r.admin_date for r in decoded.where(F.col("admin_date").isNotNull()).collect()}
+    assert dates == {"2026-03-01 08:00:00"}
+
+
+def test_restamp_column_is_utc_text(spark):
+    from triagekit.operators.cleaning import restamp_event_time
+
+    df = spark.createDataFrame([("x",)], "admin_date string")
+    ts = F.timestamp_micros(F.lit(1_772_352_000_000_000))  # 2026-03-01 08:00:00 UTC
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert restamp_event_time(df, ts).first().admin_date == "2026-03-01 08:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

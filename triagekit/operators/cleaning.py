@@ -15,7 +15,7 @@ from triagekit.functions import (
     window_flag, with_numbers,
 )
 from triagekit.schema import RECORD_COLUMNS, TARGET_DEPARTMENTS, WHITESPACE
-from triagekit.timeutil import epoch_micros, format_utc, parse_interval, ts_lit, utc_date
+from triagekit.timeutil import epoch_micros, format_utc, parse_interval, ts_lit, utc_date, utc_text
 
 WINDOW = "window"
 LIVE = "live"
@@ -168,7 +168,7 @@ def restamp_event_time(df: DataFrame, now, column: str = "admin_date") -> DataFr
     if column not in df.columns:
         return df
     if isinstance(now, Column):
-        text = F.date_format(now, "yyyy-MM-dd HH:mm:ss")
+        text = utc_text(now)
     else:
         text = F.lit(format_utc(now))
     return df.withColumn(column, text)

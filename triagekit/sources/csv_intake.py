@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from triagekit.functions import strip_ws
 from triagekit.sources import csv_split
 from triagekit.schema import ADMIN_DATE_FIELD
-from triagekit.timeutil import format_utc
+from triagekit.timeutil import format_utc, utc_text
 
 # Ship the splitting code with each task instead of importing it on executors.
 cloudpickle.register_pickle_by_value(csv_split)
@@ -117,7 +117,10 @@ def record_map(records: DataFrame, now=None) -> DataFrame:
     """
     kept = _with_kept_positions(records)
     keys = F.transform(F.col("kept"), lambda i: F.get(F.col("names"), i))
-    stamp = F.lit(format_utc(now)) if now is not None and not isinstance(now, Column) else now
+    if now is None or isinstance(now, Column):
+        stamp = None if now is None else utc_text(now)
+    else:
+        stamp = F.lit(format_utc(now))
 
     def value(i):
         cell = strip_ws(F.coalesce(F.get(F.col("cells"), i), F.lit("")))

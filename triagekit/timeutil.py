@@ -75,3 +75,12 @@ def utc_hour_of_day(ts: Column) -> Column:
 
 def format_utc(value: dt.datetime | str, fmt: str = "%Y-%m-%d %H:%M:%S") -> str:
     return to_utc_datetime(value).strftime(fmt)
+
+
+def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A timestamp column as UTC wall-clock text, whatever the session time zone.
+
+    ``to_utc_timestamp(ts, session zone)`` gives the instant whose session-zone
+    wall clock equals ts's UTC wall clock, which ``date_format`` then prints.
+    """
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
