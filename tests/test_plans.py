@@ -1,6 +1,8 @@
 """Physical plans: one scan, filters at the scan, partitions pruned, no Python."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 from triagekit.operators import kpis as K
@@ -10,7 +12,11 @@ from triagekit.sources import archive as A
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_last_hour_report_plan(spark, sf001):
