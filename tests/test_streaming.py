@@ -162,3 +162,26 @@ def test_running_aggregates_resume(spark, sf001, tmp_path):
     sums = read_latest_snapshot(spark, stores["sums"][0]).first()
     batch = K.live_kpis_from_archive(archive).first()
     assert abs(sums.total_wait / counts.total_patients - batch.avg_wait) < 1e-9
+
+
+def test_hourly_stream_over_several_batches_matches_batch(spark, sf001, tmp_path):
+    archive = read_table(spark, sf001, "er_archive").where(F.col("stored_at").isNotNull())
+    bounds = archive.selectExpr(
+        "percentile_approx(unix_micros(stored_at), array(0.2, 0.4, 0.6, 0.8))").first()[0]
+    edges = [None, *bounds, None]
+    src = tmp_path / "landing"
+    for i in range(5):
+        part = archive
+        if edges[i] is not None:
+            part = part.where(F.unix_micros("stored_at") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.unix_micros("stored_at") < edges[i + 1])
+        part.coalesce(1).write.parquet(str(src / f"part{i}"))
+    stream = A.archive_stream(spark, str(src / "*"), max_files_per_trigger=1)
+    out = str(tmp_path / "hours")
+    TR.run_hourly_arrival_stream(stream, out, str(tmp_path / "ckpt")).awaitTermination()
+    got = {r.window_start: r.arrivals for r in spark.read.parquet(out).collect()}
+    last = archive.agg(F.max("stored_at")).first()[0]
+    want = {r.window_start: r.arrivals for r in K.hourly_arrival_trend(archive).collect()
+            if r.window_end <= last - dt.timedelta(minutes=10)}
+    assert got == want
