@@ -185,3 +185,29 @@ def test_hourly_stream_over_several_batches_matches_batch(spark, sf001, tmp_path
     want = {r.window_start: r.arrivals for r in K.hourly_arrival_trend(archive).collect()
             if r.window_end <= last - dt.timedelta(minutes=10)}
     assert got == want
+
+
+def test_consumer_runs_continuously(spark, sf001, tmp_path):
+    import time
+
+    src = str(tmp_path / "topic")
+    read_table(spark, sf001, "er_messages").write.parquet(os.path.join(src, "a"))
+    work = str(tmp_path / "work")
+    started = IN.arrival_ingest(spark, TP.topic_subscribe(spark, os.path.join(src, "*")), work,
+                                trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 120
+        total = None
+        while time.time() < deadline:
+            snap = read_latest_snapshot(spark, started["counters"])
+            if snap is not None:
+                rows = {(r.name, r.field): r.value for r in snap.collect()}
+                total = rows.get(("total_patients", None))
+                if total:
+                    break
+            time.sleep(1)
+        archived = spark.read.schema(IN.INGESTED_SCHEMA).parquet(started["archive"])
+        assert total == archived.where(~F.col("malformed")).count() > 0
+    finally:
+        for q in started["queries"]:
+            q.stop()
