@@ -301,13 +301,18 @@ def rolling_from_partials(partials: DataFrame, length_minutes: int = 60, targets
     Each minute's partial is added to the ``length_minutes`` windows that
     contain it, and the windows are summed. The copying happens after the rows
     are reduced to one per minute, so its cost grows with the time span, not
-    with the number of rows.
+    with the number of rows; minutes are grouped by hour before the copy so
+    that the copies mostly combine within their task.
     """
     targets = list(targets or TARGET_DEPARTMENTS)
     part_cols = ["total_arrivals", "admitted", "discharged", "wait_sum", "age_sum"] + [_target_alias(t) for t in targets]
     m = F.unix_micros(F.col("minute"))
     starts = F.sequence(m - F.lit((length_minutes - 1) * MICROS_PER_MINUTE), m, F.lit(MICROS_PER_MINUTE))
-    spread = partials.select(F.explode(starts).alias("start_us"), *part_cols)
+    # Regroup the minute rows by hour first (at most 60 rows per hour, so no
+    # key is hot): each task then holds whole hours of contiguous minutes, and
+    # the partial sums before the final shuffle combine their shared starts.
+    by_hour = partials.repartition(hour_start(F.col("minute")))
+    spread = by_hour.select(F.explode(starts).alias("start_us"), *part_cols)
     summed = spread.groupBy("start_us").agg(*[F.sum(c).alias(c) for c in part_cols])
     length_us = length_minutes * MICROS_PER_MINUTE
     return summed.select(
