@@ -116,17 +116,19 @@ LAG_BUCKETS = [
 
 def parse_admin_date(c: Column) -> Column:
     """The admission date as a UTC timestamp, from any of the known text forms
-    (null when the text has none of them or is not a valid date)."""
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
-
-    iso = F.try_make_timestamp(part(ISO_DATE_TIME, 1), part(ISO_DATE_TIME, 2), part(ISO_DATE_TIME, 3),
-                               part(ISO_DATE_TIME, 4), part(ISO_DATE_TIME, 5),
-                               part(ISO_DATE_TIME, 6).cast("decimal(16,6)"), F.lit("UTC"))
-    dmy = F.try_make_timestamp(part(DAY_FIRST_DATE_TIME, 3), part(DAY_FIRST_DATE_TIME, 2),
-                               part(DAY_FIRST_DATE_TIME, 1), part(DAY_FIRST_DATE_TIME, 4),
-                               part(DAY_FIRST_DATE_TIME, 5), F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
-    return F.coalesce(F.when(c.rlike(ISO_DATE_TIME), iso), F.when(c.rlike(DAY_FIRST_DATE_TIME), dmy))
+    (null when the text has none of them or is not a valid date).
+
+    Both forms are fixed-width, so once the anchored pattern matches, the parts
+    are taken by position: one regular expression per form and row.
+    """
+    def num(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
+
+    seconds = F.substring(c, 18, 2).try_cast("decimal(16,6)")
+    iso = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds, F.lit("UTC"))
+    dmy = F.try_make_timestamp(num(7, 4), num(4, 2), num(1, 2), num(12, 2), num(15, 2),
+                               F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(c.rlike(ISO_DATE_TIME), iso).when(c.rlike(DAY_FIRST_DATE_TIME), dmy)
 
 
 def admission_lag_profile(archive: DataFrame) -> DataFrame:
