@@ -81,8 +81,11 @@ def python_number(text):
     return value if math.isfinite(value) else None
 
 
+NUMBERISH = st.text(alphabet="0123456789.eEdDfFxXpP+- \t\x00\x1f\x7fnaNIinfty", max_size=10)
+
+
 @SETTINGS
-@given(texts=st.lists(st.one_of(padded(NUMBERS), st.text(max_size=8)), max_size=40))
+@given(texts=st.lists(st.one_of(padded(NUMBERS), st.text(max_size=8), NUMBERISH), max_size=300))
 def test_number_rule_matches_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r[0] for r in df.select(parse_number(F.col("x"))).collect()]

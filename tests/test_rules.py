@@ -18,6 +18,10 @@ NUMBER_CASES = [
     ("", None), ("   ", None), ("1_000", None), ("NaN", None), ("nan", None), ("inf", None),
     ("-Infinity", None), ("1e400", None), ("abc", None), ("12 d", None), ("0x1p3", None),
     ("١٢", None), ("１２", None), ("1e", None), (".", None), ("--1", None), (" 5", None),
+    ("0X10P0", None), ("1e5f", 100000.0), ("1.e3", 1000.0), ("+.e3", None), ("e5", None),
+    ("1e+5", 100000.0), ("1.5E-3D", 0.0015), (" \x00 7 \x1f", 7.0), ("Infinity", None),
+    ("-NaN", None), ("1d5", None), ("007", 7.0), ("- 5", None), ("5\x7f", None),
+    ("1e308", 1e308), ("2e308", None), ("4.9e-324", 4.9e-324), ("+", None), ("x1", None),
     (None, None),
 ]
 

@@ -3,9 +3,14 @@
 A value is a number when, trimmed of ASCII spaces and control characters, it
 is a finite ASCII decimal with an optional sign, fraction, exponent and a
 trailing d or f type suffix ('1e2', ' 37 ', '12d' are numbers; '', '1_000',
-'NaN', 'inf' and non-ASCII digits are not). The regular expression decides the
-syntax, so Spark's extra literals (NaN, Infinity, hex floats) never pass, and
-the finiteness test rejects overflow such as '1e400'.
+'NaN', 'inf' and non-ASCII digits are not). NUMBER_PATTERN states that rule.
+
+Spark's own string-to-double cast reads exactly this decimal grammar, and
+beyond it only hexadecimal floats ('0x1p3') and the literals NaN and Infinity.
+So a number is read with the native cast, text holding an 'x' is refused (no
+decimal contains one), and the finiteness test refuses NaN, Infinity and
+overflow such as '1e400'. This keeps parsing out of the regular-expression
+engine on the hot path.
 """
 
 from __future__ import annotations
@@ -24,24 +29,28 @@ def _finite(d: Column) -> Column:
     return F.when(d * F.lit(0.0) == F.lit(0.0), d)
 
 
+def _cast_number(c: Column) -> Column:
+    """The cast value, or null for hexadecimal text."""
+    return F.when(~c.contains("x") & ~c.contains("X"), c.try_cast("double"))
+
+
 def parse_number(c: Column) -> Column:
     """The double value of a number, or null when the text is not a number.
 
     For a few values this is fine as is. On large inputs prefer
     ``with_numbers``, which reads each text once per row.
     """
-    return _finite(F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
+    return _finite(_cast_number(c))
 
 
 def with_numbers(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add one parsed-number column per ``{new_column: text_column}`` pair.
 
-    The regular expression and the cast run once per value in their own
-    projection; the finiteness test reads that result twice, so Catalyst keeps
-    the projection instead of inlining (and repeating) it downstream.
+    The cast runs once per value in its own projection; the finiteness test
+    reads that result twice, so Catalyst keeps the projection instead of
+    inlining (and repeating) it downstream.
     """
-    raw = {f"__num_{new}": F.regexp_extract(F.col(src), NUMBER_PATTERN, 1).try_cast("double")
-           for new, src in columns.items()}
+    raw = {f"__num_{new}": _cast_number(F.col(src)) for new, src in columns.items()}
     out = df.withColumns(raw).withColumns({new: _finite(F.col(f"__num_{new}")) for new in columns})
     return out.drop(*raw)
 
