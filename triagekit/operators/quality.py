@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagekit.functions import ADMITTED, DISCHARGED, live_flag, strip_ws, with_numbers
+from triagekit.functions import ADMITTED, DISCHARGED, strip_ws, with_numbers
 from triagekit.schema import RECORD_COLUMNS
 
 PROFILED_FIELDS = ["patient_id", "admin_date", "age_raw", "wait_raw", "flag_raw", "dept_raw"]
@@ -22,23 +22,23 @@ def data_quality_profile(archive: DataFrame, fields=None) -> DataFrame:
     blank is a non-null value that is empty or only white space. bad counts,
     for the measures, non-blank values that are not numbers and, for the flag,
     non-blank values that are neither 'true' nor 'false' once stripped and
-    lower-cased; it is null for the other fields. One pass over the data.
+    lower-cased; it is null for the other fields. One pass over the data; each
+    field is stripped once, in its own projection.
     """
     fields = list(fields or PROFILED_FIELDS)
+    parsed = with_numbers(archive.select(*fields), {f"__num_{f}": f for f in fields if f in NUMERIC_FIELDS})
+    stripped = parsed.withColumns({f"__s_{f}": strip_ws(F.col(f)) for f in fields})
     aggs = [F.count(F.lit(1)).alias("rows")]
     for f in fields:
-        c = F.col(f)
-        blank = c.isNotNull() & (strip_ws(c) == F.lit(""))
+        c, s = F.col(f), F.col(f"__s_{f}")
         aggs.append(_count_if(c.isNull()).alias(f"{f}__null"))
-        aggs.append(_count_if(blank).alias(f"{f}__blank"))
-        nonblank = c.isNotNull() & (strip_ws(c) != F.lit(""))
+        aggs.append(_count_if(s == F.lit("")).alias(f"{f}__blank"))
+        nonblank = s != F.lit("")
         if f in NUMERIC_FIELDS:
             aggs.append(_count_if(nonblank & F.col(f"__num_{f}").isNull()).alias(f"{f}__bad"))
         elif f == "flag_raw":
-            flag = live_flag(c)
-            aggs.append(_count_if(nonblank & ~flag.isin(ADMITTED, DISCHARGED)).alias(f"{f}__bad"))
-    parsed = with_numbers(archive, {f"__num_{f}": f for f in fields if f in NUMERIC_FIELDS})
-    totals = parsed.agg(*aggs)
+            aggs.append(_count_if(nonblank & ~F.lower(s).isin(ADMITTED, DISCHARGED)).alias(f"{f}__bad"))
+    totals = stripped.agg(*aggs)
     rows = []
     for f in fields:
         bad = F.col(f"{f}__bad").cast("bigint") if f in NUMERIC_FIELDS or f == "flag_raw" else F.lit(None).cast("bigint")
@@ -49,8 +49,6 @@ def data_quality_profile(archive: DataFrame, fields=None) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
-
-
 def replayed_records(archive: DataFrame, fields=None) -> DataFrame:
     """Groups of archived rows with identical record content (all record
     fields equal, nulls equal), stored more than once: the replays a consumer
