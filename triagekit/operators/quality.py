@@ -87,7 +87,10 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     prev = cur.select(F.col("kafka_partition").alias("p_partition"),
                            (F.col("kafka_offset") + F.lit(1)).alias("p_next"),
                            F.col("value").alias("p_value"))
-    joined = cur.join(prev, (cur.kafka_partition == prev.p_partition) & (cur.kafka_offset == prev.p_next))
+    # A sort-merge join: both sides are as large as the topic, so neither is
+    # broadcast on an estimate.
+    joined = cur.join(prev.hint("merge"), (cur.kafka_partition == prev.p_partition)
+                      & (cur.kafka_offset == prev.p_next))
     return joined.where(F.col("value").eqNullSafe(F.col("p_value"))).select(
         "kafka_partition", "kafka_offset", "kafka_ts",
         (F.col("kafka_offset") - F.lit(1)).alias("previous_offset"), "value")
