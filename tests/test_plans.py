@@ -48,3 +48,24 @@ def test_trends_have_one_shuffle_each(spark, sf001):
         plan = _plan(df)
         assert plan.count("Exchange hashpartitioning") == 1, plan
         assert "PythonUDF" not in plan
+
+
+def test_aggregates_combine_before_every_shuffle(spark, sf001):
+    """Each exchange of the grouped jobs carries partial aggregates, so a key
+    holding a large share of the rows is reduced in every task first."""
+    from triagekit.operators import quality as Q
+    from triagekit.streaming.counters import live_counter_aggregate
+
+    archive = read_table(spark, sf001, "er_archive")
+    jobs = [K.hourly_kpi_trend(archive), K.department_hourly_trend(archive), K.replay_free_hourly_trend(archive),
+            K.department_wait_profile(archive), live_counter_aggregate(archive), Q.replayed_records(archive),
+            K.last_hour_report(archive, dt.datetime(2026, 2, 20, tzinfo=dt.timezone.utc))]
+    for df in jobs:
+        lines = _plan(df).splitlines()
+        exchanges = 0
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line:
+                exchanges += 1
+                below = lines[i + 1] if i + 1 < len(lines) else ""
+                assert "partial_" in below or "functions=[])" in below, (line, below)
+        assert exchanges >= 1
