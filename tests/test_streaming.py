@@ -45,6 +45,7 @@ def test_hourly_stream_restart_and_late_rows(spark, tmp_path):
     assert run() == {10: 2, 11: 2}  # the late 10:20 row is archived but not counted
     late = spark.read.parquet(os.path.join(audit, "late")).collect()
     assert [r.doc_id for r in late] == ["r3_0"]
+    assert late[0].window_start.hour == 10 and late[0].watermark.hour == 11
     assert spark.read.parquet(src).count() == 6
 
 

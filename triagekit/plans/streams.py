@@ -201,7 +201,7 @@ def late_rows_dropped(spark: SparkSession, data_dir: str, delay: str = "10 minut
     TR.late_row_audit(_archive_stream(spark, data_dir), out, os.path.join(work, "checkpoint"),
                       delay).awaitTermination()
     late = spark.read.parquet(os.path.join(out, "late"))
-    return late.select("doc_id", "stored_at", "watermark", "batch_id")
+    return late.select("doc_id", "stored_at", "window_start", "watermark", "batch_id")
 
 
 def rolling_hour_report(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:

@@ -110,6 +110,7 @@ def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "
             late = rows.where(end_us <= watermark_us).withColumn("watermark", F.timestamp_micros(watermark_us))
         else:
             late = rows.where(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp"))
+        late = late.withColumn("window_start", hour_start(F.col("stored_at")))
         late.write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
         top = rows.agg(F.max(F.unix_micros(F.col("stored_at"))).alias("max_us"))
         top.write.mode("overwrite").parquet(f"{base}/progress/batch_id={batch_id}")
