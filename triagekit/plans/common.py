@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to point a file stream for a table: (folder, file-name filter).
+
+    A table stored as one Parquet file is streamed from the data folder with a
+    filter on its file name; a table stored as a folder of files is streamed
+    from that folder. Spark's own listing tells the two apart.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
+        return data_dir, os.path.basename(path)
+    return path, None
+
+
 def latest_time(df: DataFrame, column: str):
     """The latest value of a timestamp column as a UTC datetime (None when empty).
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.operators.kpis import last_hour_report as _report
-from triagekit.plans.common import latest_time, read_table, run_dir, table_path
+from triagekit.plans.common import latest_time, read_table, run_dir, stream_source, table_path
 from triagekit.schema import ARCHIVE_SCHEMA, RECORD_COLUMNS
 from triagekit.sources import archive as A
 from triagekit.sources import csv_intake as CSV
@@ -27,11 +27,13 @@ from triagekit.timeutil import to_utc_datetime
 
 
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.archive_stream(spark, data_dir, ARCHIVE_SCHEMA, path_glob="er_archive.parquet")
+    folder, glob = stream_source(spark, data_dir, "er_archive")
+    return A.archive_stream(spark, folder, ARCHIVE_SCHEMA, path_glob=glob)
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TP.topic_subscribe(spark, data_dir, path_glob="er_messages.parquet")
+    folder, glob = stream_source(spark, data_dir, "er_messages")
+    return TP.topic_subscribe(spark, folder, path_glob=glob)
 
 
 # ---- CSV intake ---------------------------------------------------------------
