@@ -71,11 +71,16 @@ def work_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a client session without a local SparkContext
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     local = tempfile.mkdtemp(prefix="triagekit-")
+    if sc is None:
+        return local
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
