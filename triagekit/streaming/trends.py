@@ -88,21 +88,27 @@ def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "
     A row is dropped when its hour has already closed, i.e. its hour's end is
     at or before the watermark in force for its micro-batch: the largest
     stored_at of all earlier micro-batches minus ``delay``. Each micro-batch
-    writes its late rows and its largest stored_at under its batch id, so a
-    retried batch rewrites the same rows.
+    writes its late rows and the running largest stored_at under its batch id
+    (so a retried batch rewrites the same rows), and reads only the previous
+    batch's running value, so the cost per batch does not grow with the
+    stream's age.
     """
     delay_us = int(parse_interval(delay).total_seconds() * 1_000_000)
     base = out.rstrip("/")
 
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def previous_max(spark, batch_id: int):
+        if batch_id == 0:
+            return None
         try:
-            seen = (spark.read.parquet(f"{base}/progress").where(F.col("batch_id") < batch_id)
-                    .agg(F.max("max_us")).first()[0])
+            return spark.read.parquet(f"{base}/progress/batch_id={batch_id - 1}").first()[0]
         except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            seen = None
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = previous_max(spark, batch_id)
         rows = batch.where(F.col("stored_at").isNotNull())
         if seen is not None:
             watermark_us = F.lit(seen - delay_us)
@@ -112,8 +118,8 @@ def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "
             late = rows.where(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp"))
         late = late.withColumn("window_start", hour_start(F.col("stored_at")))
         late.write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
-        top = rows.agg(F.max(F.unix_micros(F.col("stored_at"))).alias("max_us"))
-        top.write.mode("overwrite").parquet(f"{base}/progress/batch_id={batch_id}")
+        running = F.greatest(F.max(F.unix_micros(F.col("stored_at"))), F.lit(seen).cast("bigint"))
+        rows.agg(running.alias("max_us")).write.mode("overwrite").parquet(f"{base}/progress/batch_id={batch_id}")
 
     return (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(audit)
             .trigger(**(trigger or {"availableNow": True})).start())
