@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from triagekit.plans import dashboard, reports, streams
@@ -17,6 +18,16 @@ from triagekit.plans import dashboard, reports, streams
 MODULES = (reports, dashboard, streams)
 
 
+def _value(text: str):
+    """A parameter value: a JSON list or object when it parses as one, else the text."""
+    if text[:1] in "[{":
+        try:
+            return json.loads(text)
+        except ValueError:
+            return text
+    return text
+
+
 def jobs() -> dict:
     """Every job: a public function of (spark, data_dir, ...) in the plans modules."""
     out = {}
@@ -49,7 +60,7 @@ def main(argv=None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder")
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     from triagekit.session import get_session
     spark = get_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
     result = registry[args.job](spark, args.data_dir, **params)
