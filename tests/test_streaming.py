@@ -212,3 +212,25 @@ def test_consumer_runs_continuously(spark, sf001, tmp_path):
     finally:
         for q in started["queries"]:
             q.stop()
+
+
+def test_published_counters_feed_the_dashboard(spark, sf001, tmp_path):
+    from triagekit.operators import counters as CT
+    from triagekit.sources.counter_store import store_as_dump
+
+    archive = read_table(spark, sf001, "er_archive")
+    src = str(tmp_path / "src")
+    parts = archive.randomSplit([0.5, 0.5], seed=5)
+    parts[0].write.parquet(os.path.join(src, "a"))
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    SC.counter_publish(A.archive_stream(spark, os.path.join(src, "*")), store, ckpt).awaitTermination()
+    parts[1].write.parquet(os.path.join(src, "b"))
+    SC.counter_publish(A.archive_stream(spark, os.path.join(src, "*")), store, ckpt).awaitTermination()
+    dump = store_as_dump(spark, store)
+    live = CT.live_kpis(CT.counter_snapshot(dump)).first()
+    batch = K.live_kpis_from_archive(archive).first()
+    assert (live.total_patients, live.admitted_count, live.discharged_count) == (
+        batch.total_patients, batch.admitted_count, batch.discharged_count)
+    assert abs(live.avg_wait - batch.avg_wait) < 1e-9 and abs(live.avg_age - batch.avg_age) < 1e-9
+    history = CT.counter_kpi_history(store_as_dump(spark, store, latest_only=False)).collect()
+    assert len(history) == 2 and max(r.total_patients for r in history) == batch.total_patients

@@ -47,4 +47,26 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema=None) -> DataFra
     return reader.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/batch_id={batch}")
 
 
-__all__ = ["write_snapshot", "latest_batch", "read_latest_snapshot"]
+def store_as_dump(spark: SparkSession, path: str, latest_only: bool = True) -> DataFrame:
+    """The published store in the counter-dump layout (taken_at, counter_name,
+    field, value as text), so the dashboard readers work on it directly.
+
+    ``taken_at`` is the commit time of the snapshot's batch. By default only the
+    latest committed snapshot is returned; with ``latest_only=False`` every
+    committed one is (one dump per batch).
+    """
+    base = path.rstrip("/")
+    commits = (spark.read.parquet(f"{base}/{COMMITS}").groupBy("batch_id")
+               .agg(F.min("committed_at").alias("taken_at")))
+    if latest_only:
+        batch = latest_batch(spark, path)
+        snaps = spark.read.parquet(f"{base}/{SNAPSHOTS}/batch_id={batch}").withColumn(
+            "batch_id", F.lit(batch).cast("bigint"))
+    else:
+        snaps = spark.read.parquet(f"{base}/{SNAPSHOTS}")
+    joined = snaps.join(commits, "batch_id")
+    return joined.select("taken_at", F.col("name").alias("counter_name"), "field",
+                         F.col("value").cast("string").alias("value"))
+
+
+__all__ = ["write_snapshot", "latest_batch", "read_latest_snapshot", "store_as_dump"]
