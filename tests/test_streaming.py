@@ -234,3 +234,15 @@ def test_published_counters_feed_the_dashboard(spark, sf001, tmp_path):
     assert abs(live.avg_wait - batch.avg_wait) < 1e-9 and abs(live.avg_age - batch.avg_age) < 1e-9
     history = CT.counter_kpi_history(store_as_dump(spark, store, latest_only=False)).collect()
     assert len(history) == 2 and max(r.total_patients for r in history) == batch.total_patients
+
+
+def test_archive_append_files_per_date(spark, sf001, tmp_path):
+    archive = read_table(spark, sf001, "er_archive")
+    target = str(tmp_path / "archive")
+    A.archive_append(archive, target, files_per_date=2)
+    back = A.read_archive_folder(spark, target)
+    assert back.count() == archive.count()
+    day_dirs = [d for d in os.listdir(target) if d.startswith("stored_date=")]
+    for d in day_dirs:
+        files = [f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2, (d, files)

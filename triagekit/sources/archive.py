@@ -30,16 +30,25 @@ def archive_stream(spark: SparkSession, path: str, schema=ARCHIVE_SCHEMA, path_g
     return reader.parquet(path)
 
 
-def archive_append(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+def archive_append(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None,
+                   files_per_date: int | None = None):
     """Append stamped records to the archive, partitioned by ``stored_date``.
 
     No upsert and no dedup: appending the same rows twice stores them twice,
     and rows already in the folder are never rewritten. A batch DataFrame is
     written at once; a streaming one starts a checkpointed query, which is
     returned.
+
+    ``files_per_date`` (batch only) shuffles the rows by date and a hash salt
+    first, so a backfill over many days writes about that many files per day
+    instead of one per task and day, and a day holding most of the rows is
+    still spread over that many tasks.
     """
     if "stored_date" not in df.columns:
         df = with_stored_date(df)
+    if files_per_date and not df.isStreaming:
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_date))
+        df = df.repartition(F.col("stored_date"), salt)
     if df.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming append needs a checkpoint location")
