@@ -69,3 +69,18 @@ def test_aggregates_combine_before_every_shuffle(spark, sf001):
                 below = lines[i + 1] if i + 1 < len(lines) else ""
                 assert "partial_" in below or "functions=[])" in below, (line, below)
         assert exchanges >= 1
+
+
+def test_report_paths_stay_in_whole_stage_codegen(spark, sf001):
+    archive = read_table(spark, sf001, "er_archive")
+    as_of = dt.datetime(2026, 2, 20, 12, tzinfo=dt.timezone.utc)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (K.hourly_kpi_trend(archive), K.last_hour_report(archive, as_of), K.daily_kpi_summary(archive)):
+            for line in _plan(df).splitlines():
+                node = line.strip().lstrip("+- :").strip()
+                if node.startswith(("Project", "HashAggregate", "Filter", "*(")) or "Project [" in line:
+                    assert "*(" in line, line
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
