@@ -10,6 +10,10 @@ bad age, good wait            age 0.0, wait kept         both 0.0 (row still cou
 blank department              '' (stays blank)           'Unknown'
 tab-padded text               not trimmed                stripped
 ============================  =========================  ===========================
+
+These are column expressions for use anywhere. On large inputs the operators
+use ``operators.cleaning.with_clean_fields``, which applies the same rules but
+reads each measure's text once per row in its own projection.
 """
 
 from __future__ import annotations
