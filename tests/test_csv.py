@@ -14,7 +14,7 @@ from triagekit.sources import csv_intake as CSV
 # padded header, short and long rows, a quoted cell with a doubled quote, a
 # comma and a line break, blank lines, a repeated header name and a header
 # without the admission date.
-FILE_A = ("﻿ id ,b ,c\r\n1, x ,\r\n2,y\r\n\r\n3,p,q,r,s\r\n"
+FILE_A = ("\ufeff id ,b ,c\r\n1, x ,\r\n2,y\r\n\r\n3,p,q,r,s\r\n"
           '4,"a ""q"", b","l1\r\nl2"\r\n5,"",None\r\n')
 FILE_B = ("Patient Id,Patient Admin Date, Patient Age ,Patient Age,Notes\n"
           "P1,2025-01-01 10:00:00,40,41,\"free, text\"\n"
@@ -29,7 +29,7 @@ def _files(spark):
 
 
 def _brute(content):
-    text = content.lstrip("﻿")
+    text = content.lstrip("\ufeff")
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     return rows[0], rows[1:]
 
@@ -179,3 +179,28 @@ def test_restamp_column_is_utc_text(spark):
         assert restamp_event_time(df, ts).first().admin_date == "2026-03-01 08:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_parallel_split_matches_whole_file_split(spark, sf001, tmp_path):
+    """Files split over many small input splits give the same records as whole-file splitting."""
+    import duckdb
+    from triagekit.sources.csv_lines import csv_records_parallel
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    path = os.path.join(sf001, "intake_files.parquet")
+    contents = duckdb.connect().execute(f"SELECT file_name, content FROM read_parquet('{path}')").fetchall()
+    files = [("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C)] + contents
+    for name, content in files:
+        with open(drop / name, "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits per file
+    try:
+        got = {(r.file_name, r.record_no): (list(r.header), list(r.cells))
+               for r in csv_records_parallel(spark, str(drop)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {(r.file_name, r.record_no): (list(r.header), list(r.cells))
+            for r in CSV.csv_records(spark.createDataFrame(files, "file_name string, content string")).collect()}
+    assert got == want

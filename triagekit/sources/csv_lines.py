@@ -1,0 +1,92 @@
+"""Splitting very large CSV files in parallel.
+
+``csv_records`` reads each file whole in one task, like Spark's multi-line CSV
+reader. When one file may hold a large share of all rows, this module splits
+it across tasks instead. The files are read as lines through Spark's splittable
+text source; a line break inside a quoted cell is found from the running count
+of quote characters (a record ends where that count is even), computed as a
+prefix sum inside each input split and carried across splits by small per-file
+totals. Lines are then regrouped into records, and each record is split into
+cells in the tasks. Every step is partitioned by input split or by record, so
+no task holds more than one split's lines.
+"""
+
+from __future__ import annotations
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from triagekit.sources import csv_split
+
+cloudpickle.register_pickle_by_value(csv_split)
+
+BOM = "\ufeff"  # byte-order mark
+
+_CELLS_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("rec", T.LongType()),
+    T.StructField("no", T.LongType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+])
+
+
+def _prefix_before(df: DataFrame, flag: str, name: str) -> DataFrame:
+    """Add ``name``: how many rows of the same file before this one have ``flag`` = 1.
+
+    Inside a split it is a running sum over the split's lines; across splits
+    the split totals are summed, one row per split.
+    """
+    in_split = Window.partitionBy("file_name", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn(f"{name}_in", F.coalesce(F.sum(flag).over(in_split), F.lit(0)))
+    totals = df.groupBy("file_name", "block").agg(F.sum(flag).alias("total"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("file_name", "block",
+                            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias(f"{name}_carry"))
+    return (local.join(carried, ["file_name", "block"])
+            .withColumn(name, F.col(f"{name}_in") + F.col(f"{name}_carry"))
+            .drop(f"{name}_in", f"{name}_carry"))
+
+
+def csv_records_parallel(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Records of the CSV files under ``path`` (the rows ``csv_records`` gives:
+    file_name, record_no, header, cells), with each file split over as many
+    tasks as its size needs.
+
+    Line ends are LF or CRLF. Blank lines outside quoted cells are skipped;
+    the first record of each file is its header.
+    """
+    lines = (spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("seq"),
+                     F.col("value").alias("line")))
+    quotes: Column = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    lines = lines.withColumn("q", quotes.cast("long"))
+    # Quote characters before the end of each line, counted from the file start.
+    lines = _prefix_before(lines, "q", "q_before")
+    lines = lines.withColumn("q_after", F.col("q_before") + F.col("q"))
+    even_before = (F.col("q_before") % 2) == 0
+    ends = (F.col("q_after") % 2) == 0
+    blank = even_before & F.col("line").isin("", "\r")
+    lines = lines.withColumn("ends", ends.cast("long")).withColumn("kept_end", (ends & ~blank).cast("long"))
+    # rec groups the lines of one record; no numbers the non-blank records.
+    lines = _prefix_before(lines, "ends", "rec")
+    lines = _prefix_before(lines, "kept_end", "no")
+    lines = lines.where(~blank)
+    records = lines.groupBy("file_name", "rec", "no").agg(
+        F.sort_array(F.collect_list(F.struct("block", "seq", "line"))).alias("parts"))
+    text = F.concat_ws("\n", F.transform("parts", lambda p: p["line"]))
+    text = F.regexp_replace(text, "\r$", "")  # the CR of a CRLF line end
+    text = F.when(F.col("no") == 0, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
+    cells = (records.select("file_name", "rec", "no", text.alias("text"))
+             .mapInPandas(csv_split.split_records, _CELLS_SCHEMA))
+    headers = cells.where(F.col("no") == 0).select("file_name", F.col("cells").alias("header"))
+    # Joined on the file name: adaptive execution splits a file holding many records.
+    body = cells.where(F.col("no") > 0)
+    return body.join(headers, "file_name").select(
+        "file_name", F.col("no").cast("long").alias("record_no"), "header", "cells")
+
+
+__all__ = ["csv_records_parallel"]
