@@ -31,6 +31,7 @@ def test_replays_grouped_with_first_copy(spark):
 
 
 def test_producer_retries(spark):
+    # Messages made up for the test.
     rows = [("er", 0, 0, t(0), 0, None, b"a"), ("er", 0, 1, t(1), 0, None, b"a"),
             ("er", 0, 2, t(2), 0, None, b"b"), ("er", 0, 3, t(3), 0, None, None),
             ("er", 0, 4, t(4), 0, None, None), ("er", 1, 0, t(5), 0, None, b"b"),
@@ -41,6 +42,7 @@ def test_producer_retries(spark):
 
 
 def test_department_wait_profile(spark):
+    # Records made up for the test.
     rows = [("1", "P", None, None, "40", "30", "True", "Cardiology", None, t(0)),
             ("2", "P", None, None, "abc", "50", "True", " Cardiology ", None, t(1)),
             ("3", "P", None, None, "", "", "True", None, None, t(2))]

@@ -113,6 +113,7 @@ def test_rolling_stream_equals_batch(spark, sf001, tmp_path):
 
 
 def test_streaming_archive_append(spark, tmp_path):
+    # One message made up for the test.
     src = str(tmp_path / "in")
     spark.createDataFrame([("m", 0, 1, None, 0, None, b'{"Patient Id":"P"}')], MESSAGE_SCHEMA).write.parquet(src)
     stream = IN.decode_and_stamp(spark.readStream.schema(MESSAGE_SCHEMA).parquet(src))
