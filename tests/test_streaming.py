@@ -247,3 +247,27 @@ def test_archive_append_files_per_date(spark, sf001, tmp_path):
     for d in day_dirs:
         files = [f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2, (d, files)
+
+
+def test_rolling_stream_over_several_batches_matches_batch(spark, sf001, tmp_path):
+    archive = read_table(spark, sf001, "er_archive").where(F.col("stored_at").isNotNull())
+    bounds = archive.selectExpr(
+        "percentile_approx(unix_micros(stored_at), array(0.25, 0.5, 0.75))").first()[0]
+    edges = [None, *bounds, None]
+    src = tmp_path / "landing"
+    for i in range(4):
+        part = archive
+        if edges[i] is not None:
+            part = part.where(F.unix_micros("stored_at") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.unix_micros("stored_at") < edges[i + 1])
+        part.coalesce(1).write.parquet(str(src / f"part{i}"))
+    stream = A.archive_stream(spark, str(src / "*"), max_files_per_trigger=1)
+    out = str(tmp_path / "minutes")
+    TR.run_minute_partials(stream, out, str(tmp_path / "ckpt")).awaitTermination()
+    streamed = sorted(tuple(r) for r in TR.rolling_report_from_stream(spark, out).collect())
+    batch = sorted(tuple(r) for r in K.rolling_hour_report(archive).collect())
+    assert len(streamed) == len(batch)
+    for a, b in zip(streamed, batch):
+        assert a[:5] == b[:5] and a[7:] == b[7:]
+        assert abs(a[5] - b[5]) < 1e-9 and abs(a[6] - b[6]) < 1e-9
