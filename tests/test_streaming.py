@@ -271,3 +271,21 @@ def test_rolling_stream_over_several_batches_matches_batch(spark, sf001, tmp_pat
     for a, b in zip(streamed, batch):
         assert a[:5] == b[:5] and a[7:] == b[7:]
         assert abs(a[5] - b[5]) < 1e-9 and abs(a[6] - b[6]) < 1e-9
+
+
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    from triagekit.__main__ import jobs
+    from triagekit.plans.common import TABLE_SCHEMAS
+
+    data = tmp_path / "empty"
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(str(data / f"{name}.parquet"))
+    for name, job in sorted(jobs().items()):
+        result = job(spark, str(data))
+        rows = result.collect()
+        if name == "last_hour_report":
+            assert len(rows) == 1 and rows[0].total_arrivals == 0 and rows[0].has_data is False
+        if name in ("live_department_table", "last_hour_department_table", "zero_fill_departments"):
+            assert [r.patients for r in rows] == [0, 0, 0, 0], name
+        if name == "arrival_frequency_by_hour_of_day":
+            assert len(rows) == 24 and all(r.arrivals == 0 and r.mean_per_day == 0.0 for r in rows)

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagekit.operators.kpis import last_hour_report as _report
 from triagekit.plans.common import latest_time, read_table, run_dir, stream_source, table_path
@@ -26,6 +27,26 @@ from triagekit.streaming import trends as TR
 from triagekit.timeutil import to_utc_datetime
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+    T.StructField("kafka_ts", T.TimestampType()), T.StructField("value", T.BinaryType()),
+])
+HOURS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("arrivals", T.LongType()),
+])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A written folder read with its schema; empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = stream_source(spark, data_dir, "er_archive")
     return A.archive_stream(spark, folder, ARCHIVE_SCHEMA, path_glob=glob)
@@ -90,7 +111,7 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(work, "messages")
     (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(work, "checkpoint"))
      .trigger(availableNow=True).start(out).awaitTermination())
-    return spark.read.parquet(out)
+    return _read_or_empty(spark, out, QUARANTINE_SCHEMA)
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +129,7 @@ def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                                       os.path.join(work, "checkpoints"), os.path.join(work, "quarantine"))
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(os.path.join(work, "quarantine"))
+    return _read_or_empty(spark, os.path.join(work, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def topic_ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +180,10 @@ def _run_complete(spark: SparkSession, agg: DataFrame, job: str) -> DataFrame:
     work = run_dir(spark, job)
     store = os.path.join(work, "result")
     SC.publish_complete(agg, store, os.path.join(work, "checkpoint")).awaitTermination()
-    return read_latest_snapshot(spark, store)
+    snap = read_latest_snapshot(spark, store, agg.schema)
+    if snap is None:  # no input at all: no micro-batch ran
+        return spark.createDataFrame([], agg.schema)
+    return snap
 
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +217,7 @@ def hourly_arrival_trend_stream(spark: SparkSession, data_dir: str, delay: str =
     out = os.path.join(work, "hours")
     TR.run_hourly_arrival_stream(_archive_stream(spark, data_dir), out, os.path.join(work, "checkpoint"),
                                  delay).awaitTermination()
-    return spark.read.parquet(out).select("window_start", "window_end", "arrivals")
+    return _read_or_empty(spark, out, HOURS_SCHEMA)
 
 
 def late_rows_dropped(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
@@ -202,7 +226,12 @@ def late_rows_dropped(spark: SparkSession, data_dir: str, delay: str = "10 minut
     out = os.path.join(work, "audit")
     TR.late_row_audit(_archive_stream(spark, data_dir), out, os.path.join(work, "checkpoint"),
                       delay).awaitTermination()
-    late = spark.read.parquet(os.path.join(out, "late"))
+    late_schema = T.StructType([
+        T.StructField("doc_id", T.StringType()), T.StructField("stored_at", T.TimestampType()),
+        T.StructField("window_start", T.TimestampType()), T.StructField("watermark", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+    ])
+    late = _read_or_empty(spark, os.path.join(out, "late"), late_schema)
     return late.select("doc_id", "stored_at", "window_start", "watermark", "batch_id")
 
 
@@ -210,9 +239,10 @@ def rolling_hour_report(spark: SparkSession, data_dir: str, delay: str = "10 min
     """One-hour windows sliding by one minute, from a stream of minute partials."""
     work = run_dir(spark, "rolling_hour_report")
     out = os.path.join(work, "minutes")
-    TR.run_minute_partials(_archive_stream(spark, data_dir), out, os.path.join(work, "checkpoint"),
-                           delay).awaitTermination()
-    return TR.rolling_report_from_stream(spark, out)
+    stream = _archive_stream(spark, data_dir)
+    TR.run_minute_partials(stream, out, os.path.join(work, "checkpoint"), delay).awaitTermination()
+    partial_schema = TR.minute_partial_stream(stream, delay).schema.add("batch_id", T.LongType())
+    return TR.rolling_from_partials(TR.latest_minutes(_read_or_empty(spark, out, partial_schema)))
 
 
 # ---- end to end ------------------------------------------------------------------

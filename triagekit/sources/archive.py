@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagekit.operators.cleaning import with_stored_date
 from triagekit.schema import ARCHIVE_SCHEMA
@@ -60,9 +61,11 @@ def archive_append(df: DataFrame, path: str, checkpoint: str | None = None, trig
     return None
 
 
-def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive folder written by archive_append (with its stored_date partitions)."""
-    return spark.read.parquet(path).withColumn("stored_date", F.col("stored_date").cast("date"))
+def read_archive_folder(spark: SparkSession, path: str, schema=ARCHIVE_SCHEMA) -> DataFrame:
+    """Read an archive folder written by archive_append, with its declared
+    schema and the stored_date partition column (also when it is empty)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("stored_date", T.DateType())])
+    return spark.read.schema(full).parquet(path)
 
 
 __all__ = ["archive_scan", "archive_stream", "archive_append", "read_archive_folder"]

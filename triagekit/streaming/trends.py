@@ -68,14 +68,18 @@ def run_minute_partials(records: DataFrame, out: str, checkpoint: str, delay: st
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_minute_partials(spark: SparkSession, out: str) -> DataFrame:
-    """The latest value of every minute written by run_minute_partials."""
-    rows = spark.read.parquet(out)
+def latest_minutes(rows: DataFrame) -> DataFrame:
+    """The latest value of every minute among rows written by run_minute_partials."""
     cols = [c for c in rows.columns if c not in ("minute", "batch_id")]
     latest = rows.groupBy("minute").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("p"))
     return latest.select("minute", *[F.col("p")[c].alias(c) for c in cols])
 
 
+def read_minute_partials(spark: SparkSession, out: str) -> DataFrame:
+    """The latest value of every minute written by run_minute_partials."""
+    return latest_minutes(spark.read.parquet(out))
+
+
 def rolling_report_from_stream(spark: SparkSession, out: str, targets=None) -> DataFrame:
     """One-hour windows sliding by one minute, from the streamed minute partials."""
     return rolling_from_partials(read_minute_partials(spark, out), 60, targets)
@@ -127,5 +131,5 @@ def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "
 
 __all__ = [
     "hourly_arrival_stream", "run_hourly_arrival_stream", "minute_partial_stream", "run_minute_partials",
-    "read_minute_partials", "rolling_report_from_stream", "late_row_audit",
+    "latest_minutes", "read_minute_partials", "rolling_report_from_stream", "late_row_audit",
 ]
