@@ -166,3 +166,16 @@ def test_normalize_column_names(spark):
     out = C.normalize_column_names(df)
     assert out.columns == ["id", "b", "c"]
     assert tuple(out.first()) == ("3", "2", "4")
+
+
+def test_rolling_slides_match_spark_windows(spark, sf001):
+    from triagekit.plans.common import read_table
+    archive = read_table(spark, sf001, "er_archive").where(F.col("stored_at") < F.lit("2026-02-04").cast("timestamp"))
+    for length, slide in ((60, 5), (30, 7), (15, 15)):
+        fast = sorted((r.window_start, r.total_arrivals, r.admitted, r.orthopedics)
+                      for r in K.rolling_hour_report(archive, length_minutes=length, slide_minutes=slide).collect())
+        direct = (C.with_clean_fields(archive.where(F.col("stored_at").isNotNull()), "window")
+                  .groupBy(F.window("stored_at", f"{length} minutes", f"{slide} minutes"))
+                  .agg(*[c.alias(k) for k, c in K.kpi_parts().items()]))
+        want = sorted((r.window.start, r.total_arrivals, r.admitted, r.orthopedics) for r in direct.collect())
+        assert fast == want, (length, slide)

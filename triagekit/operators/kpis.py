@@ -295,7 +295,8 @@ def minute_partials(archive: DataFrame, rules: str = WINDOW, targets=None) -> Da
     return keyed.groupBy("minute").agg(*[c.alias(k) for k, c in parts.items()])
 
 
-def rolling_from_partials(partials: DataFrame, length_minutes: int = 60, targets=None) -> DataFrame:
+def rolling_from_partials(partials: DataFrame, length_minutes: int = 60, targets=None,
+                          slide_minutes: int = 1) -> DataFrame:
     """Sliding windows (length_minutes long, sliding by one minute) from minute partials.
 
     Each minute's partial is added to the ``length_minutes`` windows that
@@ -307,7 +308,13 @@ def rolling_from_partials(partials: DataFrame, length_minutes: int = 60, targets
     targets = list(targets or TARGET_DEPARTMENTS)
     part_cols = ["total_arrivals", "admitted", "discharged", "wait_sum", "age_sum"] + [_target_alias(t) for t in targets]
     m = F.unix_micros(F.col("minute"))
-    starts = F.sequence(m - F.lit((length_minutes - 1) * MICROS_PER_MINUTE), m, F.lit(MICROS_PER_MINUTE))
+    slide = slide_minutes * MICROS_PER_MINUTE
+    # Window starts are the multiples of the slide in (m - length, m].
+    lo = m - F.lit((length_minutes - 1) * MICROS_PER_MINUTE)
+    first = lo + F.pmod(-lo, F.lit(slide))
+    last = m - F.pmod(m, F.lit(slide))
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide))).otherwise(
+        F.array().cast("array<bigint>"))
     # Regroup the minute rows by hour first (at most 60 rows per hour, so no
     # key is hot): each task then holds whole hours of contiguous minutes, and
     # the partial sums before the final shuffle combine their shared starts.
@@ -322,9 +329,11 @@ def rolling_from_partials(partials: DataFrame, length_minutes: int = 60, targets
     )
 
 
-def rolling_hour_report(archive: DataFrame, targets=None) -> DataFrame:
-    """The last-hour KPIs for every one-hour window sliding by one minute."""
-    return rolling_from_partials(minute_partials(archive, WINDOW, targets), 60, targets)
+def rolling_hour_report(archive: DataFrame, targets=None, length_minutes: int = 60,
+                        slide_minutes: int = 1) -> DataFrame:
+    """The last-hour KPIs for every one-hour window sliding by one minute
+    (other lengths and slides in whole minutes on request)."""
+    return rolling_from_partials(minute_partials(archive, WINDOW, targets), length_minutes, targets, slide_minutes)
 
 
 __all__ = [
