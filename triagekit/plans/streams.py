@@ -235,14 +235,16 @@ def late_rows_dropped(spark: SparkSession, data_dir: str, delay: str = "10 minut
     return late.select("doc_id", "stored_at", "window_start", "watermark", "batch_id")
 
 
-def rolling_hour_report(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
+def rolling_hour_report(spark: SparkSession, data_dir: str, delay: str = "10 minutes",
+                        length_minutes: int = 60, slide_minutes: int = 1) -> DataFrame:
     """One-hour windows sliding by one minute, from a stream of minute partials."""
     work = run_dir(spark, "rolling_hour_report")
     out = os.path.join(work, "minutes")
     stream = _archive_stream(spark, data_dir)
     TR.run_minute_partials(stream, out, os.path.join(work, "checkpoint"), delay).awaitTermination()
     partial_schema = TR.minute_partial_stream(stream, delay).schema.add("batch_id", T.LongType())
-    return TR.rolling_from_partials(TR.latest_minutes(_read_or_empty(spark, out, partial_schema)))
+    partials = TR.latest_minutes(_read_or_empty(spark, out, partial_schema))
+    return TR.rolling_from_partials(partials, int(length_minutes), slide_minutes=int(slide_minutes))
 
 
 # ---- end to end ------------------------------------------------------------------
