@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, packing, quality_rules
+from triagekit.llm import byte_bpe, fingerprints, packing, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,10 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.rule_ledger(_table(spark, folder, "documents")).select(
         F.col("row.doc_id").alias("doc_id"), *quality_rules.MEASURES, "failed_rules",
         base_failed.alias("base_failed"), quality_rules.passes().alias("kept"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        "edited_fingerprint", "near_edited", "near_next", "common_start")

@@ -50,11 +50,17 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of ``values[start:end]`` for every span, from one array of prefix sums."""
+def prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The polynomial hashes of all prefixes, and per position the factor that moves a span to the start."""
     powers, inverse = _powers(max(16, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return sums, inverse
+
+
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of ``values[start:end]`` for every span, from one array of prefix sums."""
+    sums, inverse = prefix_sums(values)
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
@@ -131,6 +137,12 @@ class HashTable:
         return out
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting numbers is faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The positions ``start[0], start[0] + 1, ...`` of all spans, one span after the other."""
     ends = np.cumsum(length)
