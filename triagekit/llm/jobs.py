@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, fingerprints, packing, quality_rules
+from triagekit.llm import byte_bpe, fingerprints, ngram_join, packing, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.compare_with_edits(_table(spark, folder, "documents")).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
         "edited_fingerprint", "near_edited", "near_next", "common_start")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents"))
