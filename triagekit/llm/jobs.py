@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, fingerprints, ngram_join, packing, quality_rules
+from triagekit.llm import byte_bpe, fingerprints, ngram_join, packing, quality_rules, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,9 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages that occur elsewhere, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
