@@ -74,22 +74,23 @@ class Words:
 
     ``data`` holds the texts' UTF-8 bytes; word i is ``data[start[i]:end[i]]``, has the hash
     ``hash[i]`` and belongs to text ``text[i]``. Text t has the words ``first[t]`` to
-    ``first[t + 1]``. A null text has none.
+    ``first[t + 1]`` and, with a line feed after it, the bytes ``begins[t]`` to ``begins[t + 1]``.
+    A null text has none. ``inside`` may name other bytes that words consist of.
     """
 
-    def __init__(self, texts: list[str | None], lower: bool = False):
+    def __init__(self, texts: list[str | None], lower: bool = False, inside: np.ndarray | None = None):
         encoded = [(t or "").encode("utf-8") for t in texts]
         if lower:
             encoded = [t.lower() for t in encoded]
         self.raw = b"\n".join([*encoded, b""])
         self.data = np.frombuffer(self.raw, np.uint8)
-        space = (self.data == 32) | ((self.data >= 9) & (self.data <= 13))
+        space = (self.data == 32) | ((self.data >= 9) & (self.data <= 13)) if inside is None else ~inside[self.data]
         edge = np.flatnonzero(space[1:] != space[:-1]) + 1
         if len(space) and not space[0]:
             edge = np.concatenate([[0], edge])
         self.start, self.end = edge[::2], edge[1::2]
-        begins = np.cumsum([0, *(len(t) + 1 for t in encoded)])
-        self.first = np.searchsorted(self.start, begins)
+        self.begins = np.cumsum([0, *(len(t) + 1 for t in encoded)])
+        self.first = np.searchsorted(self.start, self.begins)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
         self.hash = span_hashes(_byte_values()[self.data], self.start, self.end)
 
