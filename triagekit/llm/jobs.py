@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, quality_rules, substring_dedup, toxicity
+from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, quality_rules, substring_dedup, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, folder, "labels"), ~held_out)
     return toxicity.with_toxicity(docs, model, score="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document under the piece vocabulary read as a unigram tokenizer."""
+    pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = [(pieces.id_to_piece(i), pieces.get_score(i)) for i in range(pieces.get_piece_size()) if not pieces.is_control(i) and not pieces.is_unknown(i)]
+    return token_counts.with_token_count(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).select("doc_id", "n_tokens")
+
+
+def page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The WARC metadata and conversion records of every web page."""
+    return warc.derive_records(_table(spark, folder, "pages"), "page_id", "url", "html")
