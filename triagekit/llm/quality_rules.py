@@ -116,7 +116,9 @@ def passes(policy: str = CURRENT_POLICY) -> Column:
 
 def keep_good_documents(docs: DataFrame, text: str = "text", policy: str = CURRENT_POLICY) -> DataFrame:
     """The documents that pass the policy, with the columns they came with."""
-    return rule_ledger(docs, text).where(passes(policy)).select("row.*")
+    # Without the row number, Spark would move the filter below the measurements and repeat them in it.
+    failed = F.when(F.monotonically_increasing_id() >= 0, F.col("failed_rules")).alias("failed_rules")
+    return rule_ledger(docs, text).select("row", failed).where(passes(policy)).select("row.*")
 
 
 def policy_ablation(ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
