@@ -181,26 +181,9 @@ def test_restamp_column_is_utc_text(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-def test_parallel_split_matches_whole_file_split(spark, sf001, tmp_path):
-    """Files split over many small input splits give the same records as whole-file splitting."""
-    import duckdb
-    from triagekit.sources.csv_lines import csv_records_parallel
-
-    drop = tmp_path / "drop"
-    drop.mkdir()
-    path = os.path.join(sf001, "intake_files.parquet")
-    contents = duckdb.connect().execute(f"SELECT file_name, content FROM read_parquet('{path}')").fetchall()
-    files = [("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", FILE_C)] + contents
-    for name, content in files:
-        with open(drop / name, "w", encoding="utf-8", newline="") as fh:
-            fh.write(content)
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits per file
-    try:
-        got = {(r.file_name, r.record_no): (list(r.header), list(r.cells))
-               for r in csv_records_parallel(spark, str(drop)).collect()}
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    want = {(r.file_name, r.record_no): (list(r.header), list(r.cells))
-            for r in CSV.csv_records(spark.createDataFrame(files, "file_name string, content string")).collect()}
-    assert got == want
+def test_stray_quote_in_an_unquoted_cell_keeps_all_records(spark):
+    """A quote inside an unquoted cell is ordinary text (made-up file)."""
+    content = 'Patient Id,Notes\nP1,5" cut\nP2,ok\nP3,6" cut\nP4,ok\n'
+    rows = CSV.csv_records(spark.createDataFrame([("q.csv", content)], "file_name string, content string")).collect()
+    assert sorted((r.record_no, list(r.cells)) for r in rows) == [
+        (1, ["P1", '5" cut']), (2, ["P2", "ok"]), (3, ["P3", '6" cut']), (4, ["P4", "ok"])]

@@ -38,6 +38,18 @@ def _mean(total: Column, n: Column) -> Column:
     return F.coalesce(F.try_divide(total, n.cast("double")), F.lit(0.0))
 
 
+def target_columns(targets) -> dict[str, str]:
+    """The output column of each target department: its name in lower case. A name that only differs
+    in case from an earlier one gets its position; one that a KPI has is an error."""
+    out: dict[str, str] = {}
+    for position, target in enumerate(targets, 1):
+        name = _target_alias(target)
+        if name in ("total_arrivals", "admitted", "discharged", "wait_sum", "age_sum", "avg_wait", "avg_age", "has_data"):
+            raise ValueError(f"The target department {target!r} has the name of a KPI column")
+        out[target] = f"{name}_{position}" if name in out.values() else name
+    return out
+
+
 def kpi_parts(targets=None, prefix: str = "_k_") -> dict[str, Column]:
     """Additive aggregate columns (counts and sums) over the cleaned fields
     that ``with_clean_fields`` added under ``prefix``."""
@@ -50,8 +62,8 @@ def kpi_parts(targets=None, prefix: str = "_k_") -> dict[str, Column]:
         "wait_sum": F.coalesce(F.sum(f"{prefix}wait"), F.lit(0.0)),
         "age_sum": F.coalesce(F.sum(f"{prefix}age"), F.lit(0.0)),
     }
-    for t in targets:
-        parts[_target_alias(t)] = _count_if(dept == F.lit(t))
+    for t, name in target_columns(targets).items():
+        parts[name] = _count_if(dept == F.lit(t))
     return parts
 
 
@@ -65,7 +77,7 @@ def kpi_from_parts(targets=None) -> list[Column]:
         F.col("discharged").cast("bigint").alias("discharged"),
         _mean(F.col("wait_sum"), n).alias("avg_wait"),
         _mean(F.col("age_sum"), n).alias("avg_age"),
-    ] + [F.col(_target_alias(t)).cast("bigint").alias(_target_alias(t)) for t in targets]
+    ] + [F.col(name).cast("bigint").alias(name) for name in target_columns(targets).values()]
 
 
 def kpi_aggregate(df: DataFrame, group_cols=(), rules: str = WINDOW, targets=None) -> DataFrame:
@@ -161,7 +173,7 @@ def rule_set_comparison(window: DataFrame, targets=None) -> DataFrame:
             F.col(f"{prefix}discharged").cast("bigint").alias("discharged"),
             _mean(F.col(f"{prefix}wait_sum"), n).alias("avg_wait"),
             _mean(F.col(f"{prefix}age_sum"), n).alias("avg_age"),
-        ] + [F.col(f"{prefix}{_target_alias(t)}").cast("bigint").alias(_target_alias(t)) for t in targets]
+        ] + [F.col(f"{prefix}{name}").cast("bigint").alias(name) for name in target_columns(targets).values()]
         return F.struct(*fields)
 
     return agg.select(F.inline(F.array(side("w_", WINDOW), side("l_", LIVE))))
@@ -306,7 +318,7 @@ def rolling_from_partials(partials: DataFrame, length_minutes: int = 60, targets
     that the copies mostly combine within their task.
     """
     targets = list(targets or TARGET_DEPARTMENTS)
-    part_cols = ["total_arrivals", "admitted", "discharged", "wait_sum", "age_sum"] + [_target_alias(t) for t in targets]
+    part_cols = ["total_arrivals", "admitted", "discharged", "wait_sum", "age_sum"] + [*target_columns(targets).values()]
     m = F.unix_micros(F.col("minute"))
     slide = slide_minutes * MICROS_PER_MINUTE
     # Window starts are the multiples of the slide in (m - length, m].

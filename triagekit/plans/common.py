@@ -37,8 +37,9 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     from that folder. Spark's own listing tells the two apart.
     """
     path = table_path(data_dir, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
+    row = spark.read.parquet(path).select("_metadata.file_path").first()
+    file = row[0] if row else next(iter(spark.read.parquet(path).inputFiles()), "")
+    if file.rstrip("/").endswith("/" + os.path.basename(path)):
         return data_dir, os.path.basename(path)
     return path, None
 
@@ -78,9 +79,9 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
+    if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="triagekit-")
-    if sc is None:
-        return local
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 

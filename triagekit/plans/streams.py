@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagekit.operators.kpis import last_hour_report as _report
+from triagekit.operators.kpis import minute_partials
 from triagekit.plans.common import latest_time, read_table, run_dir, stream_source, table_path
 from triagekit.schema import ARCHIVE_SCHEMA, RECORD_COLUMNS
 from triagekit.sources import archive as A
@@ -242,8 +243,8 @@ def rolling_hour_report(spark: SparkSession, data_dir: str, delay: str = "10 min
     out = os.path.join(work, "minutes")
     stream = _archive_stream(spark, data_dir)
     TR.run_minute_partials(stream, out, os.path.join(work, "checkpoint"), delay).awaitTermination()
-    partial_schema = TR.minute_partial_stream(stream, delay).schema.add("batch_id", T.LongType())
-    partials = TR.latest_minutes(_read_or_empty(spark, out, partial_schema))
+    partial_schema = minute_partials(stream).schema.add("batch_id", T.LongType())
+    partials = TR.summed_minutes(_read_or_empty(spark, out, partial_schema))
     return TR.rolling_from_partials(partials, int(length_minutes), slide_minutes=int(slide_minutes))
 
 

@@ -9,6 +9,7 @@ of an update.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ COMMITS = "commits"
 def write_snapshot(snapshot: DataFrame, batch_id: int, path: str) -> None:
     """Store a complete snapshot for one batch, then mark the batch committed."""
     base = path.rstrip("/")
-    snapshot.coalesce(1).write.mode("overwrite").parquet(f"{base}/{SNAPSHOTS}/batch_id={batch_id}")
+    snapshot.write.mode("overwrite").parquet(f"{base}/{SNAPSHOTS}/batch_id={batch_id}")
     spark = snapshot.sparkSession
     (spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
                            F.current_timestamp().alias("committed_at"))
@@ -31,8 +32,8 @@ def latest_batch(spark: SparkSession, path: str):
     base = path.rstrip("/")
     try:
         commits = spark.read.parquet(f"{base}/{COMMITS}")
-    except Exception as exc:  # no commit table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as error:  # no commit table yet
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     return commits.agg(F.max("batch_id")).first()[0]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,7 +19,7 @@ BATCH_ROWS = 10_000
 
 
 def _rows(content: str):
-    csv.field_size_limit(1 << 30)
+    csv.field_size_limit(sys.maxsize)
     text = content[1:] if content.startswith(BOM) else content
     return (r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r)
 
@@ -59,13 +60,3 @@ def header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if header is not None:
                 out.append((name, header))
         yield pd.DataFrame(out, columns=["file_name", "header"])
-
-
-def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: one CSV record's text per row to its list of cells."""
-    csv.field_size_limit(1 << 30)
-    for batch in batches:
-        cells = [next(csv.reader(io.StringIO(text, newline=""), strict=False), []) for text in batch["text"]]
-        out = batch.drop(columns=["text"])
-        out["cells"] = cells
-        yield out

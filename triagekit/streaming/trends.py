@@ -2,10 +2,9 @@
 
 * hourly_arrival_stream: closed clock hours, each emitted once (append mode,
   watermark on stored_at).
-* rolling minute partials: the rolling one-hour report keeps only per-minute
-  sums in streaming state (bounded by the watermark); the one-hour windows
-  sliding by one minute are summed from those partials when read, instead of
-  copying every row into sixty windows.
+* rolling minute partials: each micro-batch writes its rows' sums per minute; the
+  one-hour windows sliding by one minute are summed from those when read,
+  instead of copying every row into sixty windows, and late rows still count.
 * late_row_audit: the rows an hourly stream drops as late, for audit.
 """
 
@@ -14,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.operators.cleaning import WINDOW, with_clean_fields
-from triagekit.operators.kpis import kpi_parts, rolling_from_partials
-from triagekit.timeutil import MICROS_PER_HOUR, hour_start, minute_start, parse_interval
+from triagekit.operators.cleaning import WINDOW
+from triagekit.operators.kpis import minute_partials, rolling_from_partials
+from triagekit.timeutil import MICROS_PER_HOUR, hour_start, parse_interval
 
 
 def hourly_arrival_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -33,51 +32,50 @@ def hourly_arrival_stream(records: DataFrame, delay: str = "10 minutes") -> Data
 
 def run_hourly_arrival_stream(records: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
                               trigger: dict | None = None):
-    """Start the hourly stream into a Parquet folder (append mode, exactly once)."""
-    return (hourly_arrival_stream(records, delay).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-            .start(out))
+    """Start the hourly stream into a Parquet folder (append mode, exactly once).
 
+    Late rows are judged by the watermark in force for their own micro-batch, as ``late_row_audit``
+    does. With several stateful steps allowed, Spark would use the one before.
+    """
+    conf, name = records.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return _start_hourly(records, out, checkpoint, delay, trigger)
+    finally:
+        conf.set(name, before)
 
-def minute_partial_stream(records: DataFrame, delay: str = "10 minutes", targets=None) -> DataFrame:
-    """Additive KPI parts per UTC minute, with state bounded by a watermark.
 
-    The grouping key is the minute itself and carries the watermark, so a
-    minute's state is dropped once the newest minute is ``delay`` ahead of it;
-    rows for such a minute that come later are dropped as late.
-    """
-    parts = kpi_parts(targets)
-    keyed = records.where(F.col("stored_at").isNotNull()).withColumn("minute", minute_start(F.col("stored_at")))
-    return (with_clean_fields(keyed, WINDOW)
-            .withWatermark("minute", delay)
-            .groupBy("minute")
-            .agg(*[c.alias(k) for k, c in parts.items()]))
+def _start_hourly(records: DataFrame, out: str, checkpoint: str, delay: str, trigger: dict | None):
+    return (hourly_arrival_stream(records, delay).writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+            .start(out))
 
 
 def run_minute_partials(records: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
                         trigger: dict | None = None, targets=None):
-    """Stream minute partials in update mode; each micro-batch appends the
-    minutes it changed, tagged with its batch id (rewritten on retry)."""
+    """Each micro-batch writes the minute sums of its own rows under its batch id (rewritten on retry).
 
+    Nothing is dropped: a late row adds to its minute when the sums are read. No state is kept
+    between micro-batches; ``delay`` tells how late rows are expected.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}"))
+        minute_partials(batch, WINDOW, targets).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-    return (minute_partial_stream(records, delay, targets).writeStream.outputMode("update")
+    return (records.withWatermark("stored_at", delay).writeStream
             .option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def latest_minutes(rows: DataFrame) -> DataFrame:
-    """The latest value of every minute among rows written by run_minute_partials."""
+def summed_minutes(rows: DataFrame) -> DataFrame:
+    """One row a minute from the rows written by run_minute_partials."""
     cols = [c for c in rows.columns if c not in ("minute", "batch_id")]
-    latest = rows.groupBy("minute").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("p"))
-    return latest.select("minute", *[F.col("p")[c].alias(c) for c in cols])
+    return rows.groupBy("minute").agg(*[F.sum(c).alias(c) for c in cols])
 
 
 def read_minute_partials(spark: SparkSession, out: str) -> DataFrame:
-    """The latest value of every minute written by run_minute_partials."""
-    return latest_minutes(spark.read.parquet(out))
+    """The sums of every minute written by run_minute_partials."""
+    return summed_minutes(spark.read.parquet(out))
 
 
 def rolling_report_from_stream(spark: SparkSession, out: str, targets=None) -> DataFrame:
@@ -130,6 +128,6 @@ def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "
 
 
 __all__ = [
-    "hourly_arrival_stream", "run_hourly_arrival_stream", "minute_partial_stream", "run_minute_partials",
-    "latest_minutes", "read_minute_partials", "rolling_report_from_stream", "late_row_audit",
+    "hourly_arrival_stream", "run_hourly_arrival_stream", "run_minute_partials",
+    "summed_minutes", "read_minute_partials", "rolling_report_from_stream", "late_row_audit",
 ]
