@@ -87,8 +87,8 @@ def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 
 def candidate_pairs(texts: DataFrame, prefix: int) -> DataFrame:
-    """Pairs of ids meeting at a node of some trie, from full labels down to ``prefix`` values."""
-    depths = range(DEPTH, prefix - 1, -2)
+    """Pairs of ids meeting at a node of some trie, at full labels or at the first ``prefix`` values."""
+    depths = sorted({DEPTH, prefix}, reverse=True)
     nodes = texts.select("id", F.posexplode("labels").alias("tree", "label")).select("id", F.explode(F.array(*[
         F.xxhash64("tree", F.lit(depth), F.shiftrightunsigned("label", 8 * (DEPTH - depth))) for depth in depths])).alias("node"))
     ends = nodes.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
