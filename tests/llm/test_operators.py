@@ -82,15 +82,18 @@ def test_packing(docs, bpe, reference):
     assert packing.assign_sequences(packing.token_pieces(docs.limit(0), bpe)).count() == 0
 
 
-def test_patterns_cover_the_demand_with_little_waste():
-    demand = {s: 50 + 7 * s for s in range(1, 65)}
+@pytest.mark.parametrize("longest", [30, 64])
+def test_patterns_cover_the_demand_with_little_waste(longest):
+    """No two pieces longer than half a sequence share one, and two halves fill one."""
+    demand = {s: 50 + 7 * s for s in range(1, longest + 1)}
     plan = packing.plan_patterns(demand, 64)
     used = Counter()
     for pattern, times in plan:
         assert sum(s * n for s, n in pattern.items()) <= 64
         used.update({s: n * times for s, n in pattern.items()})
     assert used == demand
-    assert sum(t for _, t in plan) <= 1.03 * sum(s * n for s, n in demand.items()) / 64 + 5
+    least = max(sum(s * n for s, n in demand.items()) / 64, sum(n for s, n in demand.items() if s > 32) + demand.get(32, 0) / 2)
+    assert sum(t for _, t in plan) <= 1.005 * least + 5
 
 
 def test_repeated_passages(docs, monkeypatch):
