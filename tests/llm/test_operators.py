@@ -123,6 +123,26 @@ def test_near_duplicates(docs):
     assert kept.columns == docs.columns and set(by_id(kept)) == set(lowest)
 
 
+@pytest.mark.parametrize("block", [None, 20])
+def test_copies_that_are_only_like_their_original(spark, monkeypatch, block):
+    """The original has neither the lowest nor the highest key. All texts are made up."""
+    if block:  # the group is compared in several blocks
+        monkeypatch.setattr(ngram_join, "BLOCK_SIGNATURES", block)
+        monkeypatch.setattr(ngram_join, "BLOCK_CHARS", block * 2000)
+    original = [f"{w}{i}" for i, w in enumerate(prose(200).split())]
+    texts = []
+    for i in range(80):
+        own = list(original)
+        for at in random.sample(range(10, 190, 6), 3) if i != 40 else []:
+            own[at] = f"new{i}"
+        texts.append(own)
+    sets = [{tuple(t[k:k + 5]) for k in range(196)} for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert links[40] == 79 and min(links) < 10
+    rows = by_id(ngram_join.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")))
+    assert [(rows[i].class_id, rows[i].n_links) for i in range(80)] == [(0, n) for n in links]
+
+
 def test_fingerprints(docs):
     rows = by_id(fingerprints.compare_with_edits(docs))
     for i, text in enumerate(t or "" for t in TEXTS):

@@ -4,24 +4,28 @@ Every set gets a MinHash signature, laid out as the labels of several prefix tri
 row of MinHash values. Two sets share a value with a probability equal to their similarity, so they
 share long prefixes if they are nearly the same and short ones if they are just similar enough. The
 tries are read from the longest prefixes to shorter ones, down to the length at which a pair of the
-wanted similarity is found with the wanted probability. Sets meeting at a node are compared with
-two of its members, not with each other, and every such pair is verified on the full n-gram sets.
+wanted similarity is found with the wanted probability. Sets that meet at a node and have similar
+signatures are tied into a group, and all sets of a group are compared in full.
+
+Large nodes and groups are dealt to blocks, and every two blocks are compared in a task of their own.
+A task counts the links of each text and returns only as many of them as hold the texts together, so
+the rows do not grow with the number of pairs.
 
 Documents with equal sets are one text here, so copies cost one row each and no pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.llm.graph import connected_groups
 from triagekit.llm.storage import stored
-from triagekit.llm.textarrays import Words, chunks, distinct, mix
+from triagekit.llm.textarrays import Words, chunks, distinct, mix, ranges
 
 NGRAM_WORDS = 5
 SIMILARITY = 0.8
@@ -29,9 +33,15 @@ RECALL = 0.998
 TREES = 16
 #: MinHash values in a label; each gives one byte of a 64-bit number, the first the highest.
 DEPTH = 8
-#: Pairs whose signatures agree less than this below the wanted similarity are not read in full:
+#: Signatures that agree less than this below the wanted similarity do not tie two texts into a group:
 #: four standard errors of an estimate from 128 values.
 SLACK = 0.14
+#: Signatures in a block of a node.
+BLOCK_SIGNATURES = 1000
+#: Characters in a block of a group. Each text counts for TEXT_CHARS more, which bounds the texts in it.
+BLOCK_CHARS, TEXT_CHARS = 2_000_000, 1000
+#: An n-gram in more texts of a block than this is counted by matrix products, a rarer one by its pairs.
+RARE = 16
 
 
 def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -66,7 +76,7 @@ def _labels(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with a word: id, content (a hash of its n-gram set) and labels."""
+    """One row per document with a word: id, content (a hash of its n-gram set), labels and chars."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
@@ -80,39 +90,112 @@ def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                 labels = _labels(sets)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(np.array(some) + a)), pa.array(content),
-                    pa.ListArray.from_arrays(np.arange(0, labels.size + 1, TREES, dtype=np.int32), labels.ravel())],
-                    ["id", "content", "labels"])
+                    pa.ListArray.from_arrays(np.arange(0, labels.size + 1, TREES, dtype=np.int32), labels.ravel()),
+                    pa.array([len(texts[a + i]) for i in some])], ["id", "content", "labels", "chars"])
 
-    return docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(sign, "id long, content long, labels array<long>")
+    return docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(sign, "id long, content long, labels array<long>, chars long")
 
 
-def candidate_pairs(texts: DataFrame, prefix: int) -> DataFrame:
-    """Pairs of ids meeting at a node of some trie, at full labels or at the first ``prefix`` values."""
-    depths = sorted({DEPTH, prefix}, reverse=True)
-    nodes = texts.select("id", F.posexplode("labels").alias("tree", "label")).select("id", F.explode(F.array(*[
-        F.xxhash64("tree", F.lit(depth), F.shiftrightunsigned("label", 8 * (DEPTH - depth))) for depth in depths])).alias("node"))
-    ends = nodes.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return nodes.join(ends, "node").select("id", F.explode(F.array("low", "high")).alias("other")).where(
-        "id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+def in_blocks(rows: DataFrame, group: str, size: Column, most: int) -> DataFrame:
+    """Deals the ids of every group of two and more to blocks of about ``most``: id, group, block, one, other.
 
+    An id is repeated for each block of its group; ``one`` and ``other`` are the two blocks to compare.
+    """
+    blocks = rows.groupBy(group).agg(F.count("*").alias("n"), F.ceil(F.sum(size) / most).alias("blocks")).where("n > 1")
+    return (rows.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            .select("id", group, "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
+            .select("id", group, "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")))
+
+
+def tied_to(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each member, one it is linked to, so that these links hold together what all links do; the
+    first of each group has itself. ``linked(i, others)`` marks the others that i is linked to."""
+    out = np.arange(size)
+    left, found = np.arange(size), []
+    while len(left):
+        if not found:
+            found, left = [left[0]], left[1:]
+        i = found.pop()
+        new = linked(i, left)
+        out[left[new]] = i
+        found.extend(left[new].tolist())
+        left = left[~new]
+    return out
 
-def verify(pairs: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) of document ids whose n-gram sets reach the similarity: a, b, jaccard."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [c.to_numpy() for c in batch.columns[:2]]
-            sides = [c.to_pylist() for c in batch.columns[2:]]
-            for a, b in chunks([x + y for x, y in zip(*sides, strict=True)]):
-                one, other = (ngram_sets(side[a:b]) for side in sides)
-                common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other, strict=True)])
-                jaccard = common / (np.array([len(x) + len(y) for x, y in zip(one, other, strict=True)]) - common)
-                keep = jaccard >= similarity
-                yield pa.RecordBatch.from_arrays([pa.array(x[a:b][keep]) for x in ids] + [pa.array(jaccard[keep])], ["a", "b", "jaccard"])
 
-    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    found = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).join(wanted, "id")
-    side = lambda name: F.max(F.when(F.col("id") == F.col(name), F.col("text"))).alias(f"text_{name}")
-    return found.groupBy("a", "b").agg(side("a"), side("b")).mapInArrow(compare, "a long, b long, jaccard double")
+def likely_groups(texts: DataFrame, prefix: int, least: float) -> DataFrame:
+    """Groups of ids (id, group) that meet at the first ``prefix`` values of some trie and agree in at
+    least this share of their signatures."""
+    def tie(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        values = table["labels"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(ids), -1)
+        to = tied_to(len(ids), lambda i, others: (values[others] == values[i]).sum(axis=1) >= least * TREES * DEPTH)
+        tied = to != np.arange(len(ids))
+        return pa.table({"a": ids[tied], "b": ids[to[tied]]})
+
+    nodes = texts.select("id", F.posexplode("labels").alias("tree", "label")).select(
+        "id", F.xxhash64("tree", F.shiftrightunsigned("label", 8 * (DEPTH - prefix))).alias("node"))
+    met = in_blocks(nodes, "node", F.lit(1), BLOCK_SIGNATURES)
+    return connected_groups(met.join(texts.select("id", "labels"), "id").groupBy("node", "one", "other").applyInArrow(tie, "a long, b long"))
+
+
+def common_ngrams(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each set of ``one`` has in common with each of ``other``."""
+    def postings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.concatenate(sets)
+        order = np.argsort(codes)
+        return codes[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+
+    (codes, row), (others, column) = postings(one), postings(other)
+    first = np.searchsorted(others, codes)
+    n = np.searchsorted(others, codes, side="right") - first
+    out = np.zeros(len(one) * len(other), np.float32)
+    rare = np.flatnonzero((n > 0) & (n <= RARE))
+    for part in np.array_split(rare, len(rare) // 500_000 + 1):
+        out += np.bincount(np.repeat(row[part], n[part]) * len(other) + column[ranges(first[part], n[part])], minlength=len(out))
+    out = out.reshape(len(one), len(other))
+    often = distinct(codes[n > RARE])
+    for k in range(0, len(often), 2048):
+        sides = []
+        for values, owner, size in ((codes, row, len(one)), (others, column, len(other))):
+            a, b = np.searchsorted(values, often[k]), np.searchsorted(values, often[k: k + 2048][-1], side="right")
+            place = np.minimum(np.searchsorted(often, values[a:b]), len(often) - 1)
+            own = often[place] == values[a:b]
+            side = np.zeros((size, 2048), np.float32)
+            side[owner[a:b][own], place[own] - k] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def compare(groups: DataFrame, docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """Compares all texts of each group (id, group, chars) by their full n-gram sets.
+
+    Returns rows of id, other and n: over all rows of an id, the n add up to the number of texts that
+    reach the similarity with it, and the links to ``other`` hold together all that are linked.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        own: dict[int, tuple[int, str]] = {}
+        for i, block, t in zip(*(table[c].to_pylist() for c in ("id", "block", "text")), strict=True):
+            own[i] = max(own.get(i, (block, "")), (block, t or ""))  # a repeated key is one text
+        ids = np.array(sorted(own, key=lambda i: (own[i][0], i)), np.int64)
+        texts = [own[i][1] for i in ids.tolist()]
+        sets = [s for a, b in chunks(texts) for s in ngram_sets(texts[a:b])]
+        size = np.array([len(s) for s in sets])
+        alike = np.zeros((len(ids), len(ids)), bool)
+        within = table["one"][0] == table["other"][0]
+        edge = 0 if within else sum(own[i][0] == table["one"][0].as_py() for i in own)
+        rows, columns = (slice(None), slice(None)) if within else (slice(edge), slice(edge, None))
+        if len(sets[rows]) and len(sets[columns]):
+            common = common_ngrams(sets[rows], sets[columns]).astype(float)
+            alike[rows, columns] = common / np.maximum(size[rows, None] + size[columns] - common, 1) >= similarity
+        alike |= alike.T
+        np.fill_diagonal(alike, False)
+        return pa.table({"id": ids, "other": ids[tied_to(len(ids), lambda i, others: alike[i, others])], "n": alike.sum(axis=1)})
+
+    dealt = in_blocks(groups, "group", F.col("chars") + TEXT_CHARS, BLOCK_CHARS)
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    return dealt.join(texts, "id").groupBy("group", "one", "other").applyInArrow(count, "id long, other long, n long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -121,24 +204,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Documents are in one class if links lead from one to the other; ``class_id`` is the lowest key
     in it. ``n_copies`` counts the documents with the same n-gram set, itself included, and
-    ``n_links`` its links: to those copies, and to each different text it was compared with and
-    found similar to. Keys are integers and not null; rows that repeat a key share its result. A
+    ``n_links`` its links: to those copies, and to each different text of its group that is similar. Keys are integers and not null; rows that repeat a key share its result. A
     document without words is alone in its class.
     """
     signed = stored(signatures(docs, key, text), "signatures")
     texts = signed.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("n_copies"),
-                                          F.min("labels").alias("labels"))
+                                          F.min("labels").alias("labels"), F.max("chars").alias("chars"))
     texts = stored(texts, "texts")
-    pairs = candidate_pairs(texts, shortest_prefix(similarity, recall))
-    labels = lambda name: texts.select(F.col("id").alias(name), F.col("labels").alias(f"labels_{name}"))
-    byte = lambda x, i: F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
-    agree = F.aggregate(F.zip_with("labels_a", "labels_b", lambda x, y: sum(
-        (F.when(byte(x.bitwiseXOR(y), i) == 0, 1).otherwise(0) for i in range(DEPTH)), F.lit(0))), F.lit(0), lambda s, n: s + n)
-    likely = pairs.join(labels("a"), "a").join(labels("b"), "b").where(
-        agree >= (similarity - SLACK) * TREES * DEPTH).select("a", "b")
-    links = stored(verify(likely, docs, key, text, similarity), "similar")
-    groups = connected_groups(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    likely = likely_groups(texts, shortest_prefix(similarity, recall), similarity - SLACK)
+    compared = stored(compare(likely.join(texts.select("id", "chars"), "id"), docs, key, text, similarity), "compared")
+    groups = connected_groups(compared.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    degree = compared.groupBy("id").agg(F.sum("n").alias("degree"))
     texts = (texts.drop("labels").join(groups, "id", "left").join(degree, "id", "left")
              .select("content", F.coalesce("group", "id").alias("class_id"), "n_copies",
                      (F.col("n_copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links")))
