@@ -167,6 +167,19 @@ def test_language_model_scores(docs):
     assert rows[11].score == pytest.approx(rows[13].score)  # copies, one in training and one held out or not
 
 
+def test_every_byte_of_a_long_word_counts(spark):
+    """Made-up words of random letters."""
+    word = "".join(random.choices("abcdefghijklmnop", k=4000))
+    rows = [*((i, prose(50)) for i in range(20)), (20, word[:1000]), (21, word), (22, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = by_id(lm_scoring.score_texts(docs, F.col("doc_id") < 20))
+    assert scores[21].score < 3 * scores[20].score < -1500
+    untrained = by_id(lm_scoring.score_texts(docs, F.lit(False)))
+    assert untrained[22].score == pytest.approx(  # the end is one byte of even bits, and no earlier word
+        np.log10(2.0 ** -8 * (1 - np.mean(lm_scoring.OWN_SHARES))))
+    assert untrained[21].score < -8 * 3000 * np.log10(2)
+
+
 def test_toxicity(spark):
     """Made-up insults in plain and disguised spelling."""
     insults = ["dimwit", "nitwit"]
