@@ -191,6 +191,10 @@ def test_toxicity(spark):
            (5, prose(30)), (6, None), (7, "")]
     scores = by_id(toxicity.with_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model))
     assert [scores[i].toxicity >= 0.5 for i in range(8)] == [True] * 5 + [False] * 3
+    spaced = [f"{prose(2)} a d i m w i t", " ".join(f"{prose(12)} nitwit {prose(12)}".replace(" ", "")), ".".join(f"{prose(12)}dimwit{prose(9)}".replace(" ", "")),
+              " ".join(prose(30).replace(" ", ""))]
+    scores = by_id(toxicity.with_toxicity(spark.createDataFrame(list(enumerate(spaced)), "doc_id long, text string"), model))
+    assert [scores[i].toxicity >= 0.5 for i in range(4)] == [True] * 3 + [False]
 
 
 def test_token_counts(docs):
