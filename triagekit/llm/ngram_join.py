@@ -1,10 +1,9 @@
-"""Joins documents whose sets of word n-grams are alike (Jaccard similarity), with an LSH forest.
+"""Joins documents whose sets of word n-grams are alike (Jaccard similarity), by MinHash prefixes.
 
 Every set gets a MinHash signature, laid out as the labels of several prefix tries: a label is a
-row of MinHash values. Two sets share a value with a probability equal to their similarity, so they
-share long prefixes if they are nearly the same and short ones if they are just similar enough. The
-tries are read from the longest prefixes to shorter ones, down to the length at which a pair of the
-wanted similarity is found with the wanted probability. Sets that meet at a node and have similar
+row of MinHash values. Two sets share a value with a probability equal to their similarity. All tries
+are read at one depth, the deepest at which a pair of the wanted similarity is found with the wanted
+probability; sets that share a longer prefix meet there too. Sets that meet at a node and have similar
 signatures are tied into a group, and all sets of a group are compared in full.
 
 Large nodes and groups are dealt to blocks, and every two blocks are compared in a task of their own.
