@@ -273,6 +273,31 @@ def test_rolling_stream_over_several_batches_matches_batch(spark, sf001, tmp_pat
         assert abs(a[5] - b[5]) < 1e-9 and abs(a[6] - b[6]) < 1e-9
 
 
+def test_late_rows_in_several_batches_of_one_run(spark, odd_dir, tmp_path):
+    """Files that hold rows of earlier days, read one by one: the rolling report keeps them, and the
+    hourly counts and the audited late rows together hold every row of the closed hours."""
+    landings = read_table(spark, odd_dir, "er_landings").drop("file_no")
+    numbers = read_table(spark, odd_dir, "er_landings").select("file_no").distinct().orderBy("file_no").limit(6).collect()
+    src = tmp_path / "landed"
+    for i, (number,) in enumerate(numbers):
+        read_table(spark, odd_dir, "er_landings").where(F.col("file_no") == number).drop("file_no").coalesce(1).write.parquet(str(src / f"part{i}"))
+    landings = spark.read.schema(ARCHIVE_SCHEMA).parquet(str(src / "*"))
+
+    def stream():
+        return A.archive_stream(spark, str(src / "*"), max_files_per_trigger=1)
+
+    TR.run_minute_partials(stream(), str(tmp_path / "m"), str(tmp_path / "mc"), merge_every=2).awaitTermination()
+    streamed = TR.rolling_report_from_stream(spark, str(tmp_path / "m")).select("window_start", "total_arrivals").collect()
+    batch = K.rolling_hour_report(landings).select("window_start", "total_arrivals").collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
+    TR.run_hourly_arrival_stream(stream(), str(tmp_path / "h"), str(tmp_path / "hc")).awaitTermination()
+    TR.late_row_audit(stream(), str(tmp_path / "a"), str(tmp_path / "ac")).awaitTermination()
+    late = {r.window_start: r["count"] for r in spark.read.parquet(str(tmp_path / "a" / "late")).groupBy("window_start").count().collect()}
+    whole = {r.window_start: r.arrivals for r in K.hourly_arrival_trend(landings).collect()}
+    closed = {r.window_start: r.arrivals for r in spark.read.parquet(str(tmp_path / "h")).collect()}
+    assert late and all(whole[h] == n + late.get(h, 0) for h, n in closed.items())
+
+
 def test_every_job_runs_on_empty_tables(spark, tmp_path):
     from triagekit.__main__ import jobs
     from triagekit.plans.common import TABLE_SCHEMAS

@@ -5,16 +5,21 @@
 * rolling minute partials: each micro-batch writes its rows' sums per minute; the
   one-hour windows sliding by one minute are summed from those when read,
   instead of copying every row into sixty windows, and late rows still count.
+  Written sums are merged from time to time, so a report opens few files
+  however long the stream has run.
 * late_row_audit: the rows an hourly stream drops as late, for audit.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.operators.cleaning import WINDOW
 from triagekit.operators.kpis import minute_partials, rolling_from_partials
+from triagekit.schema import ARCHIVE_SCHEMA
+from triagekit.sources import versions
 from triagekit.timeutil import MICROS_PER_HOUR, hour_start, parse_interval
 
 
@@ -52,35 +57,35 @@ def _start_hourly(records: DataFrame, out: str, checkpoint: str, delay: str, tri
             .start(out))
 
 
-def run_minute_partials(records: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
-                        trigger: dict | None = None, targets=None):
-    """Each micro-batch writes the minute sums of its own rows under its batch id (rewritten on retry).
+def run_minute_partials(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, targets=None,
+                        merge_every: int = versions.MERGE_EVERY):
+    """Each micro-batch adds the minute sums of its own rows to the growing table ``out``.
 
     Nothing is dropped: a late row adds to its minute when the sums are read. No state is kept
-    between micro-batches; ``delay`` tells how late rows are expected.
+    between micro-batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        minute_partials(batch, WINDOW, targets).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        versions.append_step(minute_partials(batch, WINDOW, targets), out, batch_id, summed_minutes, merge_every)
 
-    return (records.withWatermark("stored_at", delay).writeStream
-            .option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def summed_minutes(rows: DataFrame) -> DataFrame:
     """One row a minute from the rows written by run_minute_partials."""
-    cols = [c for c in rows.columns if c not in ("minute", "batch_id")]
-    return rows.groupBy("minute").agg(*[F.sum(c).alias(c) for c in cols])
+    return rows.groupBy("minute").agg(*[F.sum(c).alias(c) for c in rows.columns if c != "minute"])
 
 
-def read_minute_partials(spark: SparkSession, out: str) -> DataFrame:
+def read_minute_partials(spark: SparkSession, out: str, targets=None) -> DataFrame:
     """The sums of every minute written by run_minute_partials."""
-    return summed_minutes(spark.read.parquet(out))
+    schema = minute_partials(spark.createDataFrame([], ARCHIVE_SCHEMA), WINDOW, targets).schema
+    return summed_minutes(versions.read_all(spark, out, schema))
 
 
-def rolling_report_from_stream(spark: SparkSession, out: str, targets=None) -> DataFrame:
-    """One-hour windows sliding by one minute, from the streamed minute partials."""
-    return rolling_from_partials(read_minute_partials(spark, out), 60, targets)
+def rolling_report_from_stream(spark: SparkSession, out: str, targets=None, length_minutes: int = 60,
+                               slide_minutes: int = 1) -> DataFrame:
+    """Sliding windows in whole minutes, from the streamed minute partials."""
+    return rolling_from_partials(read_minute_partials(spark, out, targets), length_minutes, targets, slide_minutes)
 
 
 def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
@@ -103,8 +108,8 @@ def late_row_audit(records: DataFrame, out: str, checkpoint: str, delay: str = "
             return None
         try:
             return spark.read.parquet(f"{base}/progress/batch_id={batch_id - 1}").first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
