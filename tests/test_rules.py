@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from triagekit.functions import (
-    count_value, live_department, live_flag, live_measure_value, live_numeric_ok, parse_number,
+    count_value, live_department, live_flag, parse_number,
     strip_ws, window_department, window_flag,
 )
+from triagekit.operators.cleaning import LIVE, WINDOW, invalid_numeric_rows, stamp_ingest_time, with_measures
 from triagekit.schema import WHITESPACE
 
+from tests.rows import archive_rows, at
+
 # Measure texts made up for the test, with the number each should read as.
 NUMBER_CASES = [
     ("1e2", 100.0), (" 37 ", 37.0), ("12d", 12.0), ("12F", 12.0), ("42.5", 42.5), ("-3", -3.0),
@@ -88,21 +91,26 @@ def test_department_rules(spark, raw, window, live):
     assert (row.w, row.l) == (window, live)
 
 
-@pytest.mark.parametrize("age,wait,ok,vals", [
-    ("40", "30", True, (40.0, 30.0)),
-    ("", "20", True, (0.0, 20.0)),
-    (None, None, True, (0.0, 0.0)),
-    ("abc", "50", False, None),
-    ("30", "n/a", False, None),
-    ("  ", "5", False, None),       # only spaces is not empty and not a number
-    ("NaN", "5", False, None),
-    ("1_000", "5", False, None),
+@pytest.mark.parametrize("age,wait,ok,live,window", [
+    ("40", "30", True, (40.0, 30.0), (40.0, 30.0)),
+    ("", "20", True, (0.0, 20.0), (0.0, 20.0)),
+    (None, None, True, (0.0, 0.0), (0.0, 0.0)),
+    ("abc", "50", False, (0.0, 0.0), (0.0, 50.0)),
+    ("30", "n/a", False, (0.0, 0.0), (30.0, 0.0)),
+    ("  ", "5", False, (0.0, 0.0), (0.0, 5.0)),       # only spaces is not empty and not a number
+    ("NaN", "5", False, (0.0, 0.0), (0.0, 5.0)),
+    ("1_000", "5", False, (0.0, 0.0), (0.0, 5.0)),
 ])
-def test_live_numeric_rule(spark, age, wait, ok, vals):
-    df = spark.createDataFrame([(age, wait)], "age_raw string, wait_raw string")
-    okc = live_numeric_ok(F.col("age_raw"), F.col("wait_raw"))
-    row = df.select(okc.alias("ok"), live_measure_value(F.col("age_raw")).alias("a"),
-                    live_measure_value(F.col("wait_raw")).alias("w")).first()
-    assert row.ok is ok
-    if vals is not None:
-        assert (row.a, row.w) == vals
+def test_measure_rules(spark, age, wait, ok, live, window):
+    record = archive_rows(spark, [("d", age, wait, None, None, at("2024-01-01T10:00"))])
+    row = with_measures(record, LIVE).first()
+    assert (row.numeric_ok, row.age, row.wait_time) == (ok, *live)
+    row = with_measures(record, WINDOW).first()
+    assert (row.age, row.wait_time) == window
+    assert invalid_numeric_rows(record).count() == (0 if ok else 1)
+
+
+def test_ingest_stamp(spark):
+    record = archive_rows(spark, [("d", "1", "1", None, None, at("2024-01-01T10:00"))])
+    assert stamp_ingest_time(record, "2024-05-06T07:08:09").first().stored_at == at("2024-05-06T07:08:09").replace(tzinfo=None)
+    assert stamp_ingest_time(record.drop("stored_at")).where("stored_at IS NULL").count() == 0

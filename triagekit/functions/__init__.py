@@ -3,15 +3,10 @@
 from triagekit.functions.numbers import (
     NUMBER_PATTERN, count_value, is_number, number_or_zero, parse_number, with_numbers,
 )
-from triagekit.functions.rules import (
-    ADMITTED, DISCHARGED, flag_status, live_department, live_flag, live_measure,
-    live_measure_value, live_numeric_ok, window_department, window_flag, window_measure,
-)
+from triagekit.functions.rules import ADMITTED, DISCHARGED, flag_status, live_department, live_flag, window_department, window_flag
 from triagekit.functions.text import blank_to_null, strip_ws, trim_spaces
 
 __all__ = [
     "NUMBER_PATTERN", "count_value", "is_number", "number_or_zero", "parse_number", "with_numbers",
-    "ADMITTED", "DISCHARGED", "flag_status", "live_department", "live_flag", "live_measure",
-    "live_measure_value", "live_numeric_ok", "window_department", "window_flag",
-    "window_measure", "blank_to_null", "strip_ws", "trim_spaces",
+    "ADMITTED", "DISCHARGED", "flag_status", "live_department", "live_flag", "window_department", "window_flag", "blank_to_null", "strip_ws", "trim_spaces",
 ]

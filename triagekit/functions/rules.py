@@ -11,9 +11,8 @@ blank department              '' (stays blank)           'Unknown'
 tab-padded text               not trimmed                stripped
 ============================  =========================  ===========================
 
-These are column expressions for use anywhere. On large inputs the operators
-use ``operators.cleaning.with_clean_fields``, which applies the same rules but
-reads each measure's text once per row in its own projection.
+These are column expressions for flags and departments. The measures are read
+by ``operators.cleaning.with_clean_fields``, once per row and in their own projection.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triagekit.functions.numbers import number_or_zero, parse_number
 from triagekit.functions.text import blank_to_null, strip_ws, trim_spaces
 
 ADMITTED = "true"
@@ -30,11 +28,6 @@ DISCHARGED = "false"
 
 # ---- window rules -----------------------------------------------------------
 
-def window_measure(raw: Column) -> Column:
-    """A measure read alone: its number, else 0.0."""
-    return number_or_zero(raw)
-
-
 def window_flag(raw: Column) -> Column:
     """Flag trimmed of U+0020 spaces and lower-cased; null stays null."""
     return F.lower(trim_spaces(raw))
@@ -47,21 +40,6 @@ def window_department(raw: Column) -> Column:
 
 # ---- live rules -------------------------------------------------------------
 
-def live_measure_value(raw: Column) -> Column:
-    """A null or '' measure stands for 0; otherwise its number or null."""
-    return F.when(raw.isNull() | (raw == F.lit("")), F.lit(0.0)).otherwise(parse_number(raw))
-
-
-def live_numeric_ok(age_raw: Column, wait_raw: Column) -> Column:
-    """True when both measures read as numbers under the live rule; never null."""
-    return live_measure_value(age_raw).isNotNull() & live_measure_value(wait_raw).isNotNull()
-
-
-def live_measure(raw: Column, ok: Column) -> Column:
-    """The live value of a measure: its number when the record is numeric_ok, else 0.0."""
-    return F.when(ok, live_measure_value(raw)).otherwise(F.lit(0.0))
-
-
 def live_flag(raw: Column) -> Column:
     """Flag stripped of all white space and lower-cased; null read as ''."""
     return F.lower(strip_ws(F.coalesce(raw, F.lit(""))))

@@ -16,7 +16,7 @@ from triagekit.functions import ADMITTED, DISCHARGED, live_department
 from triagekit.operators.cleaning import LIVE, WINDOW, trailing_window, with_clean_fields
 from triagekit.schema import RECORD_COLUMNS, TARGET_DEPARTMENTS
 from triagekit.timeutil import (
-    MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_ts, hour_start, minute_start, parse_interval, utc_date,
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_ts, hour_start, minute_start, parse_interval, ts_lit, utc_date,
     utc_hour_of_day,
 )
 
@@ -103,6 +103,13 @@ def last_hour_report(archive: DataFrame, as_of=None, length="1 hour", targets=No
         "has_data", F.col("total_arrivals") > 0)
 
 
+def report_values(report: DataFrame, as_of) -> DataFrame:
+    """The report's KPIs as rows for a counter store: name, value, as_of."""
+    names = [c for c in report.columns if c != "has_data"]
+    rows = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value"), ts_lit(as_of).alias("as_of")) for c in names])
+    return report.select(F.inline(rows))
+
+
 def total_arrivals(window: DataFrame) -> DataFrame:
     """Rows in the (already filtered) window, repeats of a patient included."""
     return window.agg(F.count(F.lit(1)).alias("total_arrivals"))
@@ -349,7 +356,7 @@ def rolling_hour_report(archive: DataFrame, targets=None, length_minutes: int =
 
 
 __all__ = [
-    "KPI_COLUMNS", "kpi_parts", "kpi_from_parts", "kpi_aggregate", "last_hour_report",
+    "KPI_COLUMNS", "kpi_parts", "kpi_from_parts", "kpi_aggregate", "last_hour_report", "report_values",
     "total_arrivals", "admission_counts", "mean_wait_and_age", "department_counts",
     "zero_fill_departments", "discharge_rate", "rule_set_comparison", "live_kpis_from_archive",
     "department_wait_profile",

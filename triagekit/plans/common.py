@@ -10,13 +10,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.schema import ARCHIVE_SCHEMA, COUNTER_DUMP_SCHEMA, INTAKE_FILES_SCHEMA, MESSAGE_SCHEMA
+from triagekit.schema import ARCHIVE_SCHEMA, COUNTER_DUMP_SCHEMA, INTAKE_FILES_SCHEMA, LANDINGS_SCHEMA, MESSAGE_SCHEMA
 
 TABLE_SCHEMAS = {
     "er_archive": ARCHIVE_SCHEMA,
     "er_messages": MESSAGE_SCHEMA,
     "counter_dump": COUNTER_DUMP_SCHEMA,
     "intake_files": INTAKE_FILES_SCHEMA,
+    "er_landings": LANDINGS_SCHEMA,
 }
 
 

@@ -6,11 +6,16 @@ the time of the latest dump, i.e. what the dashboard shows at the end.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.operators import counters as CT
 from triagekit.operators import tables as TB
-from triagekit.plans.common import latest_time, read_table
+from triagekit.operators.kpis import last_hour_report, report_values
+from triagekit.operators.reconcile import counter_reconciliation as _reconciled
+from triagekit.plans.common import latest_time, read_table, run_dir
+from triagekit.sources.counter_store import publish_set, read_set
 
 
 def _dump(spark: SparkSession, data_dir: str):
@@ -67,3 +72,19 @@ def counter_department_rows(spark: SparkSession, data_dir: str, at=None) -> Data
 def counter_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live KPIs as the dashboard showed them at each counter dump."""
     return CT.counter_kpi_history(_dump(spark, data_dir))
+
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dumped counter beside what the archive says it should have been, and the drift."""
+    return _reconciled(_dump(spark, data_dir), read_table(spark, data_dir, "er_archive"))
+
+
+def last_hour_publish(spark: SparkSession, data_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Publish the trailing hour's KPIs to the counter store as one set; returns what a reader then finds."""
+    archive = read_table(spark, data_dir, "er_archive")
+    if as_of is None:
+        as_of = latest_time(archive, "stored_at") or dt.datetime.now(dt.timezone.utc)
+    store = store or run_dir(spark, "last_hour_publish")
+    values = report_values(last_hour_report(archive, as_of), as_of)
+    publish_set(values, store, "last_hour")
+    return read_set(spark, store, "last_hour", values.schema)

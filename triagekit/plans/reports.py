@@ -7,6 +7,8 @@ ingest time in the archive, so a replayed archive is reported as of its end.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from triagekit.functions import live_department, window_department
 from triagekit.operators import cleaning as C
 from triagekit.operators import kpis as K
 from triagekit.operators import quality as Q
+from triagekit.operators import forecast as FC
 from triagekit.operators import tables as TB
-from triagekit.plans.common import latest_time, read_table
+from triagekit.operators import visits as V
+from triagekit.plans.common import latest_time, read_table, run_dir
 from triagekit.schema import RECORD_COLUMNS
+from triagekit.sources import versions
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,3 +225,68 @@ def admission_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_free_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly report KPIs with consumer-restart replays counted once."""
     return K.replay_free_hourly_trend(_archive(spark, data_dir))
+
+
+# ---- visits: replays counted once ---------------------------------------------------
+
+def return_visits(spark: SparkSession, data_dir: str, span="72 hours", placeholder: str = V.UNREGISTERED) -> DataFrame:
+    """Discharged visits whose patient came back within ``span``, with both visits."""
+    return V.return_visits(_archive(spark, data_dir), span, placeholder)
+
+
+def curated_arrivals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each archived record once, typed and normalized, written as a table beside the raw archive.
+
+    The table at ``target`` is replaced as a whole, and readers see the old one until then.
+    """
+    target = target or run_dir(spark, "curated_arrivals")
+    rows = V.curated_records(_archive(spark, data_dir))
+    versions.write_step(rows, target, versions.next_step(spark, target))
+    return versions.read_latest(spark, target, rows.schema)
+
+
+def arrival_surges(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Hours in which a department got far more arrivals than usual at that time of day."""
+    return V.arrival_surges(_archive(spark, data_dir), float(factor))
+
+
+def waiting_room_load(spark: SparkSession, data_dir: str, longest: float = 1440.0) -> DataFrame:
+    """The most patients waiting at once in each hour, when that was, and the mean."""
+    return V.waiting_room_load(_archive(spark, data_dir), float(longest))
+
+
+def research_extract(spark: SparkSession, data_dir: str, k: int = 5, placeholder: str = V.UNREGISTERED,
+                     target: str | None = None) -> DataFrame:
+    """Visits without ids or exact times, without those whose traits fewer than ``k`` patients share.
+
+    The extract is written to ``target``, apart from the archive; ``<target>/withheld`` tells how many
+    visits were left out.
+    """
+    target = target or run_dir(spark, "research_extract")
+    judged = V.research_extract(_archive(spark, data_dir), int(k), placeholder)
+    step = versions.next_step(spark, target)
+    judged.write.mode("overwrite").partitionBy("withheld").parquet(f"{target}/judged/{step}")
+    judged = spark.read.schema(judged.schema).parquet(f"{target}/judged/{step}")
+    versions.write_step(judged.agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("withheld"), 1)).alias("withheld")), f"{target}/withheld", step)
+    versions.write_step(judged.where("NOT withheld").drop("withheld"), target, step)
+    return versions.read_latest(spark, target, judged.drop("withheld").schema)
+
+
+# ---- forecast -----------------------------------------------------------------------
+
+def _midnight_after(archive: DataFrame, days_before: int = 0):
+    """The midnight (UTC) that ends the archive's last day, or one some days before; today's for an empty archive."""
+    last = latest_time(archive, "stored_at") or dt.datetime.now(dt.timezone.utc)
+    return last.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1 - days_before)
+
+
+def arrival_forecast(spark: SparkSession, data_dir: str, start=None) -> DataFrame:
+    """Arrivals expected in each hour of the seven days from ``start``, by default those after the archive's last day."""
+    archive = _archive(spark, data_dir)
+    return FC.arrival_forecast(archive, _midnight_after(archive) if start is None else start)
+
+
+def arrival_forecast_check(spark: SparkSession, data_dir: str, start=None) -> DataFrame:
+    """The forecast of a past week, by default the last, beside what came then and a week before."""
+    archive = _archive(spark, data_dir)
+    return FC.forecast_check(archive, _midnight_after(archive, 7) if start is None else start)

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagekit.operators.kpis import last_hour_report as _report
-from triagekit.operators.kpis import minute_partials
 from triagekit.plans.common import latest_time, read_table, run_dir, stream_source, table_path
-from triagekit.schema import ARCHIVE_SCHEMA, RECORD_COLUMNS
+from triagekit.schema import ARCHIVE_SCHEMA, LANDINGS_SCHEMA, RECORD_COLUMNS
 from triagekit.sources import archive as A
 from triagekit.sources import csv_intake as CSV
 from triagekit.sources import topic as TP
+from triagekit.sources import history as H
 from triagekit.sources.counter_store import read_latest_snapshot
+from triagekit.streaming import corrections as CO
 from triagekit.streaming import counters as SC
 from triagekit.streaming import ingest as IN
 from triagekit.streaming import trends as TR
@@ -42,10 +44,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """A written folder read with its schema; empty when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,24 +124,26 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
                           "wait_raw", "flag_raw", "dept_raw", "malformed")
 
 
+def _ingest(spark: SparkSession, data_dir: str, work: str) -> str:
+    archive = os.path.join(work, "archive")
+    IN.topic_ingest_archive(_message_stream(spark, data_dir), archive, os.path.join(work, "checkpoint")).awaitTermination()
+    return archive
+
+
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: messages that are not one valid JSON object, written
     beside the archive by the ingest stream."""
     work = run_dir(spark, "malformed_messages")
-    queries = IN.topic_ingest_archive(_message_stream(spark, data_dir), os.path.join(work, "archive"),
-                                      os.path.join(work, "checkpoints"), os.path.join(work, "quarantine"))
-    for q in queries:
-        q.awaitTermination()
+    archive = _ingest(spark, data_dir, work)
+    IN.quarantine_malformed(spark, archive, os.path.join(work, "quarantine"),
+                            os.path.join(work, "quarantine_checkpoint")).awaitTermination()
     return _read_or_empty(spark, os.path.join(work, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def topic_ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a fresh archive; return the archived rows."""
     work = run_dir(spark, "topic_ingest_archive")
-    for q in IN.topic_ingest_archive(_message_stream(spark, data_dir), os.path.join(work, "archive"),
-                                     os.path.join(work, "checkpoints")):
-        q.awaitTermination()
-    archived = spark.read.schema(IN.INGESTED_SCHEMA).parquet(os.path.join(work, "archive"))
+    archived = spark.read.schema(IN.INGESTED_SCHEMA).parquet(_ingest(spark, data_dir, work))
     return archived.select("kafka_partition", "kafka_offset", "patient_id", "admin_date", "age_raw",
                            "wait_raw", "flag_raw", "dept_raw", "payload", "malformed", "stored_at",
                            "stored_date")
@@ -236,16 +240,28 @@ def late_rows_dropped(spark: SparkSession, data_dir: str, delay: str = "10 minut
     return late.select("doc_id", "stored_at", "window_start", "watermark", "batch_id")
 
 
-def rolling_hour_report(spark: SparkSession, data_dir: str, delay: str = "10 minutes",
-                        length_minutes: int = 60, slide_minutes: int = 1) -> DataFrame:
+def rolling_hour_report(spark: SparkSession, data_dir: str, length_minutes: int = 60, slide_minutes: int = 1) -> DataFrame:
     """One-hour windows sliding by one minute, from a stream of minute partials."""
     work = run_dir(spark, "rolling_hour_report")
     out = os.path.join(work, "minutes")
-    stream = _archive_stream(spark, data_dir)
-    TR.run_minute_partials(stream, out, os.path.join(work, "checkpoint"), delay).awaitTermination()
-    partial_schema = minute_partials(stream).schema.add("batch_id", T.LongType())
-    partials = TR.summed_minutes(_read_or_empty(spark, out, partial_schema))
-    return TR.rolling_from_partials(partials, int(length_minutes), slide_minutes=int(slide_minutes))
+    TR.run_minute_partials(_archive_stream(spark, data_dir), out, os.path.join(work, "checkpoint")).awaitTermination()
+    return TR.rolling_report_from_stream(spark, out, None, int(length_minutes), int(slide_minutes))
+
+
+def closed_hour_corrections(spark: SparkSession, data_dir: str, delay: str = "10 minutes", target: str | None = None) -> DataFrame:
+    """Hourly counts over the landed files, published when an hour closes; returns the log of corrections."""
+    target = target or run_dir(spark, "closed_hour_corrections")
+    folder, glob = stream_source(spark, data_dir, "er_landings")
+    landings = A.archive_stream(spark, folder, LANDINGS_SCHEMA, path_glob=glob)
+    CO.run_hour_corrections(landings, target, os.path.join(target, "checkpoint"), delay).awaitTermination()
+    return CO.read_corrections(spark, target)
+
+
+def intake_history_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load each dropped CSV file once into a history archive under its own admission dates."""
+    target = target or run_dir(spark, "intake_history_backfill")
+    H.load_history(read_table(spark, data_dir, "intake_files"), target)
+    return H.read_history(spark, target)
 
 
 # ---- end to end ------------------------------------------------------------------

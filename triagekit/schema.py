@@ -47,6 +47,9 @@ ARCHIVE_SCHEMA = T.StructType(
     + [T.StructField("stored_at", T.TimestampType())]
 )
 
+# Archived rows of a site that exports them in numbered files.
+LANDINGS_SCHEMA = T.StructType([ARCHIVE_SCHEMA["doc_id"], T.StructField("file_no", T.LongType()), *ARCHIVE_SCHEMA.fields[1:]])
+
 # Layout of a file-backed topic: the columns a Kafka source yields, named as
 # in the message table.
 MESSAGE_SCHEMA = T.StructType([

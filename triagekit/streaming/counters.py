@@ -29,15 +29,15 @@ def _count_if(cond):
     return F.count(F.when(cond, F.lit(1)))
 
 
-def live_counter_aggregate(records: DataFrame) -> DataFrame:
-    """Per department: patients, admitted, discharged, total_age, total_wait.
+def live_counter_aggregate(records: DataFrame, *by: str) -> DataFrame:
+    """Per department (and any columns ``by``): patients, admitted, discharged, total_age, total_wait.
 
     Works on a stream (complete or update mode) and in batch. Partial
     aggregation before the shuffle keeps a hot department cheap.
     """
     flag = F.col("_k_flag")
     return (with_clean_fields(records, LIVE)
-            .groupBy(F.col("_k_dept").alias("department")).agg(
+            .groupBy(*by, F.col("_k_dept").alias("department")).agg(
                 F.count(F.lit(1)).alias("patients"),
                 _count_if(flag == F.lit(ADMITTED)).alias("admitted"),
                 _count_if(flag == F.lit(DISCHARGED)).alias("discharged"),
