@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, quality_rules, substring_dedup, token_counts, toxicity, warc
+from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, quality_rules, substring_dedup, token_counts, toxicity, url_filters, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,15 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
     """The WARC metadata and conversion records of every web page."""
     return warc.derive_records(_table(spark, folder, "pages"), "page_id", "url", "html")
+
+
+#: Rules for the pages' sites: host, path, verdict.
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by the host and path of its url."""
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict")) for host, path, verdict in PAGE_RULES])))
+    return url_filters.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
