@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, quality_rules, substring_dedup, token_counts, toxicity, url_filters, warc
+from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, periodic_runs, quality_rules, substring_dedup, token_counts, toxicity, url_filters, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +105,17 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict")) for host, path, verdict in PAGE_RULES])))
     return url_filters.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of every document the number of runs of repeating words, the longest run and digests of all runs and of the rest.
+
+    Of equally long runs the first counts, and of those with the same start the one with the smallest period.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n")))
+    return periodic_runs.with_runs(docs.select("doc_id", "text")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"), longest.alias("longest")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
