@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm import byte_bpe, fingerprints, lm_scoring, ngram_join, packing, periodic_runs, quality_rules, substring_dedup, token_counts, toxicity, url_filters, warc
+from triagekit.llm import alignment, byte_bpe, fingerprints, lm_scoring, ngram_join, packing, periodic_runs, quality_rules, substring_dedup, token_counts, toxicity, url_filters, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,3 +119,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2("collapsed", 256).alias("collapsed_sha256"), longest.alias("longest")).select(
         "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer line up in every document, and how common their links are."""
+    pair = alignment.TokenizerPair(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    return alignment.link_statistics(_table(spark, folder, "documents"), pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
