@@ -61,6 +61,12 @@ def test_product_equals_dense_matrices():
         assert (got == one.astype(int) @ other.astype(int)).all()
 
 
+def test_codes_of_any_number_of_links():
+    for n in (0, 1, 70_000):
+        codes = np.arange(n)
+        assert (A._unpacked(A._packed(codes, n), n) == codes).all()
+
+
 @pytest.mark.parametrize("page_links", [40, 2_500_000])
 def test_statistics_equal_comparing_all_tokens(spark, sf001, files, monkeypatch, page_links):
     monkeypatch.setattr(A, "PAGE_LINKS", page_links)

@@ -30,9 +30,9 @@ from triagekit.llm.storage import stored
 from triagekit.llm.textarrays import chunks, ranges
 
 #: Characters of text that are aligned at a time; arrays for them take about 100 bytes a character.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 #: A page is complete with this many links.
-PAGE_LINKS = 2_500_000
+PAGE_LINKS = 1_000_000
 #: Entries that a product forms at a time.
 BLOCK_ENTRIES = 4_000_000
 
@@ -188,13 +188,16 @@ def with_groups(docs: DataFrame, pair: TokenizerPair, text: str = "text") -> Dat
     return rest.mapInArrow(align, T.StructType([*rest.schema.fields, T.StructField("groups", T.StringType())]))
 
 
-def _planes(codes: np.ndarray) -> bytes:
-    """Codes as four planes of bytes; most codes are small, so the upper planes shrink to little when stored."""
-    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(codes: np.ndarray, different: int) -> bytes:
+    """Codes as two planes of bytes, or four if there are too many ``different`` ones. Most codes are
+    small, so the upper planes shrink to little when stored."""
+    width = 2 if different <= 1 << 16 else 4
+    return codes.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _codes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def _unpacked(planes: bytes, n: int) -> np.ndarray:
+    width = len(planes) // max(n, 1) or 2
+    return np.frombuffer(planes, np.uint8).reshape(width, -1).T.copy().view(f"<u{width}").ravel()
 
 
 def _pages(docs: DataFrame, pair: TokenizerPair, key: str, text: str) -> DataFrame:
@@ -212,7 +215,7 @@ def _pages(docs: DataFrame, pair: TokenizerPair, key: str, text: str) -> DataFra
             order = np.argsort(-times, kind="stable")
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
-            row = {"page": number, "documents": documents, "links": _planes(rank[code]), "pair": found[order], "times": times[order]}
+            row = {"page": number, "documents": documents, "links": _packed(rank[code], len(found)), "pair": found[order], "times": times[order]}
             return pa.RecordBatch.from_pylist([row], kind)
 
         for batch in batches:
@@ -258,8 +261,8 @@ def link_statistics(docs: DataFrame, pair: TokenizerPair, key: str = "doc_id", t
         total[code], best[code] = counts["total"].to_numpy(), counts["best"].to_numpy()
         documents = page["documents"].combine_chunks().flatten()
         fields = dict(zip([f.name for f in DOCUMENT], documents.flatten(), strict=True))
-        codes = _codes(page["links"][0].as_py())
         ends = np.concatenate([[0], np.cumsum(fields["n_links"].to_numpy())])
+        codes = _unpacked(page["links"][0].as_py(), int(ends[-1]))
         sums = [np.diff(np.concatenate([[0], np.cumsum(values[codes])])[ends]) for values in (best, total)]
         return pa.table([fields["key"], *(fields[name] for name in COUNTS), *map(pa.array, sums), fields["groups_sha256"]], schema.fieldNames())
 
