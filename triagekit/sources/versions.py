@@ -25,14 +25,15 @@ from pyspark.sql import types as T
 MERGE_EVERY = 50
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The path and the Hadoop file system that it lies in."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def steps(spark: SparkSession, path: str, part: str = "steps") -> dict[int, dt.datetime]:
     """The complete steps of a table and when each was completed; empty where there is no table."""
-    place, files = _file_system(spark, f"{path.rstrip('/')}/{part}-done")
+    place, files = file_system(spark, f"{path.rstrip('/')}/{part}-done")
     if not files.exists(place):
         return {}
     found = ((f.getPath().getName(), f.getModificationTime()) for f in files.listStatus(place))
@@ -57,13 +58,13 @@ def write_step(rows: DataFrame, path: str, step: int, part: str = "steps", parti
 
 
 def is_done(spark: SparkSession, path: str, step: int, part: str = "steps") -> bool:
-    place, files = _file_system(spark, f"{path.rstrip('/')}/{part}-done/{step}")
+    place, files = file_system(spark, f"{path.rstrip('/')}/{part}-done/{step}")
     return files.exists(place)
 
 
 def mark_step(spark: SparkSession, path: str, step: int, part: str = "steps") -> None:
     """Makes a written step visible to readers."""
-    place, files = _file_system(spark, f"{path.rstrip('/')}/{part}-done/{step}")
+    place, files = file_system(spark, f"{path.rstrip('/')}/{part}-done/{step}")
     files.create(place, True).close()
 
 
