@@ -25,11 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from triagekit.llm.storage import stored
 from triagekit.llm.textarrays import HashTable, chunks, mix, ranges, span_hashes
+from triagekit.plans.common import run_dir
+from triagekit.sources.versions import file_system
 
 #: Characters with Unicode's White_Space property.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SPACE, LETTER, NUMBER, OTHER = range(4)
+#: Characters of text that are encoded at a time.
+ENCODED_CHARS = 400_000
+#: Longer words, in bytes, are no lexicon entries.
+LONGEST_FREQUENT = 64
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
@@ -164,7 +171,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None], lexicon: Lexicon | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in order. A null text has none."""
         data, start, end, codes, text = self.split(texts)
-        _, one, word = np.unique(codes, return_index=True, return_inverse=True)
+        one, word = self._different(data, start, end, codes)
         begin, length = start[one], end[one] - start[one]
         counts, ids = np.zeros(len(one), np.int64), [np.zeros(0, np.int32)]
         source = np.zeros(len(one), np.int64)  # where a word's ids begin in the joined parts of ids
@@ -188,6 +195,25 @@ class ByteBpe:
         per_text = np.bincount(text, weights=counts[word], minlength=len(texts)).astype(np.int64)
         return per_text, ids[ranges(source[word], counts[word])]
 
+    @staticmethod
+    def _different(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One place of every different word, and which of these each word equals.
+
+        Words are gathered by their codes. Their bytes are then compared, and those that only share a code
+        stand for themselves.
+        """
+        _, one, word = np.unique(codes, return_index=True, return_inverse=True)
+        length = end - start
+        first = one[word]
+        same = length == length[first]
+        again = np.flatnonzero(same & (first != np.arange(len(first))))
+        if len(again):
+            equal = data[ranges(start[again], length[again])] == data[ranges(start[first[again]], length[again])]
+            same[again] = np.logical_and.reduceat(equal, np.cumsum(length[again]) - length[again])
+        apart = np.flatnonzero(~same)
+        word[apart] = len(one) + np.arange(len(apart))
+        return np.append(one, apart), word
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ids. Bytes that are not UTF-8 become U+FFFD."""
         length = self.piece_length[ids]
@@ -317,36 +343,57 @@ def count_words(docs: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def frequent_words(docs: DataFrame, bpe: ByteBpe, size: int, text: str = "text") -> list[bytes]:
+    """At most ``size`` words: all that occur at least as often as some number of times.
+
+    That number is read from how many words occur how often, so only chosen words reach the driver.
+    """
+    counts = stored(count_words(docs, bpe, text).where((F.col("n") > 1) & (F.length("word") <= LONGEST_FREQUENT)), "word_counts")
+    least, chosen = None, 0
+    for n, words in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(size).collect():
+        if chosen + words > size:
+            break
+        least, chosen = n, chosen + words
+    return [] if least is None else [bytes(row.word) for row in counts.where(F.col("n") >= least).select("word").collect()]
+
+
 def share_lexicon(docs: DataFrame, bpe: ByteBpe, size: int = 50_000, text: str = "text") -> str:
-    """Compiles the ``size`` most frequent words and sends the file to all workers; returns its name."""
-    top = count_words(docs, bpe, text).orderBy(F.desc("n"), "word").limit(size)
-    words = {bytes(row.word) for row in top.collect()} - {t.encode("utf-8") for t in bpe.special}
-    handle, path = tempfile.mkstemp(suffix=".lexicon")
-    os.close(handle)
-    Lexicon.build(words, bpe).save(path)
-    docs.sparkSession.sparkContext.addFile(path)
-    return os.path.basename(path)
+    """Compiles at most ``size`` of the most frequent words and sends the file to all workers; returns its name."""
+    words = set(frequent_words(docs, bpe, size, text)) - {t.encode("utf-8") for t in bpe.special}
+    shared = run_dir(docs.sparkSession, "lexicon")
+    with tempfile.TemporaryDirectory() as folder:
+        path = os.path.join(folder, os.path.basename(shared))
+        Lexicon.build(words, bpe).save(path)
+        place, files = file_system(docs.sparkSession, shared)
+        files.copyFromLocalFile(docs.sparkSession._jvm.org.apache.hadoop.fs.Path(f"file://{path}"), place)
+    docs.sparkSession.sparkContext.addFile(shared)
+    return os.path.basename(shared)
 
 
 def with_token_ids(docs: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "ids",
-                   lexicon: str | None = None) -> DataFrame:
+                   lexicon: str | None = None, decoded: str | None = None) -> DataFrame:
     """The documents with their token ids (array<int>) in the column ``ids``, which replaces one of that name.
 
-    A null or empty text has no ids. ``lexicon`` names a file from ``share_lexicon``.
+    A null or empty text has no ids. ``lexicon`` names a file from ``share_lexicon``. With ``decoded``, a
+    column of that name gets the text that the ids decode to, in the same step.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
-    keep = [c for c in docs.columns if c != ids]
+    keep = [c for c in docs.columns if c not in (ids, decoded)]
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    names = [*keep, *(f.name for f in added)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Lexicon.load(SparkFiles.get(lexicon)) if lexicon else None
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).to_pylist()
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, ENCODED_CHARS):
                 counts, flat = shared.value.encode(texts[a:b], words)
-                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), flat)
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[:-1], lists], [*keep, ids])
+                out = [pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), flat)]
+                if decoded:
+                    out.append(pa.array(shared.value.decode(flat, counts), pa.string()))
+                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[:-1], *out], names)
 
-    schema = T.StructType([*[f for f in docs.schema.fields if f.name != ids], T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*[f for f in docs.schema.fields if f.name in keep], *added])
     return docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string").alias("_text")).mapInArrow(encode, schema)
 
 

@@ -34,19 +34,20 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     bpe = _byte_bpe()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.with_token_ids(docs, bpe, lexicon=byte_bpe.share_lexicon(docs, bpe)).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
-    return byte_bpe.with_decoded_text(encoded, bpe).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_bpe.with_token_ids(docs, bpe, lexicon=byte_bpe.share_lexicon(docs, bpe), decoded="decoded")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measurements, failed rules and the current policy's verdict for every document."""
     base_failed = ~quality_rules.passes("base")
+    first = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality_rules.rule_ledger(_table(spark, folder, "documents")).select(
-        F.col("row.doc_id").alias("doc_id"), *quality_rules.MEASURES, "failed_rules",
-        base_failed.alias("base_failed"), quality_rules.passes().alias("kept"))
+        F.col("row.doc_id").alias("doc_id"), *first, base_failed.alias("base_failed"), quality_rules.passes().alias("kept"),
+        "failed_rules", *[m for m in quality_rules.MEASURES if m not in first])
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
