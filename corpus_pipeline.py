@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that are more likely clean than toxic, judged by the table ``labels``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = toxicity.train(docs, labels, F.lit(True))
-    row = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return toxicity.with_toxicity(row, model).where("toxicity < 0.5").select("row.*")
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # no column of the documents
+    return toxicity.with_toxicity(docs, model, score=score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +36,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages that occur more than once out of the texts; untouched texts stay as they are."""
-    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept")
+    """Cuts passages that occur more than once out of the texts; the rest stays as it was written.
+
+    Rows are told apart by key and text together, so a key that occurs twice keeps each row's own text.
+    """
+    row = F.xxhash64("doc_id", "text")
+    cut = substring_dedup.remove_repeated_passages(docs.select(row.alias("row"), "text"), "row", as_written=True).where(
+        "n_removed > 0").select("row", "kept").dropDuplicates(["row"])
+    joined = docs.join(cut, row == F.col("row"), "left")
     changed = {"text": F.coalesce("kept", "text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return docs.join(cut, "doc_id", "left").withColumns(changed).select(docs.columns)
+    return joined.withColumns(changed).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

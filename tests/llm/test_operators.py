@@ -217,3 +217,29 @@ def test_web_derivatives(spark):
     assert text.refers_to == facts.refers_to and text.concurrent_to == facts.record_id
     assert bytes(text.record).startswith(b"WARC/1.1\r\nWARC-Type: conversion\r\n") and text.source_digest == warc.digest(page.encode())
     assert rows[2, "conversion"].content == "" and len(rows) == 4
+
+
+def test_words_that_share_a_hash_keep_their_ids():
+    """Two different words made up for the test whose polynomial hashes modulo 2^64 agree."""
+    from tokenizers import Tokenizer
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    texts = [f"{one} {one.translate(str.maketrans('ab', 'ba'))} {one}"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    bpe = byte_bpe.ByteBpe(path)
+    counts, ids = bpe.encode(texts)
+    assert ids.tolist() == Tokenizer.from_file(path).encode(texts[0], add_special_tokens=False).ids
+    assert bpe.decode(ids, counts) == texts
+
+
+def test_pipeline_keeps_a_document_that_comes_twice(spark):
+    """Documents made up for the test: one given twice, and two that share a passage."""
+    import corpus_pipeline
+    words = lambda start, n: " ".join(f"word{i}" for i in range(start, start + n))
+    shared = words(5000, 60)
+    rows = [(1, words(0, 80) + "\nlast line"), (1, words(0, 80) + "\nlast line"), (2, f"{words(100, 90)}\n\n{shared}\n{words(300, 90)}\nend"),
+            (3, f"{words(600, 90)}\n{shared}"), (4, None), (None, words(900, 50))]
+    docs = spark.createDataFrame([(k, t, len(t or "")) for k, t in rows], "doc_id long, text string, n_chars long")
+    one_each = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(str, one_each.collect())) == sorted(map(str, docs.distinct().collect()))
+    cut = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, one_each, "").collect()}
+    assert cut == {1: rows[0][1], 2: f"{words(100, 90)}\n\n{words(300, 90)}\nend", 3: words(600, 90) + "\n", 4: None, None: rows[5][1]}

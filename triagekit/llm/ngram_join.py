@@ -225,7 +225,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the lowest key of their class, with the columns they came with."""
+    """The documents with the lowest key of their class, with the columns they came with.
+
+    Of rows that repeat both key and text one stays. Rows with one key and different texts are kept or
+    dropped together, since a text is not lost for its key.
+    """
+    repeated = docs.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    once = docs.join(repeated, key, "left_anti").unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key, text]))
     classes = near_duplicates(docs, key, text)
     dropped = classes.where(F.col("class_id") != F.col(key)).select(key).distinct()
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    return once.join(dropped, key, "left_anti").select(docs.columns)

@@ -150,10 +150,21 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     return pa.table({"code": shard["code"], "found": pa.array([data[i:j] for i, j in zip(ends, ends[1:], strict=False)], pa.binary())})
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+def without_words(text: str, stays: np.ndarray) -> str:
+    """The text without the words that don't stay and the white space after each of them."""
+    data = np.frombuffer(text.encode("utf-8"), np.uint8)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    begins = ~space & np.append(True, space[:-1])[: len(data)]
+    word = np.cumsum(begins)  # 0 for white space before the first word, which stays
+    return data[np.append(True, stays)[word]].tobytes().decode("utf-8")
+
+
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,
+                             as_written: bool = False) -> DataFrame:
     """Every document without its repeated passages: key, n_words, n_removed, kept.
 
-    ``kept`` holds the remaining words joined by one space. Windows are judged on the texts as they
+    ``kept`` holds the remaining words joined by one space or, ``as_written``, each with the white space
+    that followed it, line breaks included. Windows are judged on the texts as they
     come, so all places of a passage are removed. Keys are distinct integers; a null text has no
     words. ``window`` is a multiple of 5 words, at least 10.
     """
@@ -181,9 +192,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                     starts = mark["start"] + np.flatnonzero(np.frombuffer(mark["found"], np.uint8))
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + window, -1)
-                kept = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist() if marks else range(len(words))
-                out.append((len(words), len(words) - len(kept),
-                            b" ".join([words[i] for i in kept] if marks else words).decode("utf-8")))
+                stays = np.cumsum(change[:-1]) == 0
+                kept = np.flatnonzero(stays).tolist() if marks else range(len(words))
+                rest = without_words(content or "", stays) if as_written else b" ".join([words[i] for i in kept] if marks else words).decode("utf-8")
+                out.append((len(words), len(words) - len(kept), rest))
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in zip(*out, strict=True))],
                                                  [key, "n_words", "n_removed", "kept"])
