@@ -124,6 +124,11 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
                           "wait_raw", "flag_raw", "dept_raw", "malformed")
 
 
+def message_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that publishers really send, with its JSON types, number of messages and dates."""
+    return TP.message_field_catalog(read_table(spark, data_dir, "er_messages"))
+
+
 def _ingest(spark: SparkSession, data_dir: str, work: str) -> str:
     archive = os.path.join(work, "archive")
     IN.topic_ingest_archive(_message_stream(spark, data_dir), archive, os.path.join(work, "checkpoint")).awaitTermination()
