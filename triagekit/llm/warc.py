@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.I | re.S)
+_UNSEEN = re.compile(r"<!--|<(script|style|template|noscript|head)\b", re.I)
+_UNSEEN_ENDS = {"": re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "head")}}
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|pre|blockquote|td|th)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
+# A tag without the attribute is matched too, so that no part of it is read again as the start of another.
+_LANGUAGE = re.compile(r"<html\b(?:[^>]*?\blang\s*=\s*[\"']?([\w-]+)|[^>]*)", re.I)
+_LINK = re.compile(r"<a\b(?:[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|[^>]*)", re.I)
 COLUMNS = ("record_id", "record_type", "refers_to", "concurrent_to", "target_uri", "date", "source_headers",
            "source_digest", "content_type", "block_digest", "content", "record")
 
@@ -33,17 +35,40 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode("ascii")
 
 
+def _without_unseen(page: str) -> str:
+    """The page with a space for each comment and each element that is not shown. One that never ends stays.
+
+    An end that is missing once is not looked for again, so the time is in proportion to the page.
+    """
+    parts, kept, at, endless = [], 0, 0, set()
+    while begin := _UNSEEN.search(page, at):
+        at, name = begin.end(), (begin[1] or "").lower()
+        end = None if name in endless else _UNSEEN_ENDS[name].search(page, at)
+        if end:
+            parts += [page[kept: begin.start()], " "]
+            kept = at = end.end()
+        else:
+            endless.add(name)
+    return "".join([*parts, page[kept:]])
+
+
 def plain_text(page: str) -> str:
     """The text a reader sees: a line for each block of the page, without markup or empty lines."""
-    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", _UNSEEN.sub(" ", page))))
+    seen = _without_unseen(page)
+    closed = seen.rfind(">") + 1  # no tag ends after it
+    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", seen[:closed])) + seen[closed:])
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
 def page_fields(page: str) -> str:
     """The page's title, language and links as WARC fields, one a line."""
     one_line = lambda value: " ".join(html.unescape(value).split())
-    fields = [(name, one_line(found[1])) for name, found in (("title", _TITLE.search(page)), ("language", _LANGUAGE.search(page))) if found]
-    fields += [("outlink", one_line("".join(groups))) for groups in _LINK.findall(page)]
+    fields = []
+    title = _TITLE.search(page, 0, page.rfind(">") + 1)
+    if title and (end := _TITLE_END.search(page, title.end())):
+        fields.append(("title", one_line(page[title.end(): end.start()])))
+    fields += [("language", found[1]) for found in _LANGUAGE.finditer(page) if found[1]][:1]
+    fields += [("outlink", one_line(found[found.lastindex])) for found in _LINK.finditer(page) if found.lastindex]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
