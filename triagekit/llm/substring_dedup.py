@@ -83,9 +83,9 @@ def _count_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """Passages of windows that may be repeated: id, start (word), n (windows), deal, code, content.
+    """Passages of windows that may be repeated: id, proof, start (word), n (windows), deal, code, content.
 
-    ``docs`` has id, text, repeated and hot: the document's anchors that occur elsewhere too.
+    ``docs`` has id, text, repeated, hot and proof. The lists hold the document's anchors that occur elsewhere too.
     """
     def member(found: Anchors, of: np.ndarray, lists: pa.Array, chosen: np.ndarray) -> np.ndarray:
         """Whether each place's value is in its own document's list."""
@@ -98,7 +98,7 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            ids, texts, proof = batch.column(0).to_numpy(), batch.column(1).to_pylist(), batch.column(4).to_numpy()
             for a, b in chunks(texts):
                 found = Anchors(texts[a:b], window)
                 repeated, hot = (batch.column(k).slice(a, b - a) for k in (2, 3))
@@ -121,12 +121,12 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
                 content = [data[i:j - 1] for i, j in zip(edge[start].tolist(), edge[end].tolist(), strict=True)]
                 owner = words.text[start]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[a:b][owner]), pa.array(start - words.first[owner]), pa.array(n),
+                    pa.array(ids[a:b][owner]), pa.array(proof[a:b][owner]), pa.array(start - words.first[owner]), pa.array(n),
                     pa.array(np.where(single, code, anchor).astype(np.int64)), pa.array(code.astype(np.int64)),
-                    pa.array(content, pa.binary())], ["id", "start", "n", "deal", "code", "content"])
+                    pa.array(content, pa.binary())], ["id", "proof", "start", "n", "deal", "code", "content"])
 
-    return docs.select("id", "text", "repeated", "hot").mapInArrow(
-        cut, "id long, start long, n long, deal long, code long, content binary")
+    return docs.select("id", "text", "repeated", "hot", "proof").mapInArrow(
+        cut, "id long, proof long, start long, n long, deal long, code long, content binary")
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
@@ -165,22 +165,26 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     ``kept`` holds the remaining words joined by one space or, ``as_written``, each with the white space
     that followed it, line breaks included. Windows are judged on the texts as they
-    come, so all places of a passage are removed. Keys are distinct integers; a null text has no
-    words. ``window`` is a multiple of 5 words, at least 10.
+    come, so all places of a passage are removed. Keys may be null or repeated: rows are told apart by
+    key and text. A row that comes twice repeats all its windows, so both lose them. A null text has no
+    words, and an empty table gives an empty result. ``window`` is a multiple of 5 words, at least 10.
     """
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    anchors = stored(_count_anchors(docs, window), "anchors")
+    kind = docs.schema[key].dataType.simpleString()
+    docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    # Two hashes of the row. Finding candidates takes one; what is removed from a row must match both.
+    docs = docs.select("key", "text", F.xxhash64("key", "text").alias("id"), F.xxhash64(F.lit(1), "text", "key").alias("proof"))
+    anchors = stored(_count_anchors(docs.select("id", "text"), window), "anchors")
     often = anchors.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
     known = anchors.join(often, "anchor").groupBy("id").agg(
-        F.collect_list("anchor").alias("repeated"), F.collect_list(F.when(F.col("total") > HOT_ANCHOR, F.col("anchor"))).alias("hot"))
+        F.collect_set("anchor").alias("repeated"), F.collect_set(F.when(F.col("total") > HOT_ANCHOR, F.col("anchor"))).alias("hot"))
     passages = stored(_passages(docs.join(known, "id"), window), "passages")
     size = passages.agg(F.sum(F.length("content"))).first()[0] or 0
     different = passages.groupBy("code").agg(
         F.count("*").alias("copies"), F.min("deal").alias("deal"), F.min("content").alias("content"))
     shards = different.withColumn("shard", F.pmod(F.xxhash64("deal"), F.lit(size // SHARD_BYTES + 1)))
     found = shards.groupBy("shard").applyInArrow(lambda t: _search_shard(t, window), "code long, found binary")
-    repeats = passages.select("id", "start", "code").join(found, "code").groupBy("id").agg(
-        F.collect_list(F.struct("start", "found")).alias("repeats"))
+    repeats = passages.select("id", "proof", "start", "code").join(found, "code").groupBy("id", "proof").agg(
+        F.collect_set(F.struct("start", "found")).alias("repeats"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,5 +204,5 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in zip(*out, strict=True))],
                                                  [key, "n_words", "n_removed", "kept"])
 
-    return docs.join(repeats, "id", "left").select("id", "text", "repeats").mapInArrow(
-        remove, f"`{key}` long, n_words long, n_removed long, kept string")
+    return docs.join(repeats, ["id", "proof"], "left").select("key", "text", "repeats").mapInArrow(
+        remove, f"`{key}` {kind}, n_words long, n_removed long, kept string")
