@@ -26,7 +26,8 @@ RULES = {
     "exclamation_heavy": "10 * n_exclamations > n_words",
     "shouting": "10 * n_capitals > 4 * word_chars",
     "repeated_lines": "10 * n_dup_lines > 4 * n_lines",
-    "few_different_words": "n_words < 1000 AND 4 * n_distinct_words < n_words",
+    # Vocabulary grows about as the square root of a long text, so both bounds hold at every length.
+    "few_different_words": "4 * n_distinct_words < n_words AND n_distinct_words * n_distinct_words < 40 * n_words",
 }
 
 #: Versioned policies. ``base`` is the part that any later version contains.
