@@ -180,6 +180,15 @@ def test_every_byte_of_a_long_word_counts(spark):
     assert untrained[21].score < -8 * 3000 * np.log10(2)
 
 
+def test_frequent_words_are_predicted_from_what_precedes_them(spark):
+    """All words are frequent, but come in one order only."""
+    ordered = " ".join(LEXICON[:12])
+    rows = [*((i, f"{ordered} " * 4) for i in range(30)), (30, ordered), (31, " ".join(LEXICON[11::-1]))]
+    scores = by_id(lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 30))
+    assert scores[30].base_score == pytest.approx(scores[31].base_score)
+    assert scores[30].score > scores[31].score + 5
+
+
 def test_toxicity(spark):
     """Made-up insults in plain and disguised spelling."""
     insults = ["dimwit", "nitwit"]

@@ -1,17 +1,18 @@
 """Language-model scores by logistic mixing of bit predictors with hashed contexts.
 
-A text is a sequence of words and one end. A word that training has seen often is predicted from its
-count. The others share what the counts leave over, and are spelled bit by bit, closed by a space.
-Several predictors say how likely the next bit is a one: each has counted zeros and ones after the
-last 0 to 5 bytes of the word, hashed with the byte's bits so far. Their predictions are mixed on
-the logistic scale. A gate, the number of predictors that have seen their context before, chooses
-the weights, which are learned online over all different training words. A last table corrects the
-mixed prediction by how such predictions turned out.
-
-A text's own earlier words predict it too. How much they count is settled as the text goes on: the
-score is the mean probability over several shares, so the best share soon decides.
-
-While learning, a word is left out of the counts it is predicted from. Scoring changes nothing in
+A text is a sequence of words and one end. All of it is spelled bit by bit: every word's bytes and a
+space, and a further space for the end. Several predictors say how likely the next bit is a one: each
+has counted zeros and ones after the last 0 to 5 bytes, hashed with the byte's bits so far. These
+bytes may lie in earlier words. Their predictions are mixed on the logistic scale. A gate, the number
+of predictors that lean to either side, chooses the weights, which are learned online over all
+steps of the training texts. A last table corrects the mixed prediction by how such
+predictions turned out.
+
+A word's count in training and a text's own earlier words predict the next word too. How much they
+count is settled as the text goes on: the score is the mean probability over several shares, so the
+best share soon decides.
+
+While learning, a step is left out of the counts it is predicted from. Scoring changes nothing in
 the model, whose size is fixed, so equal texts have equal scores.
 
 Word counts can outgrow any one machine: texts are gathered in pages, each page asks for the counts
@@ -30,21 +31,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.llm.storage import stored
-from triagekit.llm.textarrays import Words, chunks, mix, ranges, span_hashes
+from triagekit.llm.textarrays import Words, chunks, distinct, mix
 
-#: Bytes of the word that each predictor looks back on.
-LOOK_BACK = (0, 1, 2, 3, 5)
+#: Bytes that each predictor looks back on, and places for its counts; contexts that share a place share its counts.
+LOOK_BACK = {0: 1 << 14, 1: 1 << 17, 2: 1 << 18, 3: 1 << 19, 5: 1 << 21}
 PREDICTORS = len(LOOK_BACK)
-#: Places for the counts of one predictor; contexts that share a place share its counts.
-SLOTS = 1 << 19
+LONGEST = max(LOOK_BACK)
+SLOTS = sum(LOOK_BACK.values())
 BLOCK_SLOTS = 1 << 15
-PAGE_CHARS = 1_000_000
+PAGE_CHARS = 500_000
 #: Different words counted by one task, about.
 BUCKET_WORDS = 500_000
-#: Training occurrences from which a word is predicted by its count alone.
-OFTEN = 4
-#: What each different word leaves over from its count for words not seen.
-DISCOUNT = 0.75
+#: Characters that a task takes apart at a time to count steps, and the counts that it gathers before it adds them up.
+STEP_CHARS, MOST_STEPS = 250_000, 800_000
+#: Shares of a prediction that the word's count in training can have; spelling has the rest.
+COUNT_SHARES = (0.1, 0.5, 0.9)
 #: Shares of a prediction that a text's own earlier words can have.
 OWN_SHARES = (0.0, 0.1, 0.5, 0.9)
 RATE = 0.1
@@ -53,55 +54,56 @@ STEPS = 32
 SPACE = 32
 
 
-class Spelling:
-    """The different steps in which some different words are spelled, each a byte after what precedes it.
+def spelling(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The steps in which texts are spelled, and the first step of each token: a text's words and its end.
 
-    ``contexts`` holds a hash for each predictor and step, ``byte`` the byte, and ``step`` the steps
-    of all words, one word after the other; word i has ``length[i]`` + 1 of them.
+    A step is one number: its lowest byte is the next one, those above are the bytes before it in the text.
     """
-
-    def __init__(self, data: np.ndarray, start: np.ndarray, length: np.ndarray):
-        place = ranges(np.zeros(len(start), np.int64), length + 1)
-        at = np.repeat(start, length + 1) + place
-        data = np.append(data, np.uint8(SPACE))
-        byte = np.where(place == np.repeat(length, length + 1), SPACE, data[at]).astype(np.uint64)
-        before = span_hashes(mix(data.astype(np.uint64) + np.uint64(1)), at - place, at)
-        _, one, self.step = np.unique(mix(before + byte), return_index=True, return_inverse=True)
-        self.byte = byte[one].astype(np.int64)
-        at, place = at[one], place[one]
-        self.contexts = []
-        for back in LOOK_BACK:
-            code = np.zeros(len(one), np.uint64)
-            for k in range(1, back + 1):
-                code = code << np.uint64(8) | np.where(place >= k, data[np.maximum(at - k, 0)], 0).astype(np.uint64)
-            self.contexts.append(mix(code + np.uint64((back + 1) << 40)))
-
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of a byte's bits: the places of its contexts (predictor, step) and its value."""
-        for bit in range(8):
-            node = np.uint64(0x9E3779B97F4A7C15) * (self.byte >> (8 - bit) | 1 << bit).astype(np.uint64)
-            yield (np.stack([(mix(c + node) & np.uint64(SLOTS - 1)).astype(np.int64) + SLOTS * i for i, c in enumerate(self.contexts)]),
-                   self.byte >> (7 - bit) & 1)
+    texts = len(words.first) - 1
+    length = np.zeros(len(words.hash) + texts, np.int64)
+    length[np.arange(len(words.hash)) + words.text] = words.end - words.start
+    close = np.cumsum(length + 1)
+    inside = np.ones(close[-1] if len(close) else 0, bool)
+    inside[close - 1] = False
+    data = np.full(len(inside), SPACE, np.uint64)
+    data[inside] = words.data[(words.data != 32) & ((words.data < 9) | (words.data > 13))]
+    step = data.copy()
+    for k in range(1, LONGEST + 1):
+        step[k:] |= data[:-k] << np.uint64(8 * k)
+    end = close[words.first[1:] + np.arange(texts)]
+    begin = np.append(0, end)[:texts]
+    for k in range(LONGEST):  # nothing comes before a text
+        step[(begin + k)[begin + k < end]] &= np.uint64((1 << 8 * (k + 1)) - 1)
+    return step, close - length - 1
+
+
+def bits(steps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the steps' next bytes: the places of its contexts (predictor, step) and its value."""
+    byte = (steps & np.uint64(255)).astype(np.int64)
+    contexts = [mix((steps >> np.uint64(8) & np.uint64((1 << 8 * back) - 1)) + np.uint64((back + 1) << 48)) for back in LOOK_BACK]
+    first = np.cumsum([0, *LOOK_BACK.values()])
+    for bit in range(8):
+        node = np.uint64(0x9E3779B97F4A7C15) * (byte >> (8 - bit) | 1 << bit).astype(np.uint64)
+        yield (np.stack([(mix(c + node) & np.uint64(size - 1)).astype(np.int64) + at
+                         for c, size, at in zip(contexts, LOOK_BACK.values(), first, strict=False)]),
+               byte >> (7 - bit) & 1)
 
 
 class MixingModel:
-    """Counts of zeros and ones by place, mixing weights by gate, and the correction table."""
+    """Each place's log odds of a one, mixing weights by gate, and the correction table."""
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
+    def __init__(self):
+        self.odds = np.zeros(SLOTS, np.float32)
         self.weights = 0.2 * np.tri(PREDICTORS + 1, k=-1) + 0.4 * np.eye(PREDICTORS + 1, k=-1)  # the longest context counts most
         self.fixed = np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, STEPS + 1))), (PREDICTORS + 1, 1))
 
-    def inputs(self, slots: np.ndarray, value: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's log odds of a one, and the gate."""
-        zeros, ones = self.counts[0][slots], self.counts[1][slots]
-        if leave_out:
-            zeros, ones = np.maximum(zeros - (value == 0), 0), np.maximum(ones - value, 0)
-        odds = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-        return np.concatenate([odds, np.ones((1, odds.shape[1]), odds.dtype)]), (zeros + ones > 0).sum(axis=0)
-
-    def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((self.weights[gate].T * odds).sum(axis=0), -11.99, 11.99)
+    def mixed(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed log odds of the predictors' own, and the gate."""
+        gate = (odds != 0).sum(axis=0)
+        total = self.weights[gate, PREDICTORS]
+        for i, row in enumerate(odds):
+            total += self.weights[gate, i] * row
+        return np.clip(total, -11.99, 11.99), gate
 
     def corrected(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """The probability of a one: halfway to that read between the two nearest steps of the table."""
@@ -111,88 +113,120 @@ class MixingModel:
         learned = self.fixed[gate, low] * (1 - part) + self.fixed[gate, low + 1] * part
         return (learned + 1 / (1 + np.exp(-mixed))) / 2
 
-    def learn(self, steps: Spelling, n: np.ndarray) -> np.ndarray:
+    def learn(self, steps: np.ndarray, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Moves the weights towards the bits of some steps, each seen n times. Returns, by gate and
         size of the mixed prediction, how often a bit came and how often it was one."""
         out = np.zeros((2, (PREDICTORS + 1) * (STEPS + 1)))
-        for slots, value in steps.bits():
-            odds, gate = self.inputs(slots, value, True)
-            mixed = self.mixed(odds, gate)
+        for slots, value in bits(steps):
+            odds = log_odds(np.maximum(counts[0][slots] - (value == 0), 0), np.maximum(counts[1][slots] - value, 0))
+            mixed, gate = self.mixed(odds)
             cell = gate * (STEPS + 1) + np.rint((mixed + 12) * (STEPS / 24)).astype(np.int64)
             for k, weight in enumerate((n, n * value)):
                 out[k] += np.bincount(cell, weights=weight, minlength=out.shape[1])
             error = (value - 1 / (1 + np.exp(-mixed))) * n
             total = np.maximum(np.bincount(gate, weights=n, minlength=PREDICTORS + 1), 1)
-            for i, row in enumerate(odds):
+            for i, row in enumerate([*odds, 1.0]):
                 self.weights[:, i] += RATE * np.bincount(gate, weights=error * row, minlength=PREDICTORS + 1) / total
         return out
 
-    def log10(self, steps: Spelling) -> np.ndarray:
-        """The log10 probability of each step."""
-        total = np.zeros(len(steps.byte))
-        for slots, value in steps.bits():
-            odds, gate = self.inputs(slots, value, False)
-            one = self.corrected(self.mixed(odds, gate), gate)
-            total += np.log10(np.where(value == 1, one, 1 - one))
+    def log(self, steps: np.ndarray) -> np.ndarray:
+        """The logarithm of each step's probability."""
+        total = np.zeros(len(steps))
+        for at in range(0, len(steps), 1 << 15):  # few enough for the processor's cache
+            part = slice(at, at + (1 << 15))
+            for slots, value in bits(steps[part]):
+                one = self.corrected(*self.mixed(self.odds[slots]))
+                total[part] += np.log(np.where(value == 1, one, 1 - one))
         return total
 
 
-def _spelled(vocabulary: bytes) -> Iterator[tuple[Spelling, np.ndarray]]:
-    """The steps of a vocabulary's words, some thousand words at a time, and how many words take each."""
-    words = Words([vocabulary.decode("utf-8")])
-    order = np.random.default_rng(0).permutation(len(words.hash))
-    for group in np.array_split(order, len(order) // 50_000 + 1):
-        length = (words.end - words.start)[group]
-        steps = Spelling(words.data, words.start[group], length)
-        yield steps, np.bincount(steps.step, minlength=len(steps.byte))
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
 
 
-def train(vocabulary: DataFrame) -> MixingModel:
-    """Learns to spell from all different words of the training texts: ``words`` (binary), joined by
-    spaces. Without any, every bit is even."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, PREDICTORS * SLOTS), np.float32)
+def _counted(steps: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different steps, and the sum of each one's counts."""
+    order = np.argsort(steps)
+    steps = steps[order]
+    new = np.flatnonzero(np.append(True, steps[1:] != steps[:-1])[: len(steps)])
+    return steps[new], np.add.reduceat(n[order], new) if len(new) else n
+
+
+def training_steps(pages: DataFrame) -> DataFrame:
+    """The steps in which the training texts of some pages are spelled (``step``), and how often each comes (``n``).
+
+    Steps of neighbouring texts are added up. They are in no order, so that those learned from together differ.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[tuple[np.ndarray, np.ndarray]] = []
+        rng = np.random.default_rng(0)
+
+        def add_up() -> None:
+            gathered[:] = [_counted(*(np.concatenate(x) for x in zip(*gathered, strict=True)))]
+
+        def rows() -> pa.RecordBatch:
+            steps, n = gathered.pop()
+            order = rng.permutation(len(steps))
+            return pa.RecordBatch.from_arrays([pa.array(steps[order].view(np.int64)), pa.array(n[order])], ["step", "n"])
+
         for batch in batches:
             for row in batch.to_pylist():
-                for steps, n in _spelled(row["words"]):
-                    for slots, value in steps.bits():
-                        for own in slots:
-                            np.add.at(table[0], own[value == 0], n[value == 0].astype(np.float32))
-                            np.add.at(table[1], own[value == 1], n[value == 1].astype(np.float32))
-        for block in range(0, PREDICTORS * SLOTS, BLOCK_SLOTS):
+                texts = [t for t, use in zip(row["texts"], row["training"], strict=True) if use]
+                for a, b in chunks(texts, STEP_CHARS):
+                    gathered.append(np.unique(spelling(Words(texts[a:b], lower=True))[0], return_counts=True))
+                    if sum(len(s) for s, _ in gathered) > MOST_STEPS:
+                        add_up()
+                        if len(gathered[0][0]) > MOST_STEPS // 2:
+                            yield rows()
+        if gathered:
+            add_up()
+            yield rows()
+
+    return pages.select("texts", "training").mapInArrow(gather, "step long, n long")
+
+
+def train(steps: DataFrame) -> MixingModel:
+    """Learns to spell from all steps of the training texts. Without any, every bit is even."""
+    steps = stored(steps, "steps")
+    arrays = lambda batch: (batch.column(0).to_numpy().astype(np.uint64), batch.column(1).to_numpy())
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((2, SLOTS), np.uint32)
+        for batch in batches:
+            own, n = arrays(batch)
+            for slots, value in bits(own):
+                for k in range(2):
+                    np.add.at(table[k], slots[:, value == k].ravel(), np.tile(n[value == k].astype(np.uint32), PREDICTORS))
+        for block in range(0, SLOTS, BLOCK_SLOTS):
             part = table[:, block: block + BLOCK_SLOTS].ravel()
-            at = np.flatnonzero(part).astype(np.int32)
-            if len(at):
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([at.tobytes()], pa.binary()),
-                                                  pa.array([part[at].tobytes()], pa.binary())], ["block", "at", "n"])
+            if part.any():  # all lowest bytes first: the others are mostly zero, which takes little room when compressed
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary())], ["block", "n"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(2 * BLOCK_SLOTS, np.float32)
-        for at, n in zip(table["at"].to_pylist(), table["n"].to_pylist(), strict=True):
-            total[np.frombuffer(at, np.int32)] += np.frombuffer(n, np.float32)
-        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    counts = np.zeros((2, PREDICTORS * SLOTS), np.float32)
-    blocks = vocabulary.mapInArrow(place, "block long, at binary, n binary").groupBy("block").applyInArrow(add, "block long, counts binary")
-    for row in blocks.toLocalIterator():  # the model's fixed size: 21 MB
+        total = sum(np.frombuffer(n.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.float64) for n in table["n"])
+        return pa.table({"block": table["block"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    counts = np.zeros((2, SLOTS), np.float32)
+    blocks = steps.mapInArrow(place, "block long, n binary").groupBy("block").applyInArrow(add, "block long, counts binary")
+    for row in blocks.toLocalIterator():  # the model's fixed size: 24 MB
         counts[:, row.block: row.block + BLOCK_SLOTS] = np.frombuffer(row.counts, np.float32).reshape(2, -1)
-    model = MixingModel(counts)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+    shared = steps.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = MixingModel(shared.value.counts)
+        own = MixingModel()
         outcomes, total = np.zeros(2 * (PREDICTORS + 1) * (STEPS + 1)), 0.0
         for batch in batches:
-            for row in batch.to_pylist():
-                for steps, n in _spelled(row["words"]):
-                    outcomes += own.learn(steps, n).ravel()
-                    total += n.sum()
+            some, n = arrays(batch)
+            outcomes += own.learn(some, n, shared.value).ravel()
+            total += n.sum()
         if total:
             yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([own.weights.tobytes()], pa.binary()),
                                               pa.array([outcomes.tobytes()], pa.binary())], ["n", "weights", "outcomes"])
 
-    learned = vocabulary.mapInArrow(learn, "n double, weights binary, outcomes binary").collect()  # a few kB a task
+    model = MixingModel()
+    learned = steps.mapInArrow(learn, "n double, weights binary, outcomes binary").collect()  # a few kB a task
     if learned:
+        model.odds = log_odds(*counts)
         model.weights = (sum(r.n * np.frombuffer(r.weights) for r in learned) / sum(r.n for r in learned)).reshape(PREDICTORS + 1, -1)
         came, one = sum(np.frombuffer(r.outcomes) for r in learned).reshape(2, PREDICTORS + 1, -1)
         model.fixed = (one + 4 * model.fixed) / (came + 4)
@@ -209,6 +243,24 @@ def _earlier_share(words: Words, word: np.ndarray) -> np.ndarray:
     return seen / np.maximum(at - words.first[words.text], 1)
 
 
+def _text_scores(words: Words, word: np.ndarray, share: np.ndarray, model: MixingModel) -> np.ndarray:
+    """The log10 probability of each text. ``word`` numbers the different words from 1, the end being 0,
+    and ``share`` holds their shares of all training tokens."""
+    steps, first = spelling(words)
+    different, step = np.unique(steps, return_inverse=True)
+    spelled = np.add.reduceat(model.log(different)[step], first)
+    at = np.arange(len(word)) + words.text  # the words among all tokens
+    text, token, earlier = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1), np.zeros(len(first), np.int64), np.zeros(len(first))
+    token[at], earlier[at] = word, _earlier_share(words, word)
+    scores = []
+    with np.errstate(divide="ignore"):  # the logarithm of no share is minus infinity
+        counted, earlier = np.log(share)[token], np.log(earlier)
+        for part in COUNT_SHARES if share.any() else (0.0,):
+            learned = np.logaddexp(np.log(part) + counted, np.log(1 - part) + spelled)
+            scores += [np.bincount(text, np.logaddexp(np.log(own) + earlier, np.log(1 - own) + learned)) for own in OWN_SHARES]
+    return (np.logaddexp.reduce(np.array(scores)) - np.log(len(scores))) / np.log(10)
+
+
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of every text by the mixing model and by a unigram model, both learned where ``training`` holds.
 
@@ -236,11 +288,10 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     kind = docs.schema["key"].dataType.simpleString()
     pages = stored(docs.mapInArrow(gather, f"page long, keys array<{kind}>, texts array<string>, training array<boolean>"), "pages")
 
-    def page_words(row: dict) -> tuple[Words, np.ndarray, np.ndarray]:
-        """A page's words, the different hashes (the end token first), and one place of each word."""
+    def page_words(row: dict) -> tuple[Words, np.ndarray]:
+        """A page's words and the different hashes, the end token first."""
         words = Words(row["texts"], lower=True)
-        different, one = np.unique(words.hash, return_index=True)
-        return words, np.append(end, different), one
+        return words, np.append(end, distinct(words.hash))
 
     size = pages.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda s, t: s + F.length(t)))).first()[0] or 0
     buckets = size // (6 * BUCKET_WORDS) + 1
@@ -248,66 +299,43 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, different, one = page_words(row)
+                words, different = page_words(row)
                 trained = np.array(row["training"])
                 n = np.bincount(np.searchsorted(different, words.hash[trained[words.text]]), minlength=len(different))
                 n[0] += trained.sum()
                 edges = np.searchsorted(different, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)).tolist()
-                length = np.append(0, (words.end - words.start)[one])
-                spelled = words.data[ranges(np.append(0, words.start[one]), length + 1)].copy()
-                close = np.append(0, np.cumsum(length + 1))
-                spelled[close[1:] - 1] = SPACE
                 for bucket, (i, j) in enumerate(zip(edges, [*edges[1:], len(different)], strict=True)):
                     if j > i:
                         yield pa.RecordBatch.from_arrays([pa.array([row["page"]]), pa.array([bucket]), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                            different[i:j], n[i:j], spelled[close[i]: close[j]]))], ["page", "bucket", "words", "n", "spelled"])
+                            different[i:j], n[i:j]))], ["page", "bucket", "words", "n"])
 
     def answer(table: pa.Table) -> pa.Table:
         words = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
         n = np.concatenate([np.frombuffer(c, np.int64) for c in table["n"].to_pylist()])
-        different, one, word = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+        _, word = np.unique(np.concatenate(words), return_inverse=True)
         total = np.bincount(word, weights=n).astype(np.int64)
         edges = np.cumsum([0, *map(len, words)])
         found = [total[word[i:j]].tobytes() for i, j in zip(edges, edges[1:], strict=False)]
-        data = np.frombuffer(b"".join(table["spelled"].to_pylist()), np.uint8)
-        close = np.append(0, np.flatnonzero(data == SPACE) + 1)
-        use = np.flatnonzero((total > 0) & (different != end))
-        spelled = data[ranges(close[one[use]], close[one[use] + 1] - close[one[use]])].tobytes()
         first = [True] + [False] * (len(words) - 1)  # what holds for the whole bucket is told once
-        once = lambda x: pa.array([x if f else b"" for f in first], pa.binary())
         return pa.table({"page": table["page"], "bucket": table["bucket"], "counts": pa.array(found, pa.binary()),
-                         "tokens": np.where(first, total.sum(), 0), "different": np.where(first, (total > 0).sum(), 0),
-                         "words": once(spelled)})
+                         "tokens": np.where(first, total.sum(), 0), "different": np.where(first, (total > 0).sum(), 0)})
 
-    answers = stored(pages.mapInArrow(ask, "page long, bucket long, words binary, n binary, spelled binary").groupBy("bucket").applyInArrow(
-        answer, "page long, bucket long, counts binary, tokens long, different long, words binary"), "counts")
-    model = train(answers.select("words").where(F.length("words") > 0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    answers = stored(pages.mapInArrow(ask, "page long, bucket long, words binary, n binary").groupBy("bucket").applyInArrow(
+        answer, "page long, bucket long, counts binary, tokens long, different long"), "counts")
+    shared = docs.sparkSession.sparkContext.broadcast(train(training_steps(pages)))
     tokens, vocabulary = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("different")).first())
     counts = answers.groupBy("page").agg(F.collect_list(F.struct("bucket", "counts")).alias("counts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, different, one = page_words(row)
+                words, different = page_words(row)
                 count = np.concatenate([np.frombuffer(c["counts"], np.int64) for c in sorted(row["counts"], key=lambda c: c["bucket"])])
                 word = np.searchsorted(different, words.hash)
                 own = count[word]
                 total = lambda x, last: np.bincount(words.text, weights=x, minlength=len(row["texts"])) + last
                 log = lambda c: np.log10((c + 1) / (tokens + vocabulary + 1))
-                # Logarithms of the different tokens' probabilities, the end token first. It is spelled as an empty word.
-                with np.errstate(divide="ignore"):  # the logarithm of no share is minus infinity
-                    chance = np.log(np.maximum(count - DISCOUNT, 0) / max(tokens, 1))
-                    earlier = np.log(_earlier_share(words, word))
-                    shares = np.log([OWN_SHARES, 1 - np.array(OWN_SHARES)]).T
-                rare = np.flatnonzero(count < OFTEN)
-                length = np.append(0, (words.end - words.start)[one])[rare]
-                steps = Spelling(words.data, np.append(0, words.start[one])[rare], length)
-                spelled = np.bincount(np.repeat(np.arange(len(rare)), length + 1), weights=shared.value.log10(steps)[steps.step], minlength=len(rare))
-                left = np.log(DISCOUNT * vocabulary / tokens) if tokens else 0.0
-                chance[rare] = np.logaddexp(chance[rare], left + spelled * np.log(10))
-                texts = [total(np.logaddexp(rest + chance[word], s + earlier), rest + chance[0]) for s, rest in shares]
-                score = (np.logaddexp.reduce(np.array(texts)) - np.log(len(OWN_SHARES))) / np.log(10)
+                score = _text_scores(words, word, count / max(tokens, 1), shared.value)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["keys"]), pa.array(row["training"]), pa.array(np.diff(words.first) + 1),
                     pa.array(total(own > 0, count[0] > 0).astype(np.int64)), pa.array(np.full(len(row["texts"]), tokens)),
