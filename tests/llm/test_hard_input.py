@@ -8,7 +8,9 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from triagekit.llm import jobs, quality_rules, substring_dedup, toxicity, warc
 
@@ -139,6 +141,22 @@ def test_restored_words_are_the_cheapest_of_all_readings():
         assert toxicity.restore(written, model, known) in {text for cost, text in readings if cost <= least + 1e-9}, written
 
 
+def test_looking_known_words_up_loses_no_reading():
+    rng = np.random.default_rng(4)
+    model = np.log(rng.dirichlet(np.ones(toxicity.LETTERS), toxicity.LETTERS))
+    counts = {"ab": 5, "abba": 2, "lab": 3, "il": 1, "a": 9, "bill": 4, "ball" * 4: 2, "ball" * 4 + "a": 3}
+    words = list(counts)
+    vocabulary = toxicity.Vocabulary(np.array([next(iter(toxicity.word_keys(w))) for w in words]), pa.array(words), np.array(list(counts.values())))
+    for written in ("b.a.1.l" * 4, "ba11" * 4 + "a", "b!!l ab", "#", "A1b", *("".join(rng.choice(list("abil14!#. "), 9)) for _ in range(300))):
+        assert toxicity.restore(written, model, vocabulary.behind([written])) == toxicity.restore(written, model, toxicity.known_words(counts)), written
+
+
+def test_toxicity_is_learned_from_all_labelled_documents(spark):
+    docs = spark.range(230_000).selectExpr("id doc_id", "if(id % 10 = 0, 'some nitwit', 'some text') text", "cast(id % 10 = 0 as int) toxic")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    assert model.totals == (23_000, 207_000) and model.known.total == 460_000
+
+
 def test_known_words_take_room_in_proportion_to_their_length():
     tree = toxicity.known_words({"ab" * 50_000: 3, "abc": 4})
     assert len(tree.after) == 100_001 and len(tree.cost) == 2

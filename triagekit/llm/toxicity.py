@@ -13,6 +13,8 @@ text's score comes from its two strongest words by logistic regression.
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagekit.llm.storage import stored
-from triagekit.llm.textarrays import HashTable, Words, chunks, distinct, mix, span_hashes
+from triagekit.llm.textarrays import HashTable, Words, chunks, distinct, mix, ranges, span_hashes
 
 #: Letters that other characters are used for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -37,12 +39,12 @@ NEW_WORD_COST = 5.0
 LETTERS = 27  # a-z, and 0 for a word's edge and any other letter
 #: First letters of a word that count as terms of their own, in bytes.
 STEMS = (4, 5, 6)
-#: The classifier learns from at most about this many labelled documents, chosen by a hash of their key.
-MOST_LABELLED = 200_000
 #: Marked documents that must have a term before it counts.
 LEAST_MARKED = 3
 #: Occurrences in labelled texts that make a word known.
 LEAST_KNOWN = 3
+#: First letters by which known words are looked up.
+KEY_LETTERS = 12
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[ord("a"): ord("z") + 1] = True
@@ -112,9 +114,9 @@ class KnownWords:
     cost: dict[int, float]
 
 
-def known_words(counts: dict[str, int]) -> KnownWords:
-    """The tree of the words; a word costs the less the higher its count."""
-    total, tree = sum(counts.values()), KnownWords({}, {})
+def known_words(counts: dict[str, int], total: int | None = None) -> KnownWords:
+    """The tree of the words; a word costs the less the higher its count. ``total`` is that of all words, if these are only some."""
+    total, tree = total or sum(counts.values()), KnownWords({}, {})
     for word, n in counts.items():
         node = 0
         for letter in word:
@@ -123,6 +125,52 @@ def known_words(counts: dict[str, int]) -> KnownWords:
     return tree
 
 
+class _Readings(dict):
+    """For ``str.translate``: letters that share a look-alike become one, and so do characters between
+    words. Characters that are never read fall away."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        letter = LOOK_ALIKES.get(char, char)[0]
+        shared = next((group[0] for group in LOOK_ALIKES.values() if letter in group and len(group) > 1), letter)
+        self[code] = " " if char in BETWEEN else shared if letter.isalpha() else ""
+        return self[code]
+
+
+_READINGS = _Readings()
+
+
+def word_keys(written: str) -> set[int]:
+    """Keys of all words that something written can be read as. A word has a single key, and few words share it."""
+    parts = re.sub(r"(.)\1+", r"\1", written.translate(_READINGS)).split()
+    found = set()
+    for i in range(len(parts)):
+        key, j = "", i
+        while j < len(parts) and len(key) < KEY_LETTERS:
+            key = (key + parts[j][key[-1:] == parts[j][0]:][:KEY_LETTERS])[:KEY_LETTERS]
+            found.add(zlib.crc32(key.encode("utf-8", "replace")))
+            j += 1
+    return found
+
+
+class Vocabulary:
+    """All known words with their counts, in little more room than their letters take."""
+
+    def __init__(self, key: np.ndarray, word: pa.Array, n: np.ndarray):
+        order = np.argsort(key, kind="stable")
+        keys, first = np.unique(key[order], return_index=True)
+        self.keys, self.first = HashTable(keys.astype(np.uint64)), np.append(first, len(key))
+        self.word, self.n, self.total = word.take(pa.array(order)), n[order], int(n.sum())
+
+    def behind(self, written: list[str]) -> KnownWords:
+        """The known words that some disguised words can be read as."""
+        keys = np.array(sorted(set().union(*map(word_keys, written))), np.uint64)
+        at = self.keys.find(keys)
+        at = at[at >= 0]
+        own = ranges(self.first[at], self.first[at + 1] - self.first[at])
+        return known_words(dict(zip(self.word.take(pa.array(own)).to_pylist(), self.n[own].tolist(), strict=True)), self.total)
+
+
 def restore(written: str, model: np.ndarray, known: KnownWords) -> str:
     """The most likely words behind disguised ones, with spaces between them. ``model[a, b]`` is the log
     probability of letter b after letter a, 0 standing for the word's edge."""
@@ -179,7 +227,7 @@ class ToxicityModel:
     totals: tuple[int, int]
     characters: np.ndarray
     regression: np.ndarray
-    known: KnownWords
+    known: Vocabulary
 
     def strongest(self, texts: list[str | None], labels: np.ndarray | None = None) -> np.ndarray:
         """The weights of each text's two strongest terms. With its label (0 or 1), a text is left out
@@ -188,7 +236,8 @@ class ToxicityModel:
         hidden, of = disguised(texts)
         if hidden:
             different = list(dict.fromkeys(hidden))
-            restored = dict(zip(different, (restore(w, self.characters, self.known) for w in different), strict=True))
+            known = self.known.behind(different)
+            restored = dict(zip(different, (restore(w, self.characters, known) for w in different), strict=True))
             more, at = terms([restored[w] for w in hidden])
             codes, owner = np.concatenate([codes, more]), np.concatenate([owner, of[at]])
         term = self.table.find(codes)
@@ -231,29 +280,38 @@ def character_model(docs: DataFrame, text: str) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def _regress(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a small penalty on the slopes."""
-    rows = np.column_stack([np.ones(len(features)), features])
+def _regress(rows: DataFrame) -> np.ndarray:
+    """Logistic regression of ``label`` on the other columns by Newton's method, with a small penalty on the slopes."""
     weights = np.array([-4.0, 0.5, 0.1])
     penalty = np.diag([0.0, 1.0, 1.0])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, curve = np.zeros(3), np.zeros((3, 3))
+        for batch in batches:
+            labels, *features = (c.to_numpy() for c in batch.columns)
+            own = np.column_stack([np.ones(len(labels)), *features])
+            chance = 1 / (1 + np.exp(-np.clip(own @ weights, -30, 30)))
+            slope += own.T @ (labels - chance)
+            curve += (own * (chance * (1 - chance))[:, None]).T @ own
+        yield pa.RecordBatch.from_arrays([pa.array([np.append(slope, curve).tobytes()], pa.binary())], ["sums"])
+
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (labels - chance) - penalty @ weights
-        weights = weights + np.linalg.solve((rows * (chance * (1 - chance))[:, None]).T @ rows + penalty + 1e-6 * np.eye(3), slope)
+        total = sum(np.frombuffer(r.sums) for r in rows.mapInArrow(sums, "sums binary").collect())  # twelve numbers a task
+        step = np.linalg.solve(total[3:].reshape(3, 3) + penalty + 1e-6 * np.eye(3), total[:3] - penalty @ weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-9:
+            break
     return weights
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
-          label: str = "toxic", most: int = MOST_LABELLED) -> ToxicityModel:
-    """Learns from the labelled documents where ``training`` holds; null labels are left out.
+          label: str = "toxic") -> ToxicityModel:
+    """Learns from all labelled documents where ``training`` holds; null labels are left out.
 
     Without a marked and an unmarked document among them, every text scores as the unmarked do.
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("long").alias("label")).where(training)
-    share = min(1.0, most / max(1, marks.count()))
-    chosen = marks.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = stored(docs.select(F.col(key), F.col(text).cast("string").alias("text")).join(
-        F.broadcast(chosen), key).select("text", "label"), "labelled")  # keys bounded by ``most``
+    rows = stored(docs.select(F.col(key), F.col(text).cast("string").alias("text")).join(marks, key).select("text", "label"), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,13 +332,19 @@ def train(docs: DataFrame, labels: DataFrame, training: Column, key: str = "doc_
     totals = (sizes.get(1, 0), sizes.get(0, 0))
     found = rows.mapInArrow(count, "term long, marked long, unmarked long").groupBy("term").agg(
         F.sum("marked").alias("marked"), F.sum("unmarked").alias("unmarked")).where(
-        (F.col("marked") >= LEAST_MARKED) & (F.col("marked") * totals[1] > 2 * F.col("unmarked") * totals[0])).toArrow()  # bounded by ``most``
+        (F.col("marked") >= LEAST_MARKED) & (F.col("marked") * totals[1] > 2 * F.col("unmarked") * totals[0])).toArrow()  # telling terms only
     column = lambda name: found[name].to_numpy()
+
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [next(iter(word_keys(word)), 0) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *batch.columns], ["key", "word", "n"])
+
     known = rows.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word != ''").groupBy("word").agg(
-        F.count("*").alias("n")).where(F.col("n") >= LEAST_KNOWN).toArrow()  # bounded by ``most``
+        F.count("*").alias("n")).where(F.col("n") >= LEAST_KNOWN).mapInArrow(with_key, "key long, word string, n long").toArrow().combine_chunks()
     model = ToxicityModel(HashTable(column("term").astype(np.uint64)), np.append(column("marked"), 0), np.append(column("unmarked"), 0),
                           totals, character_model(docs, text), np.array([-4.0, 1.0, 0.0]),
-                          known_words(dict(zip(known["word"].to_pylist(), known["n"].to_pylist(), strict=True))))
+                          Vocabulary(known["key"].to_numpy(), pa.concat_arrays([pa.array([], known["word"].type), *known["word"].chunks]), known["n"].to_numpy()))
     if min(totals):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -291,8 +355,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Column, key: str = "doc_
                     strongest = shared.value.strongest(texts[a:b], own[a:b])
                     yield pa.RecordBatch.from_arrays([pa.array(own[a:b]), *(pa.array(x) for x in strongest.T)], ["label", "first", "second"])
 
-        rows = rows.mapInArrow(measure, "label long, first double, second double").toArrow()  # at most ``most`` rows
-        model.regression = _regress(np.column_stack([rows["first"], rows["second"]]), rows["label"].to_numpy())
+        model.regression = _regress(stored(rows.mapInArrow(measure, "label long, first double, second double"), "strongest"))
     return model
 
 
