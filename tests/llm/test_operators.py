@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,6 +191,29 @@ def test_frequent_words_are_predicted_from_what_precedes_them(spark):
     assert scores[30].score > scores[31].score + 5
 
 
+def test_steps_that_come_again_are_worked_out_once():
+    """A made-up model, whose counts are random."""
+    model, asked = lm_scoring.MixingModel(), []
+    model.odds = np.random.default_rng(1).normal(size=lm_scoring.SLOTS).astype(np.float32)
+    steps = lm_scoring.spelling(lm_scoring.Words([prose(2000)]))[0]
+    expected, log = model.log(steps), model.log
+    model.log = lambda steps: asked.append(len(steps)) or log(steps)
+    logs = lm_scoring.StepLogs(model)
+    for part in (slice(None), slice(None, None, -1)):
+        assert logs.find(steps[part]) == pytest.approx(expected[part])
+    assert asked[0] == len(set(steps.tolist())) and sum(asked[1:]) < asked[0] / 50  # but for the few that share a place
+
+
+def test_texts_of_one_page_are_unpacked_at_a_time():
+    pages = pa.RecordBatch.from_pylist([{"page": i, "texts": ["a" * 500_000] * 2} for i in range(30)])
+    tracemalloc.start()
+    try:
+        assert [row["page"] for row in lm_scoring._rows([pages])] == list(range(30))
+        assert tracemalloc.get_traced_memory()[1] < 4_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity(spark):
     """Made-up insults in plain and disguised spelling."""
     insults = ["dimwit", "nitwit"]

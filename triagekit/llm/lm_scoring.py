@@ -43,7 +43,9 @@ PAGE_CHARS = 500_000
 #: Different words counted by one task, about.
 BUCKET_WORDS = 500_000
 #: Characters that a task takes apart at a time to count steps, and the counts that it gathers before it adds them up.
-STEP_CHARS, MOST_STEPS = 250_000, 800_000
+STEP_CHARS, MOST_STEPS = 250_000, 1_600_000
+#: Steps whose probability is kept while scoring; a power of two. They take 16 bytes each.
+KEPT_STEPS = 1 << 20
 #: Shares of a prediction that the word's count in training can have; spelling has the rest.
 COUNT_SHARES = (0.1, 0.5, 0.9)
 #: Shares of a prediction that a text's own earlier words can have.
@@ -140,6 +142,27 @@ class MixingModel:
         return total
 
 
+class StepLogs:
+    """The logarithm of each step's probability. Most steps come again in later texts, so those worked out
+    last are kept, each in the place of its hash. When broadcast, it serves all tasks of a Python worker."""
+
+    def __init__(self, model: MixingModel):
+        self.model = model
+        self.steps = self.logs = None  # made where they are used
+
+    def find(self, steps: np.ndarray) -> np.ndarray:
+        if self.steps is None:
+            self.steps, self.logs = np.full(KEPT_STEPS, np.iinfo(np.uint64).max), np.zeros(KEPT_STEPS)  # no step is that large
+        place = (mix(steps) & np.uint64(KEPT_STEPS - 1)).astype(np.int64)
+        out = self.logs[place]
+        new = np.flatnonzero(self.steps[place] != steps)
+        if len(new):
+            different, step = np.unique(steps[new], return_inverse=True)
+            out[new] = self.model.log(different)[step]
+            self.steps[place[new]], self.logs[place[new]] = steps[new], out[new]
+        return out
+
+
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
 
@@ -152,6 +175,13 @@ def _counted(steps: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return steps[new], np.add.reduceat(n[order], new) if len(new) else n
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, so that the texts of a single page are unpacked at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def training_steps(pages: DataFrame) -> DataFrame:
     """The steps in which the training texts of some pages are spelled (``step``), and how often each comes (``n``).
 
@@ -169,15 +199,14 @@ def training_steps(pages: DataFrame) -> DataFrame:
             order = rng.permutation(len(steps))
             return pa.RecordBatch.from_arrays([pa.array(steps[order].view(np.int64)), pa.array(n[order])], ["step", "n"])
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                texts = [t for t, use in zip(row["texts"], row["training"], strict=True) if use]
-                for a, b in chunks(texts, STEP_CHARS):
-                    gathered.append(np.unique(spelling(Words(texts[a:b], lower=True))[0], return_counts=True))
-                    if sum(len(s) for s, _ in gathered) > MOST_STEPS:
-                        add_up()
-                        if len(gathered[0][0]) > MOST_STEPS // 2:
-                            yield rows()
+        for row in _rows(batches):
+            texts = [t for t, use in zip(row["texts"], row["training"], strict=True) if use]
+            for a, b in chunks(texts, STEP_CHARS):
+                gathered.append(np.unique(spelling(Words(texts[a:b], lower=True))[0], return_counts=True))
+                if sum(len(s) for s, _ in gathered) > MOST_STEPS:
+                    add_up()
+                    if len(gathered[0][0]) > MOST_STEPS // 2:
+                        yield rows()
         if gathered:
             add_up()
             yield rows()
@@ -243,12 +272,11 @@ def _earlier_share(words: Words, word: np.ndarray) -> np.ndarray:
     return seen / np.maximum(at - words.first[words.text], 1)
 
 
-def _text_scores(words: Words, word: np.ndarray, share: np.ndarray, model: MixingModel) -> np.ndarray:
+def _text_scores(words: Words, word: np.ndarray, share: np.ndarray, logs: StepLogs) -> np.ndarray:
     """The log10 probability of each text. ``word`` numbers the different words from 1, the end being 0,
     and ``share`` holds their shares of all training tokens."""
     steps, first = spelling(words)
-    different, step = np.unique(steps, return_inverse=True)
-    spelled = np.add.reduceat(model.log(different)[step], first)
+    spelled = np.add.reduceat(logs.find(steps), first)
     at = np.arange(len(word)) + words.text  # the words among all tokens
     text, token, earlier = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1), np.zeros(len(first), np.int64), np.zeros(len(first))
     token[at], earlier[at] = word, _earlier_share(words, word)
@@ -297,17 +325,15 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     buckets = size // (6 * BUCKET_WORDS) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, different = page_words(row)
-                trained = np.array(row["training"])
-                n = np.bincount(np.searchsorted(different, words.hash[trained[words.text]]), minlength=len(different))
-                n[0] += trained.sum()
-                edges = np.searchsorted(different, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)).tolist()
-                for bucket, (i, j) in enumerate(zip(edges, [*edges[1:], len(different)], strict=True)):
-                    if j > i:
-                        yield pa.RecordBatch.from_arrays([pa.array([row["page"]]), pa.array([bucket]), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                            different[i:j], n[i:j]))], ["page", "bucket", "words", "n"])
+        for row in _rows(batches):
+            words, different = page_words(row)
+            trained = np.array(row["training"])
+            n = np.bincount(np.searchsorted(different, words.hash[trained[words.text]]), minlength=len(different))
+            n[0] += trained.sum()
+            edges = np.searchsorted(different, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)).tolist()
+            spans = [(bucket, i, j) for bucket, (i, j) in enumerate(zip(edges, [*edges[1:], len(different)], strict=True)) if j > i]
+            yield pa.RecordBatch.from_arrays([pa.array([row["page"]] * len(spans)), pa.array([bucket for bucket, _, _ in spans]), *(
+                pa.array([x[i:j].tobytes() for _, i, j in spans], pa.binary()) for x in (different, n))], ["page", "bucket", "words", "n"])
 
     def answer(table: pa.Table) -> pa.Table:
         words = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
@@ -322,25 +348,24 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     answers = stored(pages.mapInArrow(ask, "page long, bucket long, words binary, n binary").groupBy("bucket").applyInArrow(
         answer, "page long, bucket long, counts binary, tokens long, different long"), "counts")
-    shared = docs.sparkSession.sparkContext.broadcast(train(training_steps(pages)))
+    shared = docs.sparkSession.sparkContext.broadcast(StepLogs(train(training_steps(pages))))
     tokens, vocabulary = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("different")).first())
     counts = answers.groupBy("page").agg(F.collect_list(F.struct("bucket", "counts")).alias("counts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, different = page_words(row)
-                count = np.concatenate([np.frombuffer(c["counts"], np.int64) for c in sorted(row["counts"], key=lambda c: c["bucket"])])
-                word = np.searchsorted(different, words.hash)
-                own = count[word]
-                total = lambda x, last: np.bincount(words.text, weights=x, minlength=len(row["texts"])) + last
-                log = lambda c: np.log10((c + 1) / (tokens + vocabulary + 1))
-                score = _text_scores(words, word, count / max(tokens, 1), shared.value)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["keys"]), pa.array(row["training"]), pa.array(np.diff(words.first) + 1),
-                    pa.array(total(own > 0, count[0] > 0).astype(np.int64)), pa.array(np.full(len(row["texts"]), tokens)),
-                    pa.array(total(log(own), log(count[0]))), pa.array(score)],
-                    [key, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            words, different = page_words(row)
+            count = np.concatenate([np.frombuffer(c["counts"], np.int64) for c in sorted(row["counts"], key=lambda c: c["bucket"])])
+            word = np.searchsorted(different, words.hash)
+            own = count[word]
+            total = lambda x, last: np.bincount(words.text, weights=x, minlength=len(row["texts"])) + last
+            log = lambda c: np.log10((c + 1) / (tokens + vocabulary + 1))
+            score = _text_scores(words, word, count / max(tokens, 1), shared.value)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["keys"]), pa.array(row["training"]), pa.array(np.diff(words.first) + 1),
+                pa.array(total(own > 0, count[0] > 0).astype(np.int64)), pa.array(np.full(len(row["texts"]), tokens)),
+                pa.array(total(log(own), log(count[0]))), pa.array(score)],
+                [key, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return pages.join(counts, "page").mapInArrow(
         score, f"`{key}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
