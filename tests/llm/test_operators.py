@@ -214,6 +214,15 @@ def test_texts_of_one_page_are_unpacked_at_a_time():
         tracemalloc.stop()
 
 
+def test_few_labels_are_joined_as_many_are(spark):
+    docs = spark.createDataFrame([(0, "some words"), (1, None), (2, "more"), (3, "none")], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, None), (0, 0)], "doc_id long, toxic int")
+    found = toxicity.labelled_texts(docs, labels, F.col("doc_id") < 3, "doc_id", "text", "toxic")
+    plan = found._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(found.collect(), key=lambda r: r.label) == [(None, 0), ("some words", 1)]
+
+
 def test_toxicity(spark):
     """Made-up insults in plain and disguised spelling."""
     insults = ["dimwit", "nitwit"]

@@ -304,14 +304,22 @@ def _regress(rows: DataFrame) -> np.ndarray:
     return weights
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, training: Column, key: str, text: str, label: str) -> DataFrame:
+    """The texts with a label where ``training`` holds, and the labels (``text``, ``label``).
+
+    There may be as many labels as documents, so both are dealt out by key, however few there are. Only texts to learn from are moved.
+    """
+    marks = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("long").alias("label")).where(training)
+    return docs.select(F.col(key), F.col(text).cast("string").alias("text")).join(marks.hint("merge"), key).select("text", "label")
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> ToxicityModel:
     """Learns from all labelled documents where ``training`` holds; null labels are left out.
 
     Without a marked and an unmarked document among them, every text scores as the unmarked do.
     """
-    marks = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("long").alias("label")).where(training)
-    rows = stored(docs.select(F.col(key), F.col(text).cast("string").alias("text")).join(marks, key).select("text", "label"), "labelled")
+    rows = stored(labelled_texts(docs, labels, training, key, text, label), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
