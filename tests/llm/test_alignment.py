@@ -1,6 +1,7 @@
 """Aligned tokens against a plain comparison of every two tokens."""
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -67,6 +68,21 @@ def test_codes_of_any_number_of_links():
         assert (A._unpacked(A._packed(codes, n), n) == codes).all()
 
 
+def test_groups_are_written_without_an_object_for_every_token(files):
+    pair = A.TokenizerPair(*files)
+    texts = [" ".join(str(i * 7919) for i in range(20_000)), None, "one two", ""]
+    aligned = A.Alignment(pair, texts)
+    want = aligned.groups()
+    tracemalloc.start()
+    try:
+        assert aligned.groups() == want
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [bool(g) for g in want] == [True, False, True, False]
+    assert peak < 80 * (len(aligned.a) + len(aligned.b))  # a number and a string would take more than that
+
+
 @pytest.mark.parametrize("page_links", [40, 2_500_000])
 def test_statistics_equal_comparing_all_tokens(spark, sf001, files, monkeypatch, page_links):
     monkeypatch.setattr(A, "PAGE_LINKS", page_links)

@@ -13,8 +13,9 @@ each of its different links once, and gets back the corpus's counts for just the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -108,7 +109,7 @@ class TokenizerPair:
         n_a, a = self.a.encode([f" {text}" if text else None for text in texts])
         encoded = self.b.encode([text or "" for text in texts], num_threads=1)
         n_b = np.fromiter(map(len, encoded), np.int64, len(texts))
-        b = np.fromiter((i for ids in encoded for i in ids), np.int64, n_b.sum())
+        b = np.fromiter(chain.from_iterable(encoded), np.int64, n_b.sum())
         good = np.ones(len(texts), bool)
         for pieces, ids, n in ((self.a_pieces, a, n_a), (self.b_pieces, b, n_b)):
             spelled = pieces.spelled(ids)
@@ -117,17 +118,35 @@ class TokenizerPair:
         return a[np.repeat(good, n_a)], n_a * good, b[np.repeat(good, n_b)], n_b * good
 
 
+@lru_cache(maxsize=1)
+def _numerals(below: int) -> np.ndarray:
+    """All numbers below a limit in decimal digits, a row of bytes for each, filled up with NULs in front."""
+    width = len(str(below))
+    return np.frombuffer("".join(str(i).rjust(width, "\0") for i in range(below)).encode(), np.uint8).reshape(below, width)
+
+
 class Alignment:
     """The aligned tokens of some texts, whose bytes lie one after another."""
 
     def __init__(self, pair: TokenizerPair, texts: list[str | None]):
         self.a, self.n_a, self.b, self.n_b = pair.encode(texts)
+        self.ids = max(len(pair.a_pieces.length), len(pair.b_pieces.length))
         self.a_end = np.cumsum(pair.a_pieces.length[self.a])
         self.b_end = np.cumsum(pair.b_pieces.length[self.b])
         # The ends of a text's tokens under A and B coincide at its last byte, so no group spans two texts.
-        self.group_end = np.intersect1d(self.a_end, self.b_end, assume_unique=True)
-        self.a_group = np.searchsorted(self.group_end, self.a_end)
-        self.b_group = np.searchsorted(self.group_end, self.b_end)
+        self.a_last, self.b_last = self._shared_ends(self.a_end, self.b_end), self._shared_ends(self.b_end, self.a_end)
+        self.a_group = np.cumsum(self.a_last) - self.a_last
+        self.b_group = np.cumsum(self.b_last) - self.b_last
+        # How many tokens lie before each group, and before the end.
+        self.a_before = np.append(0, np.flatnonzero(self.a_last) + 1)
+        self.b_before = np.append(0, np.flatnonzero(self.b_last) + 1)
+
+    @staticmethod
+    def _shared_ends(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which tokens, given by their ends, end a group: a token of the other tokenizer ends at the same byte."""
+        marked = np.zeros(int(others[-1]) + 1 if len(others) else 0, bool)
+        marked[others] = True
+        return marked[ends]
 
     def _per_text(self, of_a: np.ndarray) -> np.ndarray:
         """Sums over each text of a number for every token under A."""
@@ -143,34 +162,31 @@ class Alignment:
     def group_links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Every two tokens that share a group."""
         tokens = Rows(np.arange(len(self.a) + 1), self.a_group)
-        groups = Rows(np.searchsorted(self.b_group, np.arange(len(self.group_end) + 1)), np.arange(len(self.b)))
+        groups = Rows(self.b_before, np.arange(len(self.b)))
         return product(tokens, groups)
 
-    def counts(self) -> dict[str, np.ndarray]:
-        """Tokens, groups and links of every text."""
-        links, shared = np.zeros(len(self.a), np.int64), np.zeros(len(self.a), np.int64)
-        for total, found in ((links, self.overlaps()), (shared, self.group_links())):
-            for row, _, _ in found:
-                total += np.bincount(row, minlength=len(total))
-        last = np.diff(self.a_group, append=-1) != 0
-        return dict(zip(COUNTS, (self.n_a, self.n_b, self._per_text(last), self._per_text(links), self._per_text(shared)), strict=True))
+    def counts(self, links: np.ndarray) -> dict[str, np.ndarray]:
+        """Tokens, groups and links of every text, given how many tokens each one under A overlaps."""
+        shared = np.zeros(len(self.a), np.int64)
+        for row, _, _ in self.group_links():
+            shared += np.bincount(row, minlength=len(shared))
+        return dict(zip(COUNTS, (self.n_a, self.n_b, *map(self._per_text, (self.a_last, links, shared))), strict=True))
 
     def groups(self) -> list[str]:
         """The groups of every text: ids under A, a bar and ids under B, with a semicolon between groups."""
-        n = len(self.group_end)
-        a_before = np.searchsorted(self.a_group, np.arange(n + 1))
-        b_before = np.searchsorted(self.b_group, np.arange(n + 1))
         # Every token's place when each group's tokens under A are followed by those under B.
-        a_place = np.arange(len(self.a)) + b_before[self.a_group]
-        b_place = np.arange(len(self.b)) + a_before[self.b_group + 1]
-        ids = np.empty(len(self.a) + len(self.b), np.int64)
-        ids[a_place], ids[b_place] = self.a, self.b
-        after = np.zeros(len(ids), np.int64)
-        after[a_place[np.diff(self.a_group, append=-1) != 0]] = 1
-        after[b_place[np.diff(self.b_group, append=-1) != 0]] = 2
-        written = list(map("%d%s".__mod__, zip(ids.tolist(), np.array([",", "|", ";"], object)[after].tolist())))
-        ends = np.cumsum(self.n_a + self.n_b).tolist()
-        return ["".join(written[i:j])[:-1] for i, j in zip([0, *ends], ends)]
+        a_place = np.arange(len(self.a)) + self.b_before[self.a_group]
+        b_place = np.arange(len(self.b)) + self.a_before[self.b_group + 1]
+        numerals = _numerals(self.ids)
+        written = np.empty((len(self.a) + len(self.b), numerals.shape[1] + 1), np.uint8)
+        written[a_place, :-1], written[b_place, :-1] = numerals[self.a], numerals[self.b]
+        written[:, -1] = ord(",")
+        written[a_place[self.a_last], -1] = ord("|")
+        written[b_place[self.b_last], -1] = ord(";")
+        some = self.n_a > 0
+        written[np.cumsum(self.n_a + self.n_b)[some] - 1, -1] = ord("\n")
+        lines = iter(written.tobytes().translate(None, b"\0").decode().split("\n"))
+        return [next(lines) if has else "" for has in some.tolist()]
 
 
 def with_groups(docs: DataFrame, pair: TokenizerPair, text: str = "text") -> DataFrame:
@@ -222,9 +238,12 @@ def _pages(docs: DataFrame, pair: TokenizerPair, key: str, text: str) -> DataFra
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for begin, end in chunks(texts, CHUNK_CHARS):
                 aligned = Alignment(pair, texts[begin:end])
-                links += [aligned.a[row] * len(pair.b_pieces.length) + aligned.b[column] for row, column, _ in aligned.overlaps()]
+                linked = np.zeros(len(aligned.a), np.int64)
+                for row, column, _ in aligned.overlaps():
+                    links.append(aligned.a[row] * len(pair.b_pieces.length) + aligned.b[column])
+                    linked += np.bincount(row, minlength=len(linked))
                 digests = [sha256(g.encode()).hexdigest() if g else "" for g in aligned.groups()]
-                counts = {name: values.tolist() for name, values in aligned.counts().items()}
+                counts = {name: values.tolist() for name, values in aligned.counts(linked).items()}
                 documents += [{"key": k, "groups_sha256": d, **dict(zip(COUNTS, n))}
                               for k, d, *n in zip(keys[begin:end], digests, *counts.values())]
                 if sum(map(len, links)) >= PAGE_LINKS:
