@@ -214,6 +214,16 @@ def test_texts_of_one_page_are_unpacked_at_a_time():
         tracemalloc.stop()
 
 
+def test_pages_travel_in_less_room_than_their_texts(spark, monkeypatch):
+    tables, stored = {}, lm_scoring.stored
+    monkeypatch.setattr(lm_scoring, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    texts = [prose(2000) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert lm_scoring.score_texts(docs, F.lit(True)).count() == len(texts)
+    room = tables["pages"].select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert room < sum(map(len, texts)) * 3 / 4
+
+
 def test_few_labels_are_joined_as_many_are(spark):
     docs = spark.createDataFrame([(0, "some words"), (1, None), (2, "more"), (3, "none")], "doc_id long, text string")
     labels = spark.createDataFrame([(0, 1), (1, 0), (2, None), (0, 0)], "doc_id long, toxic int")

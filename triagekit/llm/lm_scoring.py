@@ -44,6 +44,8 @@ PAGE_CHARS = 500_000
 BUCKET_WORDS = 500_000
 #: Characters that a task takes apart at a time to count steps, and the counts that it gathers before it adds them up.
 STEP_CHARS, MOST_STEPS = 250_000, 1_600_000
+#: Counted steps that a task hands to Spark at a time.
+SENT_STEPS = 1 << 16
 #: Steps whose probability is kept while scoring; a power of two. They take 16 bytes each.
 KEPT_STEPS = 1 << 20
 #: Shares of a prediction that the word's count in training can have; spelling has the rest.
@@ -182,6 +184,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+def packed(docs: pa.RecordBatch) -> bytes:
+    """Some rows as compressed bytes. Spark keeps several copies of the pages that it reads, joins and
+    sends, so whole texts would take much of an executor's memory."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
+        out.write_batch(docs)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def training_steps(pages: DataFrame) -> DataFrame:
     """The steps in which the training texts of some pages are spelled (``step``), and how often each comes (``n``).
 
@@ -192,26 +207,31 @@ def training_steps(pages: DataFrame) -> DataFrame:
         rng = np.random.default_rng(0)
 
         def add_up() -> None:
-            gathered[:] = [_counted(*(np.concatenate(x) for x in zip(*gathered, strict=True)))]
+            joined = [np.concatenate(x) for x in zip(*gathered, strict=True)]
+            gathered.clear()
+            gathered.append(_counted(*joined))
 
-        def rows() -> pa.RecordBatch:
+        def rows() -> Iterator[pa.RecordBatch]:
             steps, n = gathered.pop()
             order = rng.permutation(len(steps))
-            return pa.RecordBatch.from_arrays([pa.array(steps[order].view(np.int64)), pa.array(n[order])], ["step", "n"])
+            for at in range(0, len(order), SENT_STEPS):
+                part = order[at: at + SENT_STEPS]
+                yield pa.RecordBatch.from_arrays([pa.array(steps[part].view(np.int64)), pa.array(n[part])], ["step", "n"])
 
         for row in _rows(batches):
-            texts = [t for t, use in zip(row["texts"], row["training"], strict=True) if use]
+            docs = unpacked(row["docs"])
+            texts = docs["text"].filter(docs["training"]).to_pylist()
             for a, b in chunks(texts, STEP_CHARS):
                 gathered.append(np.unique(spelling(Words(texts[a:b], lower=True))[0], return_counts=True))
                 if sum(len(s) for s, _ in gathered) > MOST_STEPS:
                     add_up()
                     if len(gathered[0][0]) > MOST_STEPS // 2:
-                        yield rows()
+                        yield from rows()
         if gathered:
             add_up()
-            yield rows()
+            yield from rows()
 
-    return pages.select("texts", "training").mapInArrow(gather, "step long, n long")
+    return pages.select("docs").mapInArrow(gather, "step long, n long")
 
 
 def train(steps: DataFrame) -> MixingModel:
@@ -307,27 +327,27 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in chunks(texts, PAGE_CHARS):
-                own = batch.slice(a, b - a)
                 page = TaskContext.get().partitionId() << 32 | number
-                lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c) for c in own.columns]
-                yield pa.RecordBatch.from_arrays([pa.array([page]), *lists], ["page", "keys", "texts", "training"])
+                yield pa.RecordBatch.from_arrays([pa.array([page]), pa.array([sum(map(len, texts[a:b]))]),
+                                                  pa.array([packed(batch.slice(a, b - a))], pa.binary())], ["page", "chars", "docs"])
                 number += 1
 
     kind = docs.schema["key"].dataType.simpleString()
-    pages = stored(docs.mapInArrow(gather, f"page long, keys array<{kind}>, texts array<string>, training array<boolean>"), "pages")
+    pages = stored(docs.mapInArrow(gather, "page long, chars long, docs binary"), "pages")
 
-    def page_words(row: dict) -> tuple[Words, np.ndarray]:
+    def page_words(own: pa.RecordBatch) -> tuple[Words, np.ndarray]:
         """A page's words and the different hashes, the end token first."""
-        words = Words(row["texts"], lower=True)
+        words = Words(own["text"].to_pylist(), lower=True)
         return words, np.append(end, distinct(words.hash))
 
-    size = pages.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda s, t: s + F.length(t)))).first()[0] or 0
+    size = pages.agg(F.sum("chars")).first()[0] or 0
     buckets = size // (6 * BUCKET_WORDS) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, different = page_words(row)
-            trained = np.array(row["training"])
+            own = unpacked(row["docs"])
+            words, different = page_words(own)
+            trained = own["training"].to_numpy(zero_copy_only=False)
             n = np.bincount(np.searchsorted(different, words.hash[trained[words.text]]), minlength=len(different))
             n[0] += trained.sum()
             edges = np.searchsorted(different, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)).tolist()
@@ -346,7 +366,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         return pa.table({"page": table["page"], "bucket": table["bucket"], "counts": pa.array(found, pa.binary()),
                          "tokens": np.where(first, total.sum(), 0), "different": np.where(first, (total > 0).sum(), 0)})
 
-    answers = stored(pages.mapInArrow(ask, "page long, bucket long, words binary, n binary").groupBy("bucket").applyInArrow(
+    answers = stored(pages.select("page", "docs").mapInArrow(ask, "page long, bucket long, words binary, n binary").groupBy("bucket").applyInArrow(
         answer, "page long, bucket long, counts binary, tokens long, different long"), "counts")
     shared = docs.sparkSession.sparkContext.broadcast(StepLogs(train(training_steps(pages))))
     tokens, vocabulary = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("different")).first())
@@ -354,18 +374,19 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, different = page_words(row)
+            own = unpacked(row["docs"])
+            words, different = page_words(own)
             count = np.concatenate([np.frombuffer(c["counts"], np.int64) for c in sorted(row["counts"], key=lambda c: c["bucket"])])
             word = np.searchsorted(different, words.hash)
-            own = count[word]
-            total = lambda x, last: np.bincount(words.text, weights=x, minlength=len(row["texts"])) + last
+            seen = count[word]
+            total = lambda x, last: np.bincount(words.text, weights=x, minlength=own.num_rows) + last
             log = lambda c: np.log10((c + 1) / (tokens + vocabulary + 1))
             score = _text_scores(words, word, count / max(tokens, 1), shared.value)
             yield pa.RecordBatch.from_arrays([
-                pa.array(row["keys"]), pa.array(row["training"]), pa.array(np.diff(words.first) + 1),
-                pa.array(total(own > 0, count[0] > 0).astype(np.int64)), pa.array(np.full(len(row["texts"]), tokens)),
-                pa.array(total(log(own), log(count[0]))), pa.array(score)],
+                own["key"], own["training"], pa.array(np.diff(words.first) + 1),
+                pa.array(total(seen > 0, count[0] > 0).astype(np.int64)), pa.array(np.full(own.num_rows, tokens)),
+                pa.array(total(log(seen), log(count[0]))), pa.array(score)],
                 [key, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return pages.join(counts, "page").mapInArrow(
+    return pages.select("page", "docs").join(counts, "page").mapInArrow(
         score, f"`{key}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
